@@ -197,3 +197,21 @@ __all__ = [
     "replay_staged_batches",
     "stage_trips",
 ]
+
+
+def import_staging_text(
+    spark: SparkSession, tables: TripTables, folder: str, now: dt.datetime | None = None
+) -> dt.datetime:
+    """Bulk-load staged rows from bulk-load text files into the staging table; returns the load's loaded_at.
+
+    A value that does not fit its column fails the job, and with it the whole append.
+    """
+    from ridelake.sources.delimited import parse_staging_text
+
+    ensure_tables(spark, tables)
+    when = _now(now)
+    try:
+        append_staging_rows(parse_staging_text(spark, folder, when), tables)
+    except PySparkException as exc:
+        raise ValueError(f"staging text does not fit the staging table: {str(exc).splitlines()[0]}") from exc
+    return when

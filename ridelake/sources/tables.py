@@ -136,3 +136,15 @@ def staged_batch_ids(spark: SparkSession, tables: TripTables) -> list[str]:
     """Ids of the batches present in staging (read from partition values; there are few)."""
     rows = spark.table(tables.staging_name).select("load_batch_id").distinct().collect()
     return sorted(r[0] for r in rows)
+
+
+def overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Replace exactly the partitions present in ``df`` (dynamic partition overwrite); others are untouched."""
+    spark = df.sparkSession
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key, "static")
+    spark.conf.set(key, "dynamic")
+    try:
+        df.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, before)
