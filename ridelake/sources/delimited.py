@@ -97,25 +97,35 @@ def strict_cast(c: Column, data_type: T.DataType, name: str) -> Column:
     )
 
 
+# One field of a bulk-load line: a quoted field (inner quotes doubled, tabs allowed) or plain text up to a tab.
+_FIELD = r'(?:^|\t)("(?:[^"]|"")*"|[^\t]*)'
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.regexp_replace(F.substring(field, 2, 1 << 30), r'"$', "")
+    return (
+        F.when(field == F.lit(NULL_TEXT), F.lit(None).cast("string"))
+        .when(field.startswith('"'), F.regexp_replace(inner, '""', '"'))
+        .otherwise(field)
+    )
+
+
 def parse_staging_text(spark: SparkSession, folder: str, loaded_at: dt.datetime) -> DataFrame:
     """Parse bulk-load lines back into typed staging rows; loaded_at is the load time, one value per load.
 
-    A value that does not fit its column (an 11-character licence, a zone beyond smallint, bad text) fails the job
-    that consumes the rows, so an import writes nothing or everything.
+    Lines are split into fields with a regular expression that honours quoting, so an empty field stays the
+    empty string and only an unquoted \\N is null. A line with the wrong number of fields, or a value that does not
+    fit its column (an 11-character licence, a zone beyond smallint, bad text), fails the job that consumes the
+    rows, so an import writes nothing or everything. Text values holding a line break are not supported.
     """
     text_fields = [f for f in STAGING_SCHEMA.fields if f.name != "loaded_at"]
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in text_fields])
-    raw = (
-        spark.read.schema(text_schema)
-        .option("sep", "\t")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", NULL_TEXT)
-        .option("emptyValue", "")
-        .option("header", False)
-        .option("multiLine", True)
-        .option("mode", "FAILFAST")
-        .csv(folder)
+    lines = spark.read.text(folder).where(F.col("value") != "")
+    fields = F.regexp_extract_all(F.col("value"), F.lit(_FIELD), 1)
+    checked = F.when(
+        F.size(fields) == len(text_fields), fields
+    ).otherwise(F.raise_error(F.lit(f"a bulk-load line does not have {len(text_fields)} fields")))
+    raw = lines.select(checked.alias("f")).select(
+        *[_unquote(F.col("f")[i]).alias(f.name) for i, f in enumerate(text_fields)]
     )
     cols = []
     for f in text_fields:

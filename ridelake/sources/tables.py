@@ -77,6 +77,20 @@ def ensure_tables(spark: SparkSession, tables: TripTables) -> None:
         created.append(tables.fact_name)
     for name in created:
         _recover_partitions(spark, name)
+    for name, path in ((tables.staging_name, tables.staging_path), (tables.fact_name, tables.fact_path)):
+        _check_location(spark, name, path)
+
+
+def _plain(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
+def _check_location(spark: SparkSession, name: str, path: str) -> None:
+    """Refuse a catalog name that already points at another location, instead of silently writing there."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    found = next((r.data_type for r in rows if r.col_name == "Location"), None)
+    if found is not None and _plain(found).rstrip("/") != _plain(path).rstrip("/"):
+        raise ValueError(f"table {name} already exists at {found}, not at {path}")
 
 
 def _recover_partitions(spark: SparkSession, name: str) -> None:
