@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,6 +57,12 @@ class DashboardPanels:
     routes: DataFrame
     quality: DataFrame
     latest: DataFrame
+    aggregate: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the shared aggregate from the cache."""
+        if self.aggregate is not None:
+            self.aggregate.unpersist()
 
     def as_rows(self) -> DataFrame:
         """All panels in one frame: (panel, row) with each panel row as JSON text."""
@@ -77,7 +84,14 @@ class DashboardPanels:
 
 def dashboard_panels(fact: DataFrame, flt: ReportFilter = ALL_TRIPS) -> DashboardPanels:
     sets = [[], ["pickup_date"], ["pickup_hour"], ["pu_location_id"], ["pu_location_id", "do_location_id"]]
-    cube = flt.apply(fact).groupingSets(sets, *_KEYS).agg(F.grouping_id().alias("gid"), *_measures())
+    # Persisted so that every panel reads the same small aggregate; otherwise Catalyst prunes each panel's unused
+    # measures and the panels no longer share one scan. release() drops it.
+    cube = (
+        flt.apply(fact)
+        .groupingSets(sets, *_KEYS)
+        .agg(F.grouping_id().alias("gid"), *_measures())
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     gid = F.col("gid")
 
     def total_row(cols: list[Column]) -> DataFrame:
@@ -168,4 +182,4 @@ def dashboard_panels(fact: DataFrame, flt: ReportFilter = ALL_TRIPS) -> Dashboar
         .orderBy(F.desc("trips"), F.asc("pu_location_id"), F.asc("do_location_id"))
         .limit(20)
     )
-    return DashboardPanels(kpis, daily, hourly, zones, routes, quality, reports.latest_trips(fact))
+    return DashboardPanels(kpis, daily, hourly, zones, routes, quality, reports.latest_trips(fact), cube)
