@@ -254,15 +254,18 @@ def duration_quantiles_by_hour(
     )
 
 
+def route_code() -> Column:
+    """A directed (pickup, drop-off) zone pair packed into one bigint, one-to-one for smallint zones."""
+    return F.col("pu_location_id").cast("bigint") * F.lit(65536) + (F.col("do_location_id").cast("bigint") + F.lit(32768))
+
+
 def distinct_routes_by_day(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per pickup date: trips and an estimate of distinct directed zone pairs (HyperLogLog++, rsd 1%)."""
     return (
         fact.groupBy("pickup_date")
         .agg(
             trips(),
-            F.approx_count_distinct(F.struct("pu_location_id", "do_location_id"), rsd)
-            .cast("double")
-            .alias("routes"),
+            F.approx_count_distinct(route_code(), rsd).cast("double").alias("routes"),
         )
         .orderBy("pickup_date")
     )

@@ -106,12 +106,20 @@ def stage_trips(
     return _count(read_obs), _count(kept_obs)
 
 
-def insert_absent(spark: SparkSession, rows: DataFrame, tables: TripTables, ingested_at: dt.datetime) -> int:
+def pickup_dates(rows: DataFrame) -> list:
+    """The distinct pickup dates of some rows: one value per calendar day, so a short list."""
+    return sorted(r[0] for r in rows.select("pickup_date").distinct().collect() if r[0] is not None)
+
+
+def insert_absent(
+    spark: SparkSession, rows: DataFrame, tables: TripTables, ingested_at: dt.datetime, dates: list | None = None
+) -> int:
     """Append rows whose (pickup_date, trip_key) the fact table lacks, one per key; returns the number inserted.
 
-    The fact side is pruned to the pickup dates the rows carry; the date list is one value per calendar day.
+    The fact side is pruned to the pickup dates the rows carry (computed here unless given).
     """
-    dates = [r[0] for r in rows.select("pickup_date").distinct().collect() if r[0] is not None]
+    if dates is None:
+        dates = pickup_dates(rows)
     if not dates:
         return 0
     keys = read_fact(spark, tables).where(F.col("pickup_date").isin(dates)).select("pickup_date", "trip_key")

@@ -34,14 +34,15 @@ def _footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
         for uri in batch["file_path"]:
-            meta = _open_parquet(uri).metadata
+            pf = _open_parquet(uri)
+            meta = pf.metadata
             out.append(
                 {
                     "file_path": uri,
                     "file_name": posixpath.basename(uri),
                     "rows": int(meta.num_rows),
                     "row_groups": int(meta.num_row_groups),
-                    "columns": [meta.schema.column(i).path.split(".")[0] for i in range(meta.num_columns)],
+                    "columns": list(pf.schema_arrow.names),
                 }
             )
         yield pd.DataFrame(out, columns=["file_path", "file_name", "rows", "row_groups", "columns"])

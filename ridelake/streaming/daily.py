@@ -13,12 +13,13 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.operators import cleaning, reports
-from ridelake.plans.loading import insert_absent
+from ridelake.plans.loading import insert_absent, pickup_dates
 from ridelake.sources.raw import trip_columns
 from ridelake.sources.tables import TripTables, ensure_tables, overwrite_partitions, read_fact
 from ridelake.streaming.incremental import raw_stream
@@ -57,9 +58,14 @@ class DailyMetricsStream:
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        cleaned = cleaning.clean_trips(trip_columns(batch))
-        insert_absent(spark, cleaned, self.tables, self.clock())
-        touched = [r[0] for r in cleaned.select("pickup_date").distinct().collect() if r[0] is not None]
+        # The micro-batch is read by three steps; keep its cleaned rows for the length of this batch only.
+        cleaned = cleaning.clean_trips(trip_columns(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            touched = pickup_dates(cleaned)
+            if touched:
+                insert_absent(spark, cleaned, self.tables, self.clock(), touched)
+        finally:
+            cleaned.unpersist()
         if not touched:
             self.emitted.append((epoch_id, 0))
             return

@@ -15,10 +15,11 @@ from ridelake.plans.reference_sql import reference_sql
 from ridelake.sources.dataset import TripFolder
 
 SQL = reference_sql()
+BATCH_SQL = reference_sql(("ridelake.plans",))
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(SQL))
+@pytest.mark.parametrize("name", sorted(BATCH_SQL))
 def test_job_matches_reference_sql(spark, data_root, folder_name, name):
     folder = f"{data_root}/{folder_name}"
     df = getattr(jobs, name)(spark, folder)

@@ -6,7 +6,11 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import duck
+from helpers import multiset
+
 from ridelake.operators import cleaning, reports
+from ridelake.plans.reference_sql import reference_sql
 from ridelake.plans import loading
 from ridelake.schemas import FACT_COLUMNS
 from ridelake.sources.dataset import TripFolder
@@ -71,7 +75,7 @@ def test_stream_restart_after_stop_between_staging_and_merge(spark, sf001, sourc
     assert without_ingested(spark, tables) == batch_loaded(spark, sf001, source, scratch)
 
 
-def test_streaming_daily_metrics_count_each_trip_once(spark, source, scratch):
+def test_streaming_daily_metrics_count_each_trip_once(spark, sf001, source, scratch):
     tables = TripTables(scratch + "/daily", database=f"stream_daily_{uuid.uuid4().hex[:8]}")
     job = stream_daily_metrics(spark, source, tables, scratch + "/ckpt3")
     assert len(job.emitted) == 4
@@ -80,4 +84,9 @@ def test_streaming_daily_metrics_count_each_trip_once(spark, source, scratch):
     expected = reports.daily_metrics(dedup).collect()
     assert got == expected
     assert sum(r.trips for r in got) == dedup.count()
+    sql = reference_sql()["streaming_daily_metrics"]
+    con = duck(sf001)
+    cur = con.execute(sql)
+    assert job.result(spark).columns == [d[0] for d in cur.description]
+    assert multiset(got) == multiset(cur.fetchall())
     assert F is not None
