@@ -8,13 +8,12 @@ pass a ReportFilter to the functions in ridelake.operators.reports for a filtere
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ridelake.operators import cleaning, contract, display, reports, staging
+from ridelake.operators import cleaning, contract, display, reconcile, reports, staging
 from ridelake.operators.dashboard import dashboard_panels
 from ridelake.operators.filters import ALL_TRIPS, ReportFilter, resolve_filter
 from ridelake.sources import profile
-from ridelake.sources.dataset import ARCHIVE_TABLE, RAW_TABLE, TEXT_FEED_TABLE, TripFolder
+from ridelake.sources.dataset import ARCHIVE_TABLE, FACT_TABLE, RAW_TABLE, TEXT_FEED_TABLE, TripFolder
 from ridelake.sources import raw as raw_source
 
 
@@ -196,57 +195,13 @@ def source_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw source rows against fact rows: rows filtered out (never negative) and load yield in percent.
-
-    Both counts come from one job: the two scans are unioned into a single aggregate, with no join.
-    """
     folder = TripFolder(data_dir)
-    src = folder.read(spark, RAW_TABLE).select(F.lit(1).alias("s"), F.lit(0).alias("f"))
-    fact = folder.read(spark, "trip_fact").select(F.lit(0).alias("s"), F.lit(1).alias("f"))
-    counts = src.unionByName(fact).agg(
-        F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("source_rows"),
-        F.coalesce(F.sum("f"), F.lit(0)).cast("bigint").alias("fact_rows"),
-    )
-    return counts.select(
-        "source_rows",
-        "fact_rows",
-        F.greatest(F.col("source_rows") - F.col("fact_rows"), F.lit(0)).cast("bigint").alias("rows_filtered_out"),
-        F.coalesce(
-            F.try_divide(F.col("fact_rows").cast("double"), F.col("source_rows").cast("double")) * F.lit(100.0),
-            F.lit(0.0),
-        ).alias("load_yield_pct"),
-    )
+    return reconcile.load_reconciliation(folder.read(spark, RAW_TABLE), folder.read(spark, FACT_TABLE))
 
 
 def per_file_load_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per raw file: rows read, rows kept by cleaning, distinct trips among them, rejects and repeats."""
-    raw = _raw(spark, data_dir, keep_source=True).withColumnRenamed("source_file", "_f")
-    return per_file_yield(cleaning.check_trips(raw, carry=("_f",)))
-
-
-def per_file_yield(checked: DataFrame) -> DataFrame:
-    rows = checked.select(
-        F.col("_f").alias("file_name"),
-        F.col("reject_rule").isNull().alias("kept"),
-        F.when(F.col("reject_rule").isNull(), cleaning.checked_key()).alias("key"),
-    )
-    return (
-        rows.groupBy("file_name")
-        .agg(
-            F.count(F.lit(1)).cast("bigint").alias("rows_read"),
-            F.count_if("kept").cast("bigint").alias("rows_kept"),
-            F.count_distinct("key").cast("bigint").alias("distinct_trips"),
-        )
-        .select(
-            "file_name",
-            "rows_read",
-            "rows_kept",
-            "distinct_trips",
-            (F.col("rows_read") - F.col("rows_kept")).alias("rejected"),
-            (F.col("rows_kept") - F.col("distinct_trips")).alias("repeats"),
-        )
-        .orderBy("file_name")
-    )
+    raw = _raw(spark, data_dir, keep_source=True)
+    return reconcile.per_file_yield(cleaning.check_trips(raw, carry=("source_file",)))
 
 
 # Staging checks.

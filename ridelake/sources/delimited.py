@@ -16,18 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelake.operators.display import display_safe
+from ridelake.sources.fs import hadoop_path
 from ridelake.schemas import MAX_LICENCE_LENGTH, STAGING_COLUMNS, STAGING_SCHEMA
 
 NULL_TEXT = "\\N"
 _NEEDS_QUOTES = '[\t"\n\r\\\\]'
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def write_csv_file(df: DataFrame, folder: str, file_name: str) -> str:
     """Write a small result as one CSV file ``folder/file_name``: comma separated, a header, empty field for null.
 
@@ -36,12 +31,12 @@ def write_csv_file(df: DataFrame, folder: str, file_name: str) -> str:
     """
     spark = df.sparkSession
     target = f"{folder.rstrip('/')}/{file_name}"
-    target_path, fs = _hadoop_fs(spark, target)
+    target_path, fs = hadoop_path(spark, target)
     if fs.exists(target_path):
         raise FileExistsError(target)
     work = f"{folder.rstrip('/')}/_writing_{uuid.uuid4().hex}"
     display_safe(df).coalesce(1).write.option("header", True).csv(work)
-    work_path, _ = _hadoop_fs(spark, work)
+    work_path, _ = hadoop_path(spark, work)
     parts = [s.getPath() for s in fs.listStatus(work_path) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one CSV part file, found {len(parts)}")

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridelake.sources.fs import make_dirs
 from ridelake.schemas import FACT_COLUMNS, FACT_SCHEMA, STAGING_COLUMNS, STAGING_SCHEMA, ddl
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
@@ -63,20 +64,22 @@ def ensure_tables(spark: SparkSession, tables: TripTables) -> None:
     """Create the database, staging and fact tables if missing; safe to repeat."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{tables.database}`")
     created = []
+    had_data = {path: make_dirs(spark, path) for path in (tables.staging_path, tables.fact_path)}
     if not spark.catalog.tableExists(f"{tables.database}.{tables.staging}"):
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {tables.staging_name} ({ddl(STAGING_SCHEMA)}) USING parquet "
             f"PARTITIONED BY (load_batch_id) LOCATION '{_quote_path(tables.staging_path)}'"
         )
-        created.append(tables.staging_name)
+        created.append((tables.staging_name, tables.staging_path))
     if not spark.catalog.tableExists(f"{tables.database}.{tables.fact}"):
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {tables.fact_name} ({ddl(FACT_SCHEMA, varchar_licence=True)}) "
             f"USING parquet PARTITIONED BY (pickup_date) LOCATION '{_quote_path(tables.fact_path)}'"
         )
-        created.append(tables.fact_name)
-    for name in created:
-        _recover_partitions(spark, name)
+        created.append((tables.fact_name, tables.fact_path))
+    for name, path in created:
+        if had_data[path]:
+            _recover_partitions(spark, name)
     for name, path in ((tables.staging_name, tables.staging_path), (tables.fact_name, tables.fact_path)):
         _check_location(spark, name, path)
 
@@ -95,11 +98,7 @@ def _check_location(spark: SparkSession, name: str, path: str) -> None:
 
 def _recover_partitions(spark: SparkSession, name: str) -> None:
     """Register partitions that already exist at the table's location, written by an earlier session."""
-    try:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-    except Exception as exc:  # a new table's folder does not exist yet: nothing to recover
-        if "FileNotFoundException" not in str(exc) and "does not exist" not in str(exc):
-            raise
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
 def read_fact(spark: SparkSession, tables: TripTables) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ridelake.operators import cleaning, reports
 from ridelake.plans.loading import insert_absent, pickup_dates
 from ridelake.sources.raw import trip_columns
+from ridelake.sources.fs import make_dirs
 from ridelake.sources.tables import TripTables, ensure_tables, overwrite_partitions, read_fact
 from ridelake.streaming.incremental import raw_stream
 
@@ -44,17 +45,15 @@ class DailyMetricsStream:
     def ensure(self, spark: SparkSession) -> None:
         ensure_tables(spark, self.tables)
         location = f"{self.tables.location.rstrip('/')}/{self.daily}"
+        had_data = make_dirs(spark, location)
         if not spark.catalog.tableExists(f"{self.tables.database}.{self.daily}"):
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.daily_name} (trips bigint, avg_duration_min double, "
                 f"avg_driver_pay double, avg_tip double, pickup_date date) USING parquet "
                 f"PARTITIONED BY (pickup_date) LOCATION '{location}'"
             )
-            try:
+            if had_data:
                 spark.sql(f"ALTER TABLE {self.daily_name} RECOVER PARTITIONS")
-            except Exception as exc:
-                if "does not exist" not in str(exc) and "FileNotFound" not in str(exc):
-                    raise
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
