@@ -29,9 +29,13 @@ MAX_MINUTES = 24 * 60.0
 
 
 def minutes_between(start: Column, end: Column) -> Column:
-    """Wall-clock minutes from start to end: the difference in seconds, with fraction, divided by 60."""
-    micros = F.timestamp_diff("MICROSECOND", start, end)
-    return (micros.cast("double") / F.lit(1e6)) / F.lit(60.0)
+    """Wall-clock minutes from start to end: the difference in seconds, with fraction, divided by 60.
+
+    The difference of two zone-less timestamps is a day-time interval taken on their wall-clock values, so no
+    session time zone (and no clock change) enters; its exact seconds become a double once, then are divided by 60.
+    """
+    seconds = (end - start).cast("interval second").cast("decimal(18,6)")
+    return seconds.cast("double") / F.lit(60.0)
 
 
 def check_trips(

@@ -234,3 +234,16 @@ def test_timestamps_stay_wall_clock(spark):
     assert row.trip_duration_minutes == Decimal("60.00")
     assert T0.year == 2026
     assert F is not None
+
+
+def test_duration_ignores_the_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 01:30 to 03:30 on the night New York clocks jump forward: two wall-clock hours.
+        (row,) = clean(spark, [trip(start=dt.datetime(2026, 3, 8, 1, 30), minutes=120.0)])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row.trip_duration_minutes == Decimal("120.00")
+    assert row.pickup_hour == 1
+    assert row.pickup_date == dt.date(2026, 3, 8)
