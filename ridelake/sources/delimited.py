@@ -58,12 +58,15 @@ def _text(c: Column) -> Column:
 def _field(c: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType):
         out = _text(c)
-    elif isinstance(data_type, (T.TimestampNTZType, T.TimestampType)):
-        out = F.regexp_replace(F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS"), r"\.000000$", "")
+    elif isinstance(data_type, T.TimestampNTZType):
+        # Casting a zone-less timestamp to text involves no time zone; it drops trailing zeros of the fraction,
+        # which are put back to six digits.
+        text = c.cast("string")
+        out = F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(text)
     elif isinstance(data_type, T.DecimalType):
         out = c.cast(data_type).cast("string")
     elif isinstance(data_type, T.DateType):
-        out = F.date_format(c, "yyyy-MM-dd")
+        out = c.cast("string")
     else:
         out = c.cast("string")
     return F.coalesce(out, F.lit(NULL_TEXT))

@@ -5,6 +5,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from helpers import multiset
 
 from ridelake.operators import reports
@@ -105,3 +106,16 @@ def test_csv_export_writes_huge_integers_as_text(spark, scratch):
     path = write_csv_file(df, scratch, "big.csv")
     with open(path.replace("file:", "")) as fh:
         assert fh.read().splitlines() == ["k,n", f"{2**62},1", ",2"]
+
+
+def test_line_format_ignores_the_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 does not exist in New York on 2026-03-08; as a zone-less value it must be written unchanged.
+        df = odd_staging(spark).where("trip_key = 3").withColumn(
+            "pickup_datetime", F.lit("2026-03-08 02:30:00").cast("timestamp_ntz"))
+        (line,) = [r.line for r in staging_lines(df).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert line.split("\t")[2] == "2026-03-08 02:30:00"
