@@ -8,7 +8,7 @@ global sort. Means are exact sums divided by counts, so results do not depend on
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.numeric import fixed_point_mean, mean, share
@@ -269,3 +269,32 @@ def distinct_routes_by_day(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
         )
         .orderBy("pickup_date")
     )
+
+
+def zone_hour_demand(fact: DataFrame, flt: ReportFilter = ALL_TRIPS) -> DataFrame:
+    """Trips, mean driver pay and mean tip per (pickup zone, pickup hour): where and when drivers are needed."""
+    return (
+        flt.apply(fact)
+        .groupBy("pu_location_id", "pickup_hour")
+        .agg(
+            trips(),
+            mean(F.col("driver_pay")).alias("avg_driver_pay"),
+            mean(F.col("tips")).alias("avg_tip"),
+        )
+        .orderBy("pu_location_id", "pickup_hour")
+    )
+
+
+def licence_daily_share(fact: DataFrame, flt: ReportFilter = ALL_TRIPS) -> DataFrame:
+    """Per pickup date and licence: trips and their share of that day's trips, in percent.
+
+    The day totals come from a window over the aggregated rows (one per date and licence), not over trips.
+    """
+    per_licence = flt.apply(fact).groupBy("pickup_date", "hvfhs_license_num").agg(trips())
+    day = Window.partitionBy("pickup_date")
+    return per_licence.select(
+        "pickup_date",
+        "hvfhs_license_num",
+        "trips",
+        (F.col("trips").cast("double") / F.sum("trips").over(day).cast("double") * F.lit(100.0)).alias("share_pct"),
+    ).orderBy("pickup_date", "hvfhs_license_num")

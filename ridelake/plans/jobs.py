@@ -215,3 +215,14 @@ def unmerged_staged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = TripFolder(data_dir)
     return staging.staged_batch_summary(folder.staging(spark), folder.fact(spark))
+
+
+# Further reports.
+
+
+def zone_hour_demand(spark: SparkSession, data_dir: str, flt: ReportFilter = ALL_TRIPS) -> DataFrame:
+    return reports.zone_hour_demand(_fact(spark, data_dir), flt)
+
+
+def licence_daily_share(spark: SparkSession, data_dir: str, flt: ReportFilter = ALL_TRIPS) -> DataFrame:
+    return reports.licence_daily_share(_fact(spark, data_dir), flt)

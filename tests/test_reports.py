@@ -50,7 +50,8 @@ def where_sql(flt: ReportFilter) -> str:
 
 
 FILTERED = ["trip_kpis", "daily_metrics", "hourly_metrics", "top_pickup_zones", "top_routes", "quality_flags",
-            "quality_ratios", "revenue_by_hour", "revenue_zones", "kpi_tiles"]
+            "quality_ratios", "revenue_by_hour", "revenue_zones", "kpi_tiles", "zone_hour_demand",
+            "licence_daily_share"]
 
 
 @pytest.mark.parametrize("flt", FILTERS, ids=lambda f: repr(f)[:60])
