@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ridelake.operators import cleaning, staging
 from ridelake.operators.contract import FactContractViolation, enforce_contract, null_required
-from ridelake.schemas import CLEAN_COLUMNS, REQUIRED_FACT_COLUMNS
+from ridelake.schemas import CLEAN_COLUMNS
 from ridelake.sources.raw import trip_columns
 from ridelake.sources.tables import (
     TripTables,
@@ -194,17 +194,6 @@ def adopt_staging_rows(spark: SparkSession, tables: TripTables, staging_rows: Da
     append_staging_rows(staging_rows, tables)
 
 
-__all__ = [
-    "LoadResult",
-    "REQUIRED_FACT_COLUMNS",
-    "adopt_fact_rows",
-    "adopt_staging_rows",
-    "insert_absent",
-    "load_trips",
-    "merge_batch",
-    "replay_staged_batches",
-    "stage_trips",
-]
 
 
 def import_staging_text(
@@ -223,3 +212,16 @@ def import_staging_text(
     except PySparkException as exc:
         raise ValueError(f"staging text does not fit the staging table: {str(exc).splitlines()[0]}") from exc
     return when
+
+
+__all__ = [
+    "LoadResult",
+    "adopt_fact_rows",
+    "adopt_staging_rows",
+    "import_staging_text",
+    "insert_absent",
+    "load_trips",
+    "merge_batch",
+    "replay_staged_batches",
+    "stage_trips",
+]

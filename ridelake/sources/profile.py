@@ -24,28 +24,45 @@ def _open_parquet(uri: str):
     import pyarrow.parquet as pq
 
     if uri.startswith("file:"):
-        local = "/" + uri[len("file:"):].lstrip("/")
-        return pq.ParquetFile(local)
+        return pq.ParquetFile("/" + uri[len("file:"):].lstrip("/"))
     fs, path = pafs.FileSystem.from_uri(uri)
     return pq.ParquetFile(fs.open_input_file(path))
 
 
-def _footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        out = []
-        for uri in batch["file_path"]:
-            pf = _open_parquet(uri)
-            meta = pf.metadata
-            out.append(
-                {
-                    "file_path": uri,
-                    "file_name": posixpath.basename(uri),
-                    "rows": int(meta.num_rows),
-                    "row_groups": int(meta.num_row_groups),
-                    "columns": list(pf.schema_arrow.names),
-                }
-            )
-        yield pd.DataFrame(out, columns=["file_path", "file_name", "rows", "row_groups", "columns"])
+def _footer_reader():
+    """The per-task function reading footers. It is built here and uses nothing from this module, so it is shipped
+    to the executors by value and runs there without the package installed."""
+
+    def read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import posixpath as pp
+
+        import pandas as pds
+        import pyarrow.fs as pafs
+        import pyarrow.parquet as pq
+
+        def open_file(uri: str):
+            if uri.startswith("file:"):
+                return pq.ParquetFile("/" + uri[len("file:"):].lstrip("/"))
+            fs, path = pafs.FileSystem.from_uri(uri)
+            return pq.ParquetFile(fs.open_input_file(path))
+
+        for batch in batches:
+            out = []
+            for uri in batch["file_path"]:
+                pf = open_file(uri)
+                meta = pf.metadata
+                out.append(
+                    {
+                        "file_path": uri,
+                        "file_name": pp.basename(uri),
+                        "rows": int(meta.num_rows),
+                        "row_groups": int(meta.num_row_groups),
+                        "columns": list(pf.schema_arrow.names),
+                    }
+                )
+            yield pds.DataFrame(out, columns=["file_path", "file_name", "rows", "row_groups", "columns"])
+
+    return read_footers
 
 
 def source_files(spark: SparkSession, path: str) -> list[str]:
@@ -58,7 +75,7 @@ def source_profile(spark: SparkSession, path: str) -> DataFrame:
     files = source_files(spark, path)
     slices = max(1, min(len(files), spark.sparkContext.defaultParallelism))
     listing = spark.createDataFrame([(f,) for f in files], "file_path string").repartition(slices)
-    return listing.mapInPandas(_footers, PROFILE_SCHEMA).drop("file_path").orderBy("file_name")
+    return listing.mapInPandas(_footer_reader(), PROFILE_SCHEMA).drop("file_path").orderBy("file_name")
 
 
 def source_health(spark: SparkSession, path: str, min_rows: int = SCALE_THRESHOLD_ROWS) -> DataFrame:

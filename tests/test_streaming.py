@@ -36,7 +36,7 @@ def without_ingested(spark, tables):
 
 
 def batch_loaded(spark, sf001, source, scratch):
-    tables = TripTables(scratch + "/batch", database=f"stream_reference_{uuid.uuid4().hex[:8]}")
+    tables = TripTables(scratch + "/batch", database=f"stream_batch_{uuid.uuid4().hex[:8]}")
     loading.adopt_fact_rows(spark, tables, TripFolder(sf001).fact(spark))
     loading.load_trips(spark, read_trip_columns(spark, [source]), tables, now=NOW)
     return without_ingested(spark, tables)
