@@ -157,14 +157,31 @@ def quality_ratios(fact: DataFrame, flt: ReportFilter = ALL_TRIPS) -> DataFrame:
     )
 
 
+def top_fact_rows(fact: DataFrame, order: list[Column], k: int) -> DataFrame:
+    """The first k fact rows in ``order`` (which must end in a unique column), all columns.
+
+    The ranking reads only the ordering and key columns and runs when this is called; its at most k winners are
+    collected, and the full rows are then read only from their pickup-date partitions, with the key filter pushed
+    to the scan. On a date-partitioned table that reads whole rows of at most k days instead of the whole table.
+    """
+    winners = (
+        fact.select("pickup_datetime", "trip_key", "pickup_date").orderBy(*order).limit(k)
+        .select("pickup_date", "trip_key").collect()
+    )
+    dates = sorted({r.pickup_date for r in winners if r.pickup_date is not None})
+    keys = [r.trip_key for r in winners]
+    rows = fact.select(*FACT_COLUMNS).where(F.col("pickup_date").isin(dates) & F.col("trip_key").isin(keys))
+    return rows.orderBy(*order).limit(k)
+
+
 def latest_trips(fact: DataFrame, k: int = 25) -> DataFrame:
     """The k trips with the latest pickup, ties by smaller key, all fact columns; the filter does not apply."""
-    return fact.select(*FACT_COLUMNS).orderBy(F.desc("pickup_datetime"), F.asc("trip_key")).limit(k)
+    return top_fact_rows(fact, [F.desc("pickup_datetime"), F.asc("trip_key")], k)
 
 
 def sample_fact_rows(fact: DataFrame, k: int = 20) -> DataFrame:
     """A repeatable sample: the k rows with the smallest trip key."""
-    return fact.select(*FACT_COLUMNS).orderBy(F.asc("trip_key")).limit(k)
+    return top_fact_rows(fact, [F.asc("trip_key")], k)
 
 
 def top_zones_by_trips(fact: DataFrame, k: int = 10) -> DataFrame:

@@ -106,8 +106,5 @@ def raw_preview(spark: SparkSession, path: str, n: int = 15) -> DataFrame:
     in_group = meta.row_group(0).num_rows if meta.num_row_groups else 0
     take = min(n, in_group)
     raw = spark.read.parquet(first)
-    return (
-        raw.where(F.col("_metadata.row_index") < take)
-        .orderBy(F.col("_metadata.row_index"))
-        .select(*raw.columns)
-    )
+    # No sort: a limit reads the file's first split first (it holds row group 0), in stored order, and stops there.
+    return raw.where(F.col("_metadata.row_index") < take).select(*raw.columns).limit(take)

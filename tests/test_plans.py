@@ -76,3 +76,13 @@ def test_dashboard_scans_the_fact_table_once(spark, sf001):
         assert "InMemoryTableScan" in plan(panel)
         assert "Expand" not in plan(panel).split("InMemoryRelation")[0]
     panels.release()
+
+
+def test_latest_trips_fetch_rows_only_from_the_winning_days(loaded):
+    df = reports.latest_trips(loaded, 3)
+    text = plan(df)
+    assert "PartitionFilters: [isnotnull(pickup_date" in text and "pickup_date#" in text
+    assert "In(trip_key" in text.split("PushedFilters: [")[1].split("\n")[0]
+    rows = df.collect()
+    assert len(rows) == 3
+    assert [r.pickup_datetime for r in rows] == sorted((r.pickup_datetime for r in loaded.collect()), reverse=True)[:3]
