@@ -44,6 +44,20 @@ from ridelake.sources.tables import (
 )
 
 
+@dataclass(frozen=True)
+class StageResult:
+    rows_read: int
+    rows_kept: int
+    pickup_dates: list
+
+    @property
+    def known_dates(self) -> list | None:
+        """The staged pickup dates, or None when they were not observed and must be read back."""
+        if self.rows_kept and not self.pickup_dates:
+            return None
+        return self.pickup_dates
+
+
 @dataclass(frozen=True)
 class LoadResult:
     batch_id: str
@@ -62,6 +76,15 @@ def _now(now: dt.datetime | None) -> dt.datetime:
     return (now or dt.datetime.now()).replace(tzinfo=None)
 
 
+def _observed(obs: Observation) -> dict:
+    try:
+        return obs.get or {}
+    except Exception as exc:
+        if "toPyRow" in str(exc) or "assertion failed" in str(exc):
+            return {}
+        raise
+
+
 def _count(obs: Observation) -> int:
     """The observed row count. When the optimizer proved the observed rows empty and dropped the observing node,
     Spark reports an empty metrics row, which means no rows."""
@@ -88,11 +111,17 @@ def stage_trips(
     tables: TripTables,
     batch_id: str,
     loaded_at: dt.datetime,
-) -> tuple[int, int]:
-    """Clean raw trips and append them to staging under one batch id; returns (rows read, rows kept)."""
+) -> StageResult:
+    """Clean raw trips and append them to staging under one batch id.
+
+    Returns the rows read and kept and the distinct pickup dates staged (one per calendar day), all observed on
+    the staging write itself.
+    """
     read_obs, kept_obs = Observation("read"), Observation("kept")
     counted = trip_columns(raw).observe(read_obs, F.count(F.lit(1)).alias("rows"))
-    rows = cleaning.passing(cleaning.check_trips(counted)).observe(kept_obs, F.count(F.lit(1)).alias("rows"))
+    rows = cleaning.passing(cleaning.check_trips(counted)).observe(
+        kept_obs, F.count(F.lit(1)).alias("rows"), F.collect_set("pickup_date").alias("dates")
+    )
     typed = cleaning.to_clean_types(enforce_contract(rows))
     staged = typed.select(
         *CLEAN_COLUMNS,
@@ -103,7 +132,8 @@ def stage_trips(
         append_staging_rows(staged, tables)
     except PySparkException as exc:
         raise _contract_error(exc) from exc
-    return _count(read_obs), _count(kept_obs)
+    dates = sorted(d for d in (_observed(kept_obs).get("dates") or []) if d is not None)
+    return StageResult(_count(read_obs), _count(kept_obs), dates)
 
 
 def pickup_dates(rows: DataFrame) -> list:
@@ -130,10 +160,15 @@ def insert_absent(
     return _count(obs)
 
 
-def merge_batch(spark: SparkSession, tables: TripTables, batch_id: str, ingested_at: dt.datetime) -> int:
-    """Insert-if-absent of one staged batch into the fact table; returns the number of rows inserted."""
+def merge_batch(
+    spark: SparkSession, tables: TripTables, batch_id: str, ingested_at: dt.datetime, dates: list | None = None
+) -> int:
+    """Insert-if-absent of one staged batch into the fact table; returns the number of rows inserted.
+
+    ``dates`` are the batch's pickup dates when already known (from staging); otherwise they are read.
+    """
     batch = read_staging(spark, tables).where(F.col("load_batch_id") == F.lit(check_batch_id(batch_id)))
-    return insert_absent(spark, batch.select(*CLEAN_COLUMNS), tables, ingested_at)
+    return insert_absent(spark, batch.select(*CLEAN_COLUMNS), tables, ingested_at, dates)
 
 
 def load_trips(
@@ -152,12 +187,12 @@ def load_trips(
     ensure_tables(spark, tables)
     when = _now(now)
     batch = batch_id or str(uuid.uuid4())
-    read, kept = stage_trips(spark, raw, tables, batch, when)
+    staged = stage_trips(spark, raw, tables, batch, when)
     if on_staged is not None:
         on_staged(batch)
-    inserted = merge_batch(spark, tables, batch, when)
+    inserted = merge_batch(spark, tables, batch, when, staged.known_dates)
     purge_batch(spark, tables, batch)
-    return LoadResult(batch, read, kept, inserted, when)
+    return LoadResult(batch, staged.rows_read, staged.rows_kept, inserted, when)
 
 
 def replay_staged_batches(spark: SparkSession, tables: TripTables, now: dt.datetime | None = None) -> int:
@@ -223,5 +258,6 @@ __all__ = [
     "load_trips",
     "merge_batch",
     "replay_staged_batches",
+    "StageResult",
     "stage_trips",
 ]

@@ -54,12 +54,12 @@ class IncrementalLoad:
         batch_id = epoch_batch_id(self.checkpoint, epoch_id)
         purge_batch(spark, self.tables, batch_id)
         now = self.clock().replace(tzinfo=None)
-        read, kept = stage_trips(spark, trip_columns(batch), self.tables, batch_id, now)
+        staged = stage_trips(spark, trip_columns(batch), self.tables, batch_id, now)
         if self.on_staged is not None:
             self.on_staged(epoch_id, batch_id)
-        inserted = merge_batch(spark, self.tables, batch_id, now)
+        inserted = merge_batch(spark, self.tables, batch_id, now, staged.known_dates)
         purge_batch(spark, self.tables, batch_id)
-        self.results.append((epoch_id, LoadResult(batch_id, read, kept, inserted, now)))
+        self.results.append((epoch_id, LoadResult(batch_id, staged.rows_read, staged.rows_kept, inserted, now)))
 
     def start(
         self, spark: SparkSession, source: str, max_files_per_trigger: int | None = 1, available_now: bool = True
