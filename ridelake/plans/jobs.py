@@ -226,3 +226,9 @@ def zone_hour_demand(spark: SparkSession, data_dir: str, flt: ReportFilter = ALL
 
 def licence_daily_share(spark: SparkSession, data_dir: str, flt: ReportFilter = ALL_TRIPS) -> DataFrame:
     return reports.licence_daily_share(_fact(spark, data_dir), flt)
+
+
+def fact_partition_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ridelake.operators.layout import partition_layout
+
+    return partition_layout(TripFolder(data_dir).read(spark, FACT_TABLE))

@@ -86,3 +86,13 @@ def test_latest_trips_fetch_rows_only_from_the_winning_days(loaded):
     rows = df.collect()
     assert len(rows) == 3
     assert [r.pickup_datetime for r in rows] == sorted((r.pickup_datetime for r in loaded.collect()), reverse=True)[:3]
+
+
+def test_partition_layout_counts_files_per_day(spark, tables, loaded):
+    from ridelake.operators.layout import partition_layout
+
+    raw = spark.table(tables.fact_name)
+    rows = partition_layout(raw).collect()
+    assert sum(r.rows for r in rows) == loaded.count()
+    assert all(r.files >= 1 and r.bytes > 0 for r in rows)
+    assert len(rows) == loaded.select("pickup_date").distinct().count()
