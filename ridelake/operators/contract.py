@@ -33,10 +33,10 @@ _REQUIRED = (
 )
 
 
-def null_required(c=F.col) -> Column:
+def null_required() -> Column:
     out = F.lit(False)
     for name in _REQUIRED:
-        out = out | c(name).isNull()
+        out = out | F.col(name).isNull()
     return out
 
 

@@ -207,7 +207,7 @@ def replay_staged_batches(spark: SparkSession, tables: TripTables, now: dt.datet
     if not batches:
         return 0
     staged = read_staging(spark, tables).where(F.col("load_batch_id").isin(batches))
-    bad = staged.where(null_required(F.col)).limit(1).count()
+    bad = staged.where(null_required()).limit(1).count()
     if bad:
         raise FactContractViolation("fact contract violated: a staged row has a null in a required column")
     rows = staging.unmerged_staged_trips(staged, read_fact(spark, tables))

@@ -29,6 +29,10 @@ def _normalise_column(df: DataFrame, field: T.StructField) -> Column:
         raise MissingTripColumn(f"raw trip source has no column {name!r}")
     c = F.col(name)
     source_type = df.schema[name].dataType
+    if isinstance(field.dataType, T.IntegerType) and not isinstance(source_type, T.IntegerType):
+        # Zones stored wider than int: a value that does not fit becomes null, and cleaning rejects the row as
+        # missing a required field, whatever the session's ANSI setting.
+        return c.try_cast(field.dataType).alias(name)
     if isinstance(source_type, T.StringType) and not isinstance(field.dataType, T.StringType):
         if isinstance(field.dataType, T.TimestampNTZType):
             c = lenient_timestamp(c)

@@ -247,3 +247,12 @@ def test_duration_ignores_the_session_time_zone(spark):
     assert row.trip_duration_minutes == Decimal("120.00")
     assert row.pickup_hour == 1
     assert row.pickup_date == dt.date(2026, 3, 8)
+
+
+def test_wide_zones_are_read_as_int(spark):
+    df = raw_frame(spark, [trip(pu=1), trip(pu=2)]).withColumn(
+        "PULocationID", F.when(F.col("PULocationID") == 2, F.lit(2**40)).otherwise(F.col("PULocationID")).cast("bigint"))
+    out = trip_columns(df)
+    assert dict(out.dtypes)["PULocationID"] == "int"
+    assert sorted(r.PULocationID for r in out.collect() if r.PULocationID is not None) == [1]
+    assert [r.pu_location_id for r in cleaning.clean_trips(out).collect()] == [1]
