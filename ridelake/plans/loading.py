@@ -40,6 +40,7 @@ from ridelake.sources.tables import (
     purge_batch,
     read_fact,
     read_staging,
+    recover_partitions,
     staged_batch_ids,
 )
 
@@ -202,6 +203,7 @@ def replay_staged_batches(spark: SparkSession, tables: TripTables, now: dt.datet
     a null in a column the fact requires fails the run before anything is written. Returns the rows inserted.
     """
     ensure_tables(spark, tables)
+    recover_partitions(spark, tables)
     when = _now(now)
     batches = staged_batch_ids(spark, tables)
     if not batches:

@@ -96,6 +96,13 @@ def _check_location(spark: SparkSession, name: str, path: str) -> None:
         raise ValueError(f"table {name} already exists at {found}, not at {path}")
 
 
+def recover_partitions(spark: SparkSession, tables: TripTables) -> None:
+    """Register every partition present in storage, e.g. files committed by a job stopped before it could record
+    them in the catalog, so that key lookups see them."""
+    for name in (tables.fact_name, tables.staging_name):
+        _recover_partitions(spark, name)
+
+
 def _recover_partitions(spark: SparkSession, name: str) -> None:
     """Register partitions that already exist at the table's location, written by an earlier session."""
     spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")

@@ -160,3 +160,17 @@ def test_merge_prunes_fact_to_the_batch_dates(spark, tables):
     keys = read_fact(spark, tables).where(F.col("pickup_date").isin([dt.date(2026, 1, 5)])).select("trip_key")
     plan = keys._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(pickup_date" in plan or "PartitionFilters: [pickup_date" in plan
+
+
+def test_replay_registers_partitions_committed_without_the_catalog(spark, tables):
+    loading.load_trips(spark, raw_frame(spark, [trip(pu=1)]), tables, now=NOW)
+    # Files of a new day written straight to storage, as a job stopped before recording its partition would leave.
+    other_day = raw_frame(spark, [trip(pu=2, start=dt.datetime(2026, 1, 9, 8, 0))])
+    from ridelake.operators.cleaning import clean_trips
+
+    rows = clean_trips(other_day).withColumn("ingested_at", F.lit(NOW))
+    rows.drop("pickup_date").write.parquet(tables.fact_path + "/pickup_date=2026-01-09")
+    assert read_fact(spark, tables).count() == 1
+    loading.replay_staged_batches(spark, tables, now=LATER)
+    assert read_fact(spark, tables).count() == 2
+    assert loading.load_trips(spark, other_day, tables, now=LATER).rows_inserted == 0
