@@ -1,16 +1,23 @@
 """Daily trip metrics kept current while raw trip files stream in, each trip counted once however late.
 
-Each micro-batch is cleaned, its new trips (keys not yet seen) are appended to a trip store partitioned by pickup
-date, and the daily rows of the dates the batch touched are recomputed from the store and overwritten in the daily
-table (dynamic partition overwrite). Recomputing a touched day rather than adding to it keeps a re-run batch from
-counting twice. The store grows with the data and is read only for the touched days, so no state store has to
-hold every key seen, as a watermark-free streaming dedup would.
+Trips are accepted however late they arrive, so a watermark cannot bound the dedup state. Instead the stream keeps
+three small tables next to its checkpoint:
+
+* ``seen``: the keys of trips already counted, with the micro-batch that first counted them, partitioned by pickup
+  date, so a micro-batch reads only the keys of the days it touches (two columns, never whole trips);
+* ``partials``: per micro-batch and pickup date, the count and exact sums of the trips that batch counted first,
+  partitioned by micro-batch;
+* ``daily``: the metrics per pickup date, rewritten for the days a micro-batch touched (dynamic partition overwrite).
+
+A micro-batch's new trips are those not seen by any *earlier* micro-batch. That set does not change when Spark
+re-runs a batch after a stop, so the re-run rewrites exactly the same partials (its partition is overwritten, not
+appended to) and adds no key twice. Per batch the work is the batch itself, the touched days' keys and a few
+partial rows per day, however large the history grows.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Callable
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -18,62 +25,116 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridelake.operators import cleaning, reports
-from ridelake.plans.loading import insert_absent, pickup_dates
-from ridelake.sources.raw import trip_columns
+from ridelake.operators import cleaning
+from ridelake.plans.loading import pickup_dates
 from ridelake.sources.fs import make_dirs
-from ridelake.sources.tables import TripTables, ensure_tables, overwrite_partitions, read_fact
+from ridelake.sources.raw import trip_columns
+from ridelake.sources.tables import insert_into, overwrite_partitions
 from ridelake.streaming.incremental import raw_stream
 
 DAILY_COLUMNS = ("pickup_date", "trips", "avg_duration_min", "avg_driver_pay", "avg_tip")
 
+_SEEN_DDL = "trip_key bigint, epoch bigint, pickup_date date"
+_PARTIALS_DDL = (
+    "pickup_date date, trips bigint, s_duration decimal(38,2), c_duration bigint, s_pay decimal(38,2), "
+    "c_pay bigint, s_tip decimal(38,2), c_tip bigint, epoch bigint"
+)
+_DAILY_DDL = "trips bigint, avg_duration_min double, avg_driver_pay double, avg_tip double, pickup_date date"
+
+
+def _mean(s: str, c: str):
+    return F.try_divide(F.col(s).cast("double"), F.col(c).cast("double"))
+
 
 @dataclass
 class DailyMetricsStream:
-    """Where the stream keeps its trips (``tables.fact``) and the daily rows (``daily``)."""
+    """The stream's tables live in ``database`` at ``location``; ``checkpoint`` holds the stream's progress."""
 
-    tables: TripTables
+    location: str
     checkpoint: str
-    daily: str = "daily_trip_metrics"
-    clock: Callable[[], dt.datetime] = dt.datetime.now
+    database: str = "trip_daily_stream"
     emitted: list[tuple[int, int]] = field(default_factory=list)
 
-    @property
-    def daily_name(self) -> str:
-        return f"`{self.tables.database}`.`{self.daily}`"
+    def name(self, table: str) -> str:
+        return f"`{self.database}`.`{table}`"
 
     def ensure(self, spark: SparkSession) -> None:
-        ensure_tables(spark, self.tables)
-        location = f"{self.tables.location.rstrip('/')}/{self.daily}"
-        had_data = make_dirs(spark, location)
-        if not spark.catalog.tableExists(f"{self.tables.database}.{self.daily}"):
-            spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.daily_name} (trips bigint, avg_duration_min double, "
-                f"avg_driver_pay double, avg_tip double, pickup_date date) USING parquet "
-                f"PARTITIONED BY (pickup_date) LOCATION '{location}'"
-            )
-            if had_data:
-                spark.sql(f"ALTER TABLE {self.daily_name} RECOVER PARTITIONS")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        for table, ddl, part in (
+            ("seen", _SEEN_DDL, "pickup_date"),
+            ("partials", _PARTIALS_DDL, "epoch"),
+            ("daily", _DAILY_DDL, "pickup_date"),
+        ):
+            path = f"{self.location.rstrip('/')}/{table}"
+            had_data = make_dirs(spark, path)
+            if not spark.catalog.tableExists(f"{self.database}.{table}"):
+                spark.sql(
+                    f"CREATE TABLE {self.name(table)} ({ddl}) USING parquet PARTITIONED BY ({part}) "
+                    f"LOCATION '{path}'"
+                )
+                if had_data:
+                    spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        # The micro-batch is read by three steps; keep its cleaned rows for the length of this batch only.
-        cleaned = cleaning.clean_trips(trip_columns(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        cleaned = (
+            cleaning.clean_trips(trip_columns(batch))
+            .select("pickup_date", "trip_key", "trip_duration_minutes", "driver_pay", "tips")
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
         try:
             touched = pickup_dates(cleaned)
-            if touched:
-                insert_absent(spark, cleaned, self.tables, self.clock(), touched)
+            self._count_new_trips(spark, cleaned, touched, epoch_id)
         finally:
             cleaned.unpersist()
-        if not touched:
-            self.emitted.append((epoch_id, 0))
-            return
-        store = read_fact(spark, self.tables).where(F.col("pickup_date").isin(touched))
-        updated = reports.daily_metrics(store).select("trips", "avg_duration_min", "avg_driver_pay", "avg_tip",
-                                                      "pickup_date")
-        overwrite_partitions(updated, self.daily_name)
+        if touched:
+            overwrite_partitions(self.daily_rows(spark, touched), self.name("daily"))
         self.emitted.append((epoch_id, len(touched)))
 
+    def _count_new_trips(self, spark: SparkSession, cleaned: DataFrame, touched: list, epoch_id: int) -> None:
+        seen = spark.table(self.name("seen")).where(F.col("pickup_date").isin(touched))
+        earlier = seen.where(F.col("epoch") < F.lit(epoch_id)).select("pickup_date", "trip_key")
+        new = cleaning.dedup_trips(cleaned, ("pickup_date", "trip_key")).join(
+            earlier, ["pickup_date", "trip_key"], "left_anti"
+        )
+        partials = new.groupBy("pickup_date").agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.sum("trip_duration_minutes").cast("decimal(38,2)").alias("s_duration"),
+            F.count("trip_duration_minutes").alias("c_duration"),
+            F.sum("driver_pay").cast("decimal(38,2)").alias("s_pay"),
+            F.count("driver_pay").alias("c_pay"),
+            F.sum("tips").cast("decimal(38,2)").alias("s_tip"),
+            F.count("tips").alias("c_tip"),
+        )
+        # Replace this micro-batch's partials (static partition overwrite), also when it counted nothing new.
+        view = f"partials_{uuid.uuid4().hex}"
+        partials.createOrReplaceTempView(view)
+        cols = "pickup_date, trips, s_duration, c_duration, s_pay, c_pay, s_tip, c_tip"
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {self.name('partials')} PARTITION (epoch = {int(epoch_id)}) "
+            f"SELECT {cols} FROM {view}"
+        )
+        spark.catalog.dropTempView(view)
+        already = seen.select("pickup_date", "trip_key")
+        keys = new.select("pickup_date", "trip_key").join(already, ["pickup_date", "trip_key"], "left_anti")
+        insert_into(keys.withColumn("epoch", F.lit(int(epoch_id)).cast("bigint")), self.name("seen"))
+
+    def daily_rows(self, spark: SparkSession, dates: list | None = None) -> DataFrame:
+        """Daily metrics from the partials, for the given pickup dates or all of them."""
+        partials = spark.table(self.name("partials"))
+        if dates is not None:
+            partials = partials.where(F.col("pickup_date").isin(dates))
+        sums = partials.groupBy("pickup_date").agg(
+            *[F.sum(c).alias(c) for c in ("trips", "s_duration", "c_duration", "s_pay", "c_pay", "s_tip", "c_tip")]
+        )
+        return sums.where(F.col("trips") > 0).select(
+            F.col("trips").cast("bigint").alias("trips"),
+            _mean("s_duration", "c_duration").alias("avg_duration_min"),
+            _mean("s_pay", "c_pay").alias("avg_driver_pay"),
+            _mean("s_tip", "c_tip").alias("avg_tip"),
+            "pickup_date",
+        )
+
     def start(self, spark: SparkSession, source: str, max_files_per_trigger: int | None = 1) -> StreamingQuery:
         self.ensure(spark)
         return (
@@ -85,13 +146,18 @@ class DailyMetricsStream:
         )
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return spark.table(self.daily_name).select(*DAILY_COLUMNS).orderBy("pickup_date")
+        return spark.table(self.name("daily")).select(*DAILY_COLUMNS).orderBy("pickup_date")
 
 
 def stream_daily_metrics(
-    spark: SparkSession, source: str, tables: TripTables, checkpoint: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession,
+    source: str,
+    location: str,
+    checkpoint: str,
+    database: str = "trip_daily_stream",
+    max_files_per_trigger: int | None = 1,
 ) -> DailyMetricsStream:
     """Run the stream over the files available under ``source`` and wait until they are processed."""
-    job = DailyMetricsStream(tables, checkpoint)
+    job = DailyMetricsStream(location, checkpoint, database)
     job.start(spark, source, max_files_per_trigger).awaitTermination()
     return job

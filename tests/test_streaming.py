@@ -76,8 +76,8 @@ def test_stream_restart_after_stop_between_staging_and_merge(spark, sf001, sourc
 
 
 def test_streaming_daily_metrics_count_each_trip_once(spark, sf001, source, scratch):
-    tables = TripTables(scratch + "/daily", database=f"stream_daily_{uuid.uuid4().hex[:8]}")
-    job = stream_daily_metrics(spark, source, tables, scratch + "/ckpt3")
+    job = stream_daily_metrics(spark, source, scratch + "/daily", scratch + "/ckpt3",
+                               database=f"stream_daily_{uuid.uuid4().hex[:8]}")
     assert len(job.emitted) == 4
     got = job.result(spark).collect()
     dedup = cleaning.dedup_trips(cleaning.clean_trips(read_trip_columns(spark, [source])))
@@ -90,3 +90,19 @@ def test_streaming_daily_metrics_count_each_trip_once(spark, sf001, source, scra
     assert job.result(spark).columns == [d[0] for d in cur.description]
     assert multiset(got) == multiset(cur.fetchall())
     assert F is not None
+
+
+def test_streaming_daily_metrics_survive_a_rerun_batch(spark, source, scratch):
+    from ridelake.streaming.daily import DailyMetricsStream
+
+    job = DailyMetricsStream(scratch + "/d2", scratch + "/ck4", database=f"stream_rerun_{uuid.uuid4().hex[:8]}")
+    job.ensure(spark)
+    files = sorted(f for f in spark.read.parquet(source).inputFiles())
+    batches = [spark.read.parquet(f) for f in files]
+    job.process(batches[0], 0)
+    job.process(batches[1], 1)
+    job.process(batches[1], 1)  # the same micro-batch again, as after a stop before its commit
+    job.process(batches[0], 2)  # a later batch repeating earlier trips adds nothing
+    got = job.result(spark).collect()
+    dedup = cleaning.dedup_trips(cleaning.clean_trips(read_trip_columns(spark, files[:2])))
+    assert got == reports.daily_metrics(dedup).collect()
