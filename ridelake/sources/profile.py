@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 # Source row count at or above which the health check passes.
 SCALE_THRESHOLD_ROWS = 2_000_000
 
-PROFILE_SCHEMA = "file_path string, file_name string, rows bigint, row_groups int, columns array<string>"
+PROFILE_SCHEMA = (
+    "file_path string, file_name string, rows bigint, row_groups int, columns array<string>, layout string"
+)
 
 
 def _open_parquet(uri: str):
@@ -58,9 +60,10 @@ def _footer_reader():
                         "rows": int(meta.num_rows),
                         "row_groups": int(meta.num_row_groups),
                         "columns": list(pf.schema_arrow.names),
+                        "layout": ";".join(f"{f.name}:{f.type}" for f in pf.schema_arrow),
                     }
                 )
-            yield pds.DataFrame(out, columns=["file_path", "file_name", "rows", "row_groups", "columns"])
+            yield pds.DataFrame(out, columns=["file_path", "file_name", "rows", "row_groups", "columns", "layout"])
 
     return read_footers
 
@@ -70,12 +73,17 @@ def source_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(spark.read.parquet(path).inputFiles())
 
 
-def source_profile(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file: base name, stored rows, row groups and top-level column names in stored order."""
-    files = source_files(spark, path)
+def file_footers(spark: SparkSession, files: list[str]) -> DataFrame:
+    """Footer facts of the given files, read on the executors: path, name, rows, row groups, columns, layout."""
     slices = max(1, min(len(files), spark.sparkContext.defaultParallelism))
     listing = spark.createDataFrame([(f,) for f in files], "file_path string").repartition(slices)
-    return listing.mapInPandas(_footer_reader(), PROFILE_SCHEMA).drop("file_path").orderBy("file_name")
+    return listing.mapInPandas(_footer_reader(), PROFILE_SCHEMA)
+
+
+def source_profile(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file: base name, stored rows, row groups and top-level column names in stored order."""
+    footers = file_footers(spark, source_files(spark, path))
+    return footers.select("file_name", "rows", "row_groups", "columns").orderBy("file_name")
 
 
 def source_health(spark: SparkSession, path: str, min_rows: int = SCALE_THRESHOLD_ROWS) -> DataFrame:

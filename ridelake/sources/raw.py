@@ -53,15 +53,18 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_trip_columns(spark: SparkSession, paths: Iterable[str], keep_source: bool = False) -> DataFrame:
+def read_trip_columns(
+    spark: SparkSession, paths: Iterable[str | list[str]], keep_source: bool = False
+) -> DataFrame:
     """Read raw trip sources as one input of the eight trip columns, matched by name.
 
-    Each source is read with its own layout and normalised, then the sources are unioned by name; the union adds
-    no shuffle. With ``keep_source`` a ``source_file`` column holds each row's file name.
+    Each source (a path, or a list of files sharing one layout) is read with its own layout and normalised, then
+    the sources are unioned by name; the union adds no shuffle. With ``keep_source`` a ``source_file`` column holds
+    each row's file name.
     """
     frames = []
     for path in paths:
-        raw = read_raw(spark, path)
+        raw = spark.read.parquet(*path) if isinstance(path, list) else read_raw(spark, path)
         normalised = raw.select(
             *[_normalise_column(raw, f) for f in RAW_TRIP_SCHEMA.fields],
             *([F.col("_metadata.file_name").alias("source_file")] if keep_source else []),
@@ -75,4 +78,23 @@ def read_trip_columns(spark: SparkSession, paths: Iterable[str], keep_source: bo
     return out
 
 
-__all__ = ["MissingTripColumn", "TRIP_COLUMNS", "read_raw", "read_trip_columns", "trip_columns"]
+def read_trip_folder(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """Raw trip files of any mix of layouts under the given paths, read as one input of the eight trip columns.
+
+    Spark reads one schema per scan, so the files are grouped by their stored layout (taken from the footers, read
+    on the executors); each group is one scan with its own schema, projected onto the trip columns, and the groups
+    are unioned. The file list, one row per file, is what Spark's own file index holds on the driver anyway.
+    """
+    from ridelake.sources.profile import file_footers
+
+    lister = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True)
+    files = sorted({f for p in paths for f in lister.load(p).select("path").inputFiles()})
+    if not files:
+        raise ValueError("no raw trip files found")
+    groups: dict[str, list[str]] = {}
+    for row in file_footers(spark, files).select("file_path", "layout").collect():
+        groups.setdefault(row.layout, []).append(row.file_path)
+    return read_trip_columns(spark, [sorted(g) for _, g in sorted(groups.items())])
+
+
+__all__ = ["MissingTripColumn", "TRIP_COLUMNS", "read_raw", "read_trip_columns", "read_trip_folder", "trip_columns"]

@@ -98,3 +98,19 @@ def test_safe_integer_columns(spark):
     shown = display_safe(df)
     assert dict(shown.dtypes) == {"a": "string", "b": "int", "c": "bigint", "d": "string", "e": "bigint"}
     assert multiset(shown.select("a").collect()) == multiset([(str(-(2**63)),), ("5",)])
+
+
+def test_read_trip_folder_groups_files_by_layout(spark, sf001, scratch):
+    from ridelake.sources.raw import read_trip_folder
+
+    folder = scratch.replace("file:", "") + "/mixed"
+    os.makedirs(folder)
+    # One folder holding files of three layouts: typed, text and an older layout without tips.
+    for table in ("trip_records", "trip_feed_text", "trip_archive"):
+        pq.write_table(pq.read_table(f"{sf001}/{table}.parquet"), f"{folder}/{table}.parquet")
+    mixed = read_trip_folder(spark, [folder])
+    separate = read_trip_columns(
+        spark, [f"{sf001}/trip_records.parquet", f"{sf001}/trip_feed_text.parquet", f"{sf001}/trip_archive.parquet"]
+    )
+    assert mixed.schema == separate.schema
+    assert multiset(mixed.collect()) == multiset(separate.collect())
