@@ -29,8 +29,8 @@ class TripTables:
 
     location: str
     database: str = "trips"
-    fact: str = "fact_fhvhv_trips"
-    staging: str = "stg_fhvhv_trips"
+    fact: str = "fact_trips"
+    staging: str = "staging_trips"
 
     def __post_init__(self):
         for n in (self.database, self.fact, self.staging):

@@ -5,8 +5,8 @@ from ridelake.schemas import FACT_COLUMNS
 
 
 def test_target_table_declares_the_fact_contract():
-    ddl = target_ddl("etl.fact_fhvhv_trips")
-    assert ddl.startswith("CREATE TABLE etl.fact_fhvhv_trips (trip_key BIGINT NOT NULL, ")
+    ddl = target_ddl("trips.fact_trips")
+    assert ddl.startswith("CREATE TABLE trips.fact_trips (trip_key BIGINT NOT NULL, ")
     assert "hvfhs_license_num VARCHAR(10) NOT NULL" in ddl
     assert "tips NUMERIC(10,2), driver_pay NUMERIC(10,2)," in ddl
     assert ddl.endswith("PRIMARY KEY (trip_key))")
