@@ -44,7 +44,10 @@ def sf001(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
-    return os.path.join(data_root, "odd")
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd folder under the test data")
+    return folder
 
 
 @pytest.fixture

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from conftest import duck
@@ -22,6 +23,8 @@ BATCH_SQL = reference_sql(("ridelake.plans",))
 @pytest.mark.parametrize("name", sorted(BATCH_SQL))
 def test_job_matches_reference_sql(spark, data_root, folder_name, name):
     folder = f"{data_root}/{folder_name}"
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {folder_name} folder under the test data")
     df = getattr(jobs, name)(spark, folder)
     got = df.collect()
     cur = duck(folder).execute(SQL[name])
