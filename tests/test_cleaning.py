@@ -256,3 +256,10 @@ def test_wide_zones_are_read_as_int(spark):
     assert dict(out.dtypes)["PULocationID"] == "int"
     assert sorted(r.PULocationID for r in out.collect() if r.PULocationID is not None) == [1]
     assert [r.pu_location_id for r in cleaning.clean_trips(out).collect()] == [1]
+
+
+def test_keys_do_not_depend_on_partitioning(spark, sf001):
+    raw = trip_columns(spark.read.parquet(os.path.join(sf001, "trip_records.parquet")))
+    one = cleaning.clean_trips(raw.coalesce(1)).select("trip_key", "trip_miles", "pickup_datetime").collect()
+    many = cleaning.clean_trips(raw.repartition(7)).select("trip_key", "trip_miles", "pickup_datetime").collect()
+    assert sorted(map(tuple, one)) == sorted(map(tuple, many))
