@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ridelake.plans.loading import LoadResult, merge_batch, replay_staged_batches, stage_trips
 from ridelake.sources.raw import trip_columns
@@ -30,9 +31,15 @@ def epoch_batch_id(checkpoint: str, epoch_id: int) -> str:
     return str(uuid.uuid5(_NAMESPACE, f"{checkpoint.rstrip('/')}#{epoch_id}"))
 
 
-def raw_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Raw trip files under ``source`` as a stream; the schema is taken from the files present now."""
-    schema = spark.read.parquet(source).schema
+def raw_stream(
+    spark: SparkSession, source: str, max_files_per_trigger: int | None = 1, schema: StructType | None = None
+) -> DataFrame:
+    """Raw trip files under ``source`` as a stream.
+
+    The file layout is ``schema`` when given (needed when the folder is still empty), else that of the files present
+    now. Only the eight trip columns are used downstream, so the scan reads only those.
+    """
+    schema = schema or spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
