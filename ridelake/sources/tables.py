@@ -122,13 +122,19 @@ def insert_into(df: DataFrame, table: str) -> None:
     df.select(*order).write.insertInto(table)
 
 
+# Order of rows inside each day's files: Parquet min/max statistics then let hour and zone filters skip row groups.
+FACT_SORT = ("pickup_date", "pickup_hour", "pu_location_id")
+
+
 def append_fact_rows(df: DataFrame, tables: TripTables) -> None:
-    """Append fact rows, laid out one date per file set.
+    """Append fact rows, laid out one date per file set and sorted by hour and zone inside each day.
 
     The rebalance hint shuffles by pickup_date and lets AQE split a large day and merge small ones, so each day is
-    written as a few files of the advisory size instead of one file per task and day.
+    written as a few files of the advisory size instead of one file per task and day. The sort starts with the
+    partition column, which is the order the partitioned writer needs anyway, so it adds no second sort.
     """
-    insert_into(df.select(*FACT_COLUMNS).hint("rebalance", "pickup_date"), tables.fact_name)
+    laid_out = df.select(*FACT_COLUMNS).hint("rebalance", "pickup_date").sortWithinPartitions(*FACT_SORT)
+    insert_into(laid_out, tables.fact_name)
 
 
 def append_staging_rows(df: DataFrame, tables: TripTables) -> None:

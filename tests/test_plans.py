@@ -8,6 +8,7 @@ import io
 
 import pytest
 from helpers import raw_frame, trip
+from pyspark.sql import functions as F
 
 from ridelake.operators import reports
 from ridelake.operators.dashboard import dashboard_panels
@@ -96,3 +97,13 @@ def test_partition_layout_counts_files_per_day(spark, tables, loaded):
     assert sum(r.rows for r in rows) == loaded.count()
     assert all(r.files >= 1 and r.bytes > 0 for r in rows)
     assert len(rows) == loaded.select("pickup_date").distinct().count()
+
+
+def test_fact_files_are_sorted_by_hour_within_a_day(spark, tables):
+    rows = [trip(pu=i, start=dt.datetime(2026, 1, 5, 23 - i % 24, 0)) for i in range(48)]
+    loading.load_trips(spark, raw_frame(spark, rows), tables)
+    df = spark.read.parquet(tables.fact_path)
+    per_file = df.select(F.col("_metadata.file_path").alias("f"), "pickup_hour", F.col("_metadata.row_index").alias("i"))
+    for f in [r.f for r in per_file.select("f").distinct().collect()]:
+        hours = [r.pickup_hour for r in per_file.where(F.col("f") == f).orderBy("i").collect()]
+        assert hours == sorted(hours)
