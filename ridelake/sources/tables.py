@@ -62,7 +62,9 @@ def _quote_path(path: str) -> str:
 
 def ensure_tables(spark: SparkSession, tables: TripTables) -> None:
     """Create the database, staging and fact tables if missing; safe to repeat."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{tables.database}`")
+    # The database's own folder sits beside the tables, not in the session's default warehouse folder.
+    db_path = _quote_path(f"{tables.location.rstrip('/')}/_databases/{tables.database}.db")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{tables.database}` LOCATION '{db_path}'")
     created = []
     had_data = {path: make_dirs(spark, path) for path in (tables.staging_path, tables.fact_path)}
     if not spark.catalog.tableExists(f"{tables.database}.{tables.staging}"):

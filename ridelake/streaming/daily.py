@@ -59,7 +59,8 @@ class DailyMetricsStream:
         return f"`{self.database}`.`{table}`"
 
     def ensure(self, spark: SparkSession) -> None:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        db_path = f"{self.location.rstrip('/')}/_databases/{self.database}.db"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{db_path}'")
         for table, ddl, part in (
             ("seen", _SEEN_DDL, "pickup_date"),
             ("partials", _PARTIALS_DDL, "epoch"),

@@ -70,14 +70,15 @@ def test_round_trip_of_the_staging_table(spark, sf001, tables, scratch):
 
 
 def test_import_refuses_values_that_do_not_fit(spark, tables, scratch):
-    os.makedirs(scratch + "/bad", exist_ok=True)
+    local = scratch.replace("file:", "")
+    os.makedirs(local + "/bad", exist_ok=True)
     good = "1\tHV0101\t2026-01-05 10:00:00\t2026-01-05 10:10:00\t1\t2\t2.50\t\\N\t10.00\t10.00\t2026-01-05\t10\tb"
-    with open(scratch + "/bad/part-0.txt", "w") as fh:
+    with open(local + "/bad/part-0.txt", "w") as fh:
         fh.write(good + "\n" + good.replace("HV0101", "HV01010101X") + "\n")
     with pytest.raises(ValueError):
         import_staging_text(spark, tables, scratch + "/bad")
     assert read_staging(spark, tables).count() == 0
-    with open(scratch + "/bad/part-0.txt", "w") as fh:
+    with open(local + "/bad/part-0.txt", "w") as fh:
         fh.write(good.replace("\t1\t2\t", "\t40000\t2\t") + "\n")
     with pytest.raises(ValueError):
         import_staging_text(spark, tables, scratch + "/bad")
