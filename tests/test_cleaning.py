@@ -263,3 +263,54 @@ def test_keys_do_not_depend_on_partitioning(spark, sf001):
     one = cleaning.clean_trips(raw.coalesce(1)).select("trip_key", "trip_miles", "pickup_datetime").collect()
     many = cleaning.clean_trips(raw.repartition(7)).select("trip_key", "trip_miles", "pickup_datetime").collect()
     assert sorted(map(tuple, one)) == sorted(map(tuple, many))
+
+
+def _brute_force_text(path: str) -> pd.DataFrame:
+    """Independent pandas parsing of the text feed, then the same rule check as for typed rows."""
+    df = pd.read_parquet(path)
+    ts_ok = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
+    num_ok = r"^[+-]?(\d+\.?\d*|\.\d+)$"
+
+    def ts(s):
+        s = s.where(s.str.match(ts_ok, na=False))
+        return pd.to_datetime(s.str.replace("T", " "), errors="coerce", format="ISO8601")
+
+    def num(s):
+        t = s.str.strip()
+        return pd.to_numeric(t.where(t.str.match(num_ok, na=False)), errors="coerce")
+
+    return pd.DataFrame(
+        {
+            "hvfhs_license_num": df.hvfhs_license_num,
+            "pickup_datetime": ts(df.pickup_datetime),
+            "dropoff_datetime": ts(df.dropoff_datetime),
+            "PULocationID": df.PULocationID,
+            "DOLocationID": df.DOLocationID,
+            "trip_miles": num(df.trip_miles),
+            "tips": num(df.tips),
+            "driver_pay": num(df.driver_pay),
+        }
+    )
+
+
+def test_clean_text_feed_matches_brute_force(spark, sf001, scratch):
+    path = os.path.join(sf001, "trip_feed_text.parquet")
+    parsed = _brute_force_text(path)
+    local = scratch.replace("file:", "") + "/parsed.parquet"
+    os.makedirs(os.path.dirname(local), exist_ok=True)
+    parsed.to_parquet(local)
+    expected = _brute_force_clean(local)
+    got = cleaning.clean_trips(trip_columns(spark.read.parquet(path)))
+    assert got.count() == len(expected)
+    want = sorted(
+        (r.hvfhs_license_num, pd.Timestamp(r.pickup_datetime), int(r.PULocationID), _money(r.trip_miles),
+         _money(r.tips), _money(r.driver_pay))
+        for r in expected.itertuples()
+    )
+    have = sorted(
+        (r.hvfhs_license_num, pd.Timestamp(r.pickup_datetime), int(r.pu_location_id),
+         None if r.trip_miles is None else str(r.trip_miles), None if r.tips is None else str(r.tips),
+         None if r.driver_pay is None else str(r.driver_pay))
+        for r in got.collect()
+    )
+    assert [repr(x) for x in have] == [repr(x) for x in want]

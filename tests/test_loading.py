@@ -174,3 +174,19 @@ def test_replay_registers_partitions_committed_without_the_catalog(spark, tables
     loading.replay_staged_batches(spark, tables, now=LATER)
     assert read_fact(spark, tables).count() == 2
     assert loading.load_trips(spark, other_day, tables, now=LATER).rows_inserted == 0
+
+
+def test_staging_holds_the_cleaned_rows_under_one_batch(spark, sf001, tables):
+    from ridelake.operators.cleaning import clean_trips
+    from ridelake.schemas import CLEAN_COLUMNS
+
+    raw = read_trip_columns(spark, [TripFolder(sf001).path("trip_records")])
+    ensure_tables(spark, tables)
+    result = loading.stage_trips(spark, raw, tables, "batch-one", NOW)
+    staged = read_staging(spark, tables)
+    assert {(r.load_batch_id, r.loaded_at) for r in staged.select("load_batch_id", "loaded_at").distinct().collect()} \
+        == {("batch-one", NOW)}
+    expected = clean_trips(raw)
+    assert result.rows_read == raw.count() and result.rows_kept == expected.count()
+    assert sorted(map(tuple, staged.select(*CLEAN_COLUMNS).collect())) == sorted(map(tuple, expected.collect()))
+    assert result.pickup_dates == sorted(r[0] for r in expected.select("pickup_date").distinct().collect())
