@@ -114,3 +114,22 @@ def test_read_trip_folder_groups_files_by_layout(spark, sf001, scratch):
     )
     assert mixed.schema == separate.schema
     assert multiset(mixed.collect()) == multiset(separate.collect())
+
+
+def test_per_file_yield_counts_each_file_separately(spark, sf001, scratch):
+    from ridelake.operators import cleaning, reconcile
+
+    folder = scratch + "/split"
+    spark.read.parquet(f"{sf001}/trip_records.parquet").repartition(3).write.parquet(folder)
+    raw = read_trip_columns(spark, [folder], keep_source=True)
+    got = {r.file_name: r for r in reconcile.per_file_yield(cleaning.check_trips(raw, carry=("source_file",))).collect()}
+    assert len(got) == 3
+    checked = cleaning.check_trips(raw, carry=("source_file",))
+    for name, r in got.items():
+        part = checked.where(checked.source_file == name)
+        kept = cleaning.to_clean_types(cleaning.passing(part))
+        assert r.rows_read == part.count()
+        assert r.rows_kept == kept.count()
+        assert r.distinct_trips == kept.select("trip_key").distinct().count()
+        assert (r.rejected, r.repeats) == (r.rows_read - r.rows_kept, r.rows_kept - r.distinct_trips)
+    assert sum(r.rows_read for r in got.values()) == 15000
