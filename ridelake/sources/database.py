@@ -95,11 +95,16 @@ def publish_fact(
 ) -> None:
     """Append the fact rows whose trip_key the target lacks."""
     create_target(spark, url, table, properties)
-    keys = target_keys(spark, url, table, properties, partitions).select(F.col("trip_key").cast("bigint"))
-    new = fact.select(*FACT_COLUMNS).join(keys, "trip_key", "left_anti")
+    new = rows_to_publish(fact, target_keys(spark, url, table, properties, partitions))
     new.write.jdbc(url, table, mode="append", properties={**dict(properties), "batchsize": str(batch_size)})
 
 
+def rows_to_publish(fact: DataFrame, existing_keys: DataFrame) -> DataFrame:
+    """Fact rows whose trip_key the target does not hold yet, in the fact layout."""
+    keys = existing_keys.select(F.col("trip_key").cast("bigint").alias("trip_key"))
+    return fact.select(*FACT_COLUMNS).join(keys, "trip_key", "left_anti").select(*FACT_COLUMNS)
+
+
 def read_target(spark: SparkSession, url: str, table: str, properties: Mapping[str, str]) -> DataFrame:
     """The target's rows in the fact layout (smallint columns come back as int from some databases)."""
     props = {**dict(properties), "preferTimestampNTZ": "true"}
