@@ -4,7 +4,6 @@ import datetime as dt
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import duck
 from helpers import multiset
@@ -89,7 +88,6 @@ def test_streaming_daily_metrics_count_each_trip_once(spark, sf001, source, scra
     cur = con.execute(sql)
     assert job.result(spark).columns == [d[0] for d in cur.description]
     assert multiset(got) == multiset(cur.fetchall())
-    assert F is not None
 
 
 def test_streaming_daily_metrics_survive_a_rerun_batch(spark, source, scratch):
