@@ -40,6 +40,7 @@ from ridelake.sources.tables import (
     purge_batch,
     read_fact,
     read_staging,
+    record_run,
     recover_partitions,
     staged_batch_ids,
 )
@@ -193,6 +194,7 @@ def load_trips(
         on_staged(batch)
     inserted = merge_batch(spark, tables, batch, when, staged.known_dates)
     purge_batch(spark, tables, batch)
+    record_run(spark, tables, "load", batch, staged.rows_read, staged.rows_kept, inserted, when)
     return LoadResult(batch, staged.rows_read, staged.rows_kept, inserted, when)
 
 
@@ -216,6 +218,7 @@ def replay_staged_batches(spark: SparkSession, tables: TripTables, now: dt.datet
     inserted = insert_absent(spark, rows, tables, when)
     for b in batches:
         purge_batch(spark, tables, b)
+    record_run(spark, tables, "replay", ",".join(batches), 0, 0, inserted, when)
     return inserted
 
 

@@ -31,9 +31,10 @@ class TripTables:
     database: str = "trips"
     fact: str = "fact_trips"
     staging: str = "staging_trips"
+    runs: str = "load_runs"
 
     def __post_init__(self):
-        for n in (self.database, self.fact, self.staging):
+        for n in (self.database, self.fact, self.staging, self.runs):
             if not _NAME.match(n):
                 raise ValueError(f"not a plain table or database name: {n!r}")
 
@@ -45,6 +46,14 @@ class TripTables:
     def staging_name(self) -> str:
         return f"`{self.database}`.`{self.staging}`"
 
+    @property
+    def runs_name(self) -> str:
+        return f"`{self.database}`.`{self.runs}`"
+
+    @property
+    def runs_path(self) -> str:
+        return f"{self.location.rstrip('/')}/{self.runs}"
+
     @property
     def fact_path(self) -> str:
         return f"{self.location.rstrip('/')}/{self.fact}"
@@ -82,7 +91,16 @@ def ensure_tables(spark: SparkSession, tables: TripTables) -> None:
     for name, path in created:
         if had_data[path]:
             _recover_partitions(spark, name)
-    for name, path in ((tables.staging_name, tables.staging_path), (tables.fact_name, tables.fact_path)):
+    if not spark.catalog.tableExists(f"{tables.database}.{tables.runs}"):
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {tables.runs_name} ({RUNS_DDL}) USING parquet "
+            f"LOCATION '{_quote_path(tables.runs_path)}'"
+        )
+    for name, path in (
+        (tables.staging_name, tables.staging_path),
+        (tables.fact_name, tables.fact_path),
+        (tables.runs_name, tables.runs_path),
+    ):
         _check_location(spark, name, path)
 
 
@@ -110,6 +128,26 @@ def _recover_partitions(spark: SparkSession, name: str) -> None:
     spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
+# One row per load, replay or streamed micro-batch: what it read, kept and inserted, and when.
+RUNS_DDL = (
+    "batch_id string, kind string, rows_read bigint, rows_kept bigint, rows_inserted bigint, ingested_at timestamp_ntz"
+)
+
+
+def record_run(spark: SparkSession, tables: TripTables, kind: str, batch_id: str, read: int, kept: int,
+               inserted: int, ingested_at) -> None:
+    """Append one row to the run log."""
+    row = spark.createDataFrame(
+        [(batch_id, kind, int(read), int(kept), int(inserted), ingested_at.replace(tzinfo=None).isoformat(" "))],
+        "batch_id string, kind string, rows_read bigint, rows_kept bigint, rows_inserted bigint, ingested_at string",
+    )
+    insert_into(row.withColumn("ingested_at", row["ingested_at"].cast("timestamp_ntz")), tables.runs_name)
+
+
+def read_runs(spark: SparkSession, tables: TripTables) -> DataFrame:
+    return spark.table(tables.runs_name)
+
+
 def read_fact(spark: SparkSession, tables: TripTables) -> DataFrame:
     return spark.table(tables.fact_name).select(*FACT_COLUMNS)
 

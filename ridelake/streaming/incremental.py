@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from ridelake.plans.loading import LoadResult, merge_batch, replay_staged_batches, stage_trips
 from ridelake.sources.raw import trip_columns
-from ridelake.sources.tables import TripTables, ensure_tables, purge_batch
+from ridelake.sources.tables import TripTables, ensure_tables, purge_batch, record_run
 
 _NAMESPACE = uuid.UUID("6f1f5bb2-3f0e-4d8a-9a43-1c2f9e0b7d51")
 
@@ -66,6 +66,7 @@ class IncrementalLoad:
             self.on_staged(epoch_id, batch_id)
         inserted = merge_batch(spark, self.tables, batch_id, now, staged.known_dates)
         purge_batch(spark, self.tables, batch_id)
+        record_run(spark, self.tables, "stream", batch_id, staged.rows_read, staged.rows_kept, inserted, now)
         self.results.append((epoch_id, LoadResult(batch_id, staged.rows_read, staged.rows_kept, inserted, now)))
 
     def start(

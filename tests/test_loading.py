@@ -190,3 +190,16 @@ def test_staging_holds_the_cleaned_rows_under_one_batch(spark, sf001, tables):
     assert result.rows_read == raw.count() and result.rows_kept == expected.count()
     assert sorted(map(tuple, staged.select(*CLEAN_COLUMNS).collect())) == sorted(map(tuple, expected.collect()))
     assert result.pickup_dates == sorted(r[0] for r in expected.select("pickup_date").distinct().collect())
+
+
+def test_runs_are_logged(spark, tables):
+    from ridelake.sources.tables import read_runs
+
+    loading.load_trips(spark, raw_frame(spark, [trip(pu=1), trip(pu=1), trip(lic=None)]), tables, now=NOW)
+    loading.load_trips(spark, raw_frame(spark, [trip(pu=1)]), tables, now=LATER)
+    loading.replay_staged_batches(spark, tables, now=LATER)
+    runs = sorted(
+        (r.kind, r.rows_read, r.rows_kept, r.rows_inserted, r.ingested_at) for r in read_runs(spark, tables).collect()
+    )
+    # The replay found no stranded batch, so it logged nothing.
+    assert runs == [("load", 1, 1, 0, LATER), ("load", 3, 2, 1, NOW)]
