@@ -2,6 +2,7 @@
 
     python -m ridelake load --location WAREHOUSE SOURCE [SOURCE ...]
     python -m ridelake replay --location WAREHOUSE
+    python -m ridelake runs --location WAREHOUSE
     python -m ridelake stream --location WAREHOUSE --checkpoint DIR SOURCE_DIR
     python -m ridelake report daily_metrics --location WAREHOUSE [--start D --end D --hours 7 9 --licence HV0003]
     python -m ridelake report top_routes --location WAREHOUSE --export OUT_DIR
@@ -63,6 +64,10 @@ def _parser() -> argparse.ArgumentParser:
     replay = sub.add_parser("replay", help="merge batches stranded in staging, then purge them")
     tables_args(replay)
 
+    runs = sub.add_parser("runs", help="show the run log: rows read, kept and inserted per load")
+    tables_args(runs)
+    runs.add_argument("--rows", type=int, default=50)
+
     stream = sub.add_parser("stream", help="load raw files as they arrive in a folder")
     tables_args(stream)
     stream.add_argument("--checkpoint", required=True)
@@ -103,6 +108,10 @@ def main(argv: list[str] | None = None) -> int:
         from ridelake.plans.loading import replay_staged_batches
 
         print(f"Replayed. Inserted={replay_staged_batches(spark, tables):,}")
+    elif args.command == "runs":
+        from ridelake.sources.tables import read_runs
+
+        read_runs(spark, tables).orderBy("ingested_at").show(args.rows, truncate=False)
     elif args.command == "stream":
         from ridelake.streaming.incremental import IncrementalLoad
 

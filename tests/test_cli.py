@@ -21,6 +21,7 @@ def test_load_twice_then_report_and_export(spark, sf001, scratch):
                                                                 "cli_db", source)
     assert "Inserted=0" in run("load", "--location", location, "--database", "cli_db", source)
     assert "Inserted=0" in run("replay", "--location", location, "--database", "cli_db")
+    assert "14712" in run("runs", "--location", location, "--database", "cli_db")
     shown = run("report", "top_routes", "--location", location, "--database", "cli_db", "--hours", "7", "9")
     assert "pu_location_id" in shown
     out_dir = scratch.replace("file:", "") + "/out"
