@@ -198,6 +198,19 @@ def purge_batch(spark: SparkSession, tables: TripTables, batch_id: str) -> None:
     )
 
 
+def earliest_staged_batch(spark: SparkSession, tables: TripTables) -> str | None:
+    """The staged batch with the earliest loaded_at (ties: the smallest id), or None when staging is empty."""
+    from pyspark.sql import functions as F
+
+    row = (
+        spark.table(tables.staging_name)
+        .agg(F.min(F.struct("loaded_at", "load_batch_id")).alias("first"))
+        .select("first.load_batch_id")
+        .first()
+    )
+    return None if row is None else row[0]
+
+
 def staged_batch_ids(spark: SparkSession, tables: TripTables) -> list[str]:
     """Ids of the batches present in staging (read from partition values; there are few)."""
     rows = spark.table(tables.staging_name).select("load_batch_id").distinct().collect()

@@ -203,3 +203,13 @@ def test_runs_are_logged(spark, tables):
     )
     # The replay found no stranded batch, so it logged nothing.
     assert runs == [("load", 1, 1, 0, LATER), ("load", 3, 2, 1, NOW)]
+
+
+def test_earliest_staged_batch(spark, sf001, tables):
+    from ridelake.sources.tables import earliest_staged_batch
+
+    ensure_tables(spark, tables)
+    assert earliest_staged_batch(spark, tables) is None
+    loading.adopt_staging_rows(spark, tables, TripFolder(sf001).staging(spark))
+    first = TripFolder(sf001).staging(spark).orderBy("loaded_at", "load_batch_id").first().load_batch_id
+    assert earliest_staged_batch(spark, tables) == first
