@@ -3,13 +3,14 @@
 One load run is three Spark jobs and a purge:
 
 1. **Stage**: scan the raw source (only the eight trip columns), clean, check the fact contract and append the
-   cleaned rows to staging under one batch id. Read and Kept are observed on this same pass. A row that breaks the
-   contract fails the job before any file is committed, so the fact table is never touched.
+   cleaned rows to staging under one batch id. Read, Kept and the batch's pickup dates are observed on this same
+   pass. A row that breaks the contract fails the job before any file is committed, so the fact table is never
+   touched.
 2. **Merge**: read the batch back (partition pruning on the batch id), keep one row per (pickup_date, trip_key),
    anti-join with the fact keys of the batch's pickup dates only, and append the rest with the run's ingested_at.
    The dedup's hash partitioning is reused by the anti-join, so the batch is shuffled once; Inserted is observed
    during the write.
-3. **Purge**: overwrite the batch's staging partition with no rows.
+3. **Purge**: overwrite the batch's staging partition with no rows, and log the run's counters.
 
 A re-run inserts nothing, and any split of the input into runs gives the same fact table, because a key present
 in the fact table is never inserted again and existing rows are never updated. A run stopped between staging and
