@@ -1,6 +1,6 @@
 """The idempotent load of raw trips into the fact table, through staging.
 
-One load run is three Spark jobs and a purge:
+One load run has three steps:
 
 1. **Stage**: scan the raw source (only the eight trip columns), clean, check the fact contract and append the
    cleaned rows to staging under one batch id. Read, Kept and the batch's pickup dates are observed on this same
