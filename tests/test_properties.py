@@ -91,3 +91,27 @@ def test_keys_are_equal_exactly_when_raw_values_are(spark, rows):
 
     assert len(got) == len(kept)
     assert len({r.trip_key for r in got}) == len({raw_id(r) for r in kept})
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(raw_rows(), min_size=1, max_size=25), st.lists(st.integers(0, 2), min_size=25, max_size=25))
+def test_any_split_into_loads_gives_the_same_fact_table(spark, scratch, rows, parts):
+    import uuid
+
+    from ridelake.plans import loading
+    from ridelake.schemas import CLEAN_COLUMNS
+    from ridelake.sources.tables import TripTables, read_fact
+
+    rows = rows + rows[: len(rows) // 2]  # with repeats
+    run = uuid.uuid4().hex[:8]
+    whole = TripTables(f"{scratch}/{run}/whole", database=f"prop_whole_{run}")
+    split = TripTables(f"{scratch}/{run}/split", database=f"prop_split_{run}")
+    loading.load_trips(spark, raw_frame(spark, rows), whole, now=BASE)
+    for part in range(3):
+        chunk = [r for i, r in enumerate(rows) if parts[i % len(parts)] == part]
+        if chunk:
+            loading.load_trips(spark, raw_frame(spark, chunk), split, now=BASE)
+    got_whole = sorted(map(tuple, read_fact(spark, whole).select(*CLEAN_COLUMNS).collect()), key=repr)
+    got_split = sorted(map(tuple, read_fact(spark, split).select(*CLEAN_COLUMNS).collect()), key=repr)
+    assert got_whole == got_split
+    assert len(got_whole) == len({r[0] for r in got_whole})
