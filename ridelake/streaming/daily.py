@@ -18,6 +18,7 @@ partial rows per day, however large the history grows.
 from __future__ import annotations
 
 import uuid
+from collections import deque
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -53,7 +54,8 @@ class DailyMetricsStream:
     location: str
     checkpoint: str
     database: str = "trip_daily_stream"
-    emitted: list[tuple[int, int]] = field(default_factory=list)
+    # The most recent micro-batches and how many days each updated.
+    emitted: deque = field(default_factory=lambda: deque(maxlen=1000))
 
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -54,7 +55,8 @@ class IncrementalLoad:
     checkpoint: str
     on_staged: Callable[[int, str], None] | None = None
     clock: Callable[[], dt.datetime] = dt.datetime.now
-    results: list[tuple[int, LoadResult]] = field(default_factory=list)
+    # The most recent micro-batches' counters; every batch is also written to the run log table.
+    results: deque = field(default_factory=lambda: deque(maxlen=1000))
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession

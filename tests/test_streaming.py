@@ -50,7 +50,7 @@ def test_stream_load_equals_batch_load(spark, sf001, source, scratch):
     assert without_ingested(spark, tables) == batch_loaded(spark, sf001, source, scratch)
     # A second run over the same files finds nothing new.
     again = stream_load_trips(spark, source, tables, scratch + "/ckpt")
-    assert again.results == []
+    assert list(again.results) == []
 
 
 def test_stream_restart_after_stop_between_staging_and_merge(spark, sf001, source, scratch):
