@@ -312,3 +312,13 @@ def test_clean_text_feed_matches_brute_force(spark, sf001, scratch):
         for r in got.collect()
     )
     assert [repr(x) for x in have] == [repr(x) for x in want]
+
+
+def test_infinite_pay_passes_cleaning_but_breaks_the_contract(spark):
+    from ridelake.operators.contract import contract_report
+
+    raw = raw_frame(spark, [trip(pay=float("inf")), trip(pu=2)])
+    rows = {r.pu_location_id: r for r in cleaning.clean_trips(raw).collect()}
+    assert rows[161].driver_pay is None and rows[2].driver_pay == Decimal("10.00")
+    (report,) = contract_report(cleaning.passing(cleaning.check_trips(raw))).collect()
+    assert (report.rows, report.amount_out_of_range, report.passes) == (2, 1, False)

@@ -55,7 +55,11 @@ def expected(rows):
             continue
 
         def cents(x):
-            return None if x is None else (Decimal(round(x * 100)) / 100).quantize(Decimal("0.01"))
+            # An infinite amount passes the cleaning rules but has no decimal form: the cleaned row shows null, and
+            # the fact contract check refuses it on load.
+            if x is None or math.isinf(x):
+                return None
+            return (Decimal(round(x * 100)) / 100).quantize(Decimal("0.01"))
 
         out.append((lic, start, end, pu, do, cents(miles), cents(tips), cents(pay), cents(minutes),
                     start.date(), start.hour))
