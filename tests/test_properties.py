@@ -14,6 +14,9 @@ from ridelake.operators import cleaning
 
 BASE = dt.datetime(2026, 1, 5, 23, 50, 0)
 
+# Fixed examples (same on every run), no time limit per example, and a Spark session shared across examples.
+FIXED = {"deadline": None, "derandomize": True, "suppress_health_check": [HealthCheck.function_scoped_fixture]}
+
 licences = st.sampled_from([None, "", "HV0101", "hv0101", "HV0101 ", "HV0102"])
 starts = st.one_of(st.none(), st.integers(0, 4000).map(lambda s: BASE + dt.timedelta(seconds=s)))
 durations = st.one_of(
@@ -66,7 +69,7 @@ def expected(rows):
     return out
 
 
-@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=20, **FIXED)
 @given(st.lists(raw_rows(), min_size=1, max_size=30))
 def test_cleaning_matches_the_rules(spark, rows):
     got = cleaning.clean_trips(raw_frame(spark, rows)).collect()
@@ -81,7 +84,7 @@ def test_cleaning_matches_the_rules(spark, rows):
     assert sum(r.rejected for r in counts) + len(got) == len(rows)
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=12, **FIXED)
 @given(st.lists(raw_rows(), min_size=1, max_size=20))
 def test_keys_are_equal_exactly_when_raw_values_are(spark, rows):
     doubled = rows + rows
@@ -97,7 +100,7 @@ def test_keys_are_equal_exactly_when_raw_values_are(spark, rows):
     assert len({r.trip_key for r in got}) == len({raw_id(r) for r in kept})
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=5, **FIXED)
 @given(st.lists(raw_rows(), min_size=1, max_size=25), st.lists(st.integers(0, 2), min_size=25, max_size=25))
 def test_any_split_into_loads_gives_the_same_fact_table(spark, scratch, rows, parts):
     import uuid
