@@ -112,7 +112,8 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     """
     rows = text_rows(docs, id_column, text_column)
     cooked = saved(recipes(rows, ambiguous_chunks(rows)), "recipes")
-    groups = cooked.groupBy("recipe").agg(_first_of_group(), F.count("*").alias("group_size"))
+    # Saved groups come into the join by a shuffle of their own, so that Spark can split the rows of a large group.
+    groups = saved(cooked.groupBy("recipe").agg(_first_of_group(), F.count("*").alias("group_size")), "groups")
     return cooked.join(groups, "recipe").select(
         "doc_id",
         F.col("first.doc_id").alias("keep_id"),

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm import decontamination, exact_dedup, packing, simhash
+from ridelake.llm import decontamination, exact_dedup, packing, simhash, substring_dedup
 
 SEQUENCE_TOKENS = 4096
 # The id that ends a packed document.
@@ -36,6 +36,19 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.duplicate_groups(table(spark, data_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document stand in 50-byte strings of earlier documents, and a digest of what remains."""
+    found = substring_dedup.remove_repeats(table(spark, data_dir, "documents"), length=50)
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, r: n + r.end - r.start)
+    return found.select(
+        "doc_id",
+        (F.length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents linked by SimHash fingerprints of three-word shingles that differ in at most two bits."""
     return simhash.near_duplicate_groups(table(spark, data_dir, "documents"), shingle_words=3, max_bits=2)
