@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm import decontamination, exact_dedup, packing, simhash, substring_dedup
+from ridelake.llm import decontamination, exact_dedup, packing, quality, simhash, substring_dedup, toxicity
 
 SEQUENCE_TOKENS = 4096
 # The id that ends a packed document.
@@ -25,6 +25,16 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that a document is of good quality."""
+    return quality.quality_scores(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), threshold=0.3)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that a document is toxic."""
+    return toxicity.toxicity_scores(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), threshold=0.5)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of a tokenised document stands in its training sequence, with a checksum of its ids."""
     pieces = packing.pack_documents(table(spark, data_dir, "documents"), tokenizer_path(), END_ID, SEQUENCE_TOKENS)
