@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm import decontamination, exact_dedup, packing, quality, simhash, substring_dedup, toxicity
+from ridelake.llm import decontamination, exact_dedup, licenses, packing, quality, simhash, substring_dedup, toxicity
 
 SEQUENCE_TOKENS = 4096
 # The id that ends a packed document.
@@ -35,6 +35,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.toxicity_scores(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), threshold=0.5)
 
 
+def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which licences a document states, and where."""
+    return licenses.license_statements(table(spark, data_dir, "documents"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of a tokenised document stands in its training sequence, with a checksum of its ids."""
     pieces = packing.pack_documents(table(spark, data_dir, "documents"), tokenizer_path(), END_ID, SEQUENCE_TOKENS)
