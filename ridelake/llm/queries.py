@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm import decontamination, exact_dedup, licenses, packing, quality, simhash, substring_dedup, toxicity
+from ridelake.llm import decontamination, exact_dedup, licenses, packing, pseudonyms, quality, simhash, substring_dedup, toxicity
 
 SEQUENCE_TOKENS = 4096
 # The id that ends a packed document.
@@ -40,6 +40,15 @@ def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.license_statements(table(spark, data_dir, "documents"))
 
 
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents with personal data replaced by pseudonyms of the same format.
+
+    PSEUDONYM_KEY names the secret key in the environment; without it the pseudonyms are those of an open example key.
+    """
+    key = os.environ.get("PSEUDONYM_KEY", "example").encode()
+    return pseudonyms.pseudonymised(table(spark, data_dir, "documents"), key)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of a tokenised document stands in its training sequence, with a checksum of its ids."""
     pieces = packing.pack_documents(table(spark, data_dir, "documents"), tokenizer_path(), END_ID, SEQUENCE_TOKENS)
