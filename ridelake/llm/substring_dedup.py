@@ -1,6 +1,7 @@
 """Remove passages that repeat byte for byte in an earlier document, by suffix order.
 
-Documents are put into shards in the order of their ids. A window of the length that counts as a repeat is compared only
+Documents are put into shards in the order of their ids. A document that is an exact copy of an earlier one is a repeat as
+a whole and takes no further part: what it could show is in the earlier copy. Elsewhere, a window of the length that counts as a repeat is compared only
 if its signature, the least hash of the short strings in it, also occurs in another document: equal windows have equal
 signatures, so nothing is lost, and what remains is a small part of the text. In each shard the suffixes that begin such
 windows are sorted one bucket at a time (see suffixes); neighbours with equal windows form a class. Shards then compare
@@ -17,6 +18,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -101,83 +103,103 @@ def _slots(shard: int, keys: np.ndarray, starts: np.ndarray | None, slots: int)
             yield shard, slot, k.tobytes(), s.tobytes()
 
 
-SHARED_OUT = "shard bigint, slot int, keys binary, starts binary"
-TYPES = pa.schema([("shard", pa.int64()), ("slot", pa.int32()), ("keys", pa.binary()), ("starts", pa.binary())])
+SENT = "shard bigint, slot int, keys binary, starts binary"
+SENT_ROWS = pa.schema([("shard", pa.int64()), ("slot", pa.int32()), ("keys", pa.binary()), ("starts", pa.binary())])
 
 
 def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
     return pa.table([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(schema)], schema=schema)
 
 
-def _met(keys: DataFrame, earlier: bool) -> DataFrame:
-    """Of the keys that shards sent out, those that another shard (or an earlier one) has too."""
+def _met(sent: DataFrame) -> DataFrame:
+    """Compare the keys that shards sent out, slot by slot.
+
+    Keys that come with starts are looked for in earlier shards, and the starts of those found go back. Keys without are
+    looked for in any other shard, and go back themselves. Starts without keys pass through.
+    """
 
     def compare(slot: pa.Table) -> pa.Table:
         shards = slot["shard"].to_numpy()
         parts = [np.frombuffer(k, np.uint64) for k in slot["keys"].to_pylist()]
-        row = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
         values = np.concatenate(parts)
         order = np.argsort(values, kind="stable")
         first = np.flatnonzero(np.r_[True, values[order[1:]] != values[order[:-1]]][:len(values)])
-        owner = shards[row[order]]
-        least = np.minimum.reduceat(owner, first) if len(first) else owner
-        other = np.maximum.reduceat(owner, first) > least if len(first) else owner > owner
         sizes = np.diff(np.r_[first, len(order)])
-        hit = np.zeros(len(values), bool)
-        hit[order] = owner > np.repeat(least, sizes) if earlier else np.repeat(other, sizes)
+        owner = np.repeat(shards, [len(p) for p in parts])[order]
+        least, most = (f.reduceat(owner, first) if len(first) else owner for f in (np.minimum, np.maximum))
+        later, several = np.empty(len(values), bool), np.empty(len(values), bool)
+        later[order], several[order] = owner > np.repeat(least, sizes), np.repeat(most > least, sizes)
         out, at = [], 0
         for shard, keys, starts in zip(shards.tolist(), parts, slot["starts"].to_pylist()):
-            own = hit[at:at + len(keys)]
+            own = (later if starts else several)[at:at + len(keys)]
             at += len(keys)
             if not len(keys):
                 out.append((shard, 0, b"", starts))
             elif own.any():
-                # Signatures go back as they are; of classes, the places where their windows start.
-                out.append((shard, 0, b"", np.frombuffer(starts, np.int32)[own].tobytes()) if earlier else (shard, 0, keys[own].tobytes(), b""))
-        return _table(out, TYPES)
+                out.append((shard, 0, b"", np.frombuffer(starts, np.int32)[own].tobytes()) if starts else (shard, 0, keys[own].tobytes(), b""))
+        return _table(out, SENT_ROWS)
 
-    return keys.groupBy("slot").applyInArrow(compare, SHARED_OUT)
+    return sent.groupBy("slot").applyInArrow(compare, SENT)
 
 
 def _signature_keys(docs: DataFrame, length: int, slots: int) -> DataFrame:
-    """Each shard's distinct window signatures."""
+    """Each shard's distinct window signatures, and in slots of their own the digests of its whole documents."""
 
     def send(shard: pa.Table) -> pa.Table:
-        _, text, ends = _joined(shard)
+        shard, text, ends = _joined(shard)
         _, found = signatures(text, ends, length)
         found = np.unique(found[np.r_[True, found[1:] != found[:-1]]] if len(found) else found)
-        return _table([*_slots(shard["shard"][0].as_py(), found, None, slots)], TYPES)
+        name = shard["shard"][0].as_py()
+        whole = np.array([xxhash.xxh3_64_intdigest(t) for t in shard["text"].to_pylist()], np.uint64)
+        documents = _slots(name, whole, np.arange(len(whole)), slots)
+        return _table([*_slots(name, found, None, slots), *((n, slots + i, k, s) for n, i, k, s in documents)], SENT_ROWS)
 
-    return docs.groupBy("shard").applyInArrow(send, SHARED_OUT)
+    return docs.groupBy("shard").applyInArrow(send, SENT)
 
 
-REGION = pa.schema([("shard", pa.int64()), ("doc", pa.int32()), ("start", pa.int32()), ("text", pa.binary())])
+REGION = pa.schema([("shard", pa.int64()), ("doc", pa.int32()), ("start", pa.int32()), ("text", pa.binary()), ("starts", pa.binary())])
 
 
 def _regions(docs: DataFrame, shared: DataFrame, length: int) -> DataFrame:
-    """(shard, doc, start, text): the stretches of text whose windows may repeat in another document."""
+    """(shard, doc, start, text, starts): the stretches of text whose windows may repeat in another document.
+
+    A row without text has the starts of windows that are repeats already: those that cover copies of whole documents.
+    """
 
     def cut(shard: pa.Table, shared: pa.Table) -> pa.Table:
         if not shard.num_rows:
             return _table([], REGION)
-        _, text, ends = _joined(shard)
+        shard, text, ends = _joined(shard)
         starts, found = signatures(text, ends, length)
         doc = np.searchsorted(ends, starts, side="right")
-        # Signatures that two documents of this shard have.
         change = np.flatnonzero(np.r_[True, (found[1:] != found[:-1]) | (doc[1:] != doc[:-1])]) if len(found) else starts
         values, docs_of = found[change], doc[change]
+        elsewhere = np.unique(np.concatenate([values[:0], *(np.frombuffer(k, np.uint64) for k in shared["keys"].to_pylist())]))
+        elsewhere = np.isin(values, elsewhere)
+        # Copies of earlier documents, here or (if all their signatures occur there too) in earlier shards.
+        seen, copy = {}, np.zeros(len(ends), bool)
+        for i in np.concatenate([np.empty(0, np.int32), *(np.frombuffer(s, np.int32) for s in shared["starts"].to_pylist())]):
+            copy[i] = True
+        copy[docs_of[~elsewhere]] = False
+        for i, t in enumerate(shard["text"].to_pylist()):
+            copy[i] |= seen.setdefault(t, i) != i
+        name, rows, begins = shard["shard"][0].as_py(), [], np.r_[0, ends[:-1]]
+        for i in np.flatnonzero(copy & (ends - begins >= length)):
+            cover = np.r_[np.arange(begins[i], ends[i] - length, length), ends[i] - length].astype(np.int32)
+            rows.append((name, int(i), int(begins[i]), None, cover.tobytes()))
+        # Signatures that two of the other documents of this shard have.
         order = np.lexsort((docs_of, values))
-        values, docs_of = values[order], docs_of[order]
-        within = values[1:][(values[1:] == values[:-1]) & (docs_of[1:] != docs_of[:-1])]
-        known = np.unique(np.concatenate([within, *(np.frombuffer(k, np.uint64) for k in shared["keys"].to_pylist())]))
+        order = order[~copy[docs_of[order]]]
+        again = (values[order[1:]] == values[order[:-1]]) & (docs_of[order[1:]] != docs_of[order[:-1]])
+        within = np.isin(values, np.unique(values[order[1:]][again]))
         sizes = np.diff(np.r_[change, len(found)])
-        maybe = starts[np.repeat(np.isin(found[change], known), sizes)]
-        name, rows = shard["shard"][0].as_py(), []
+        maybe = starts[np.repeat((elsewhere | within) & ~copy[docs_of], sizes)]
         for start, end in spans(maybe, length, len(text), ends):
-            rows.append((name, int(np.searchsorted(ends, start, side="right")), start, text[start:end].tobytes()))
+            rows.append((name, int(np.searchsorted(ends, start, side="right")), start, text[start:end].tobytes(), b""))
         return _table(rows, REGION)
 
-    return docs.groupBy("shard").cogroup(shared.groupBy("shard")).applyInArrow(cut, "shard bigint, doc int, start int, text binary")
+    return docs.groupBy("shard").cogroup(shared.groupBy("shard")).applyInArrow(
+        cut, "shard bigint, doc int, start int, text binary, starts binary")
 
 
 def spans(starts: np.ndarray, length: int, size: int, ends: np.ndarray) -> list[tuple[int, int]]:
@@ -192,35 +214,44 @@ def spans(starts: np.ndarray, length: int, size: int, ends: np.ndarray) -> list[
     return list(zip(begin.tolist(), end.tolist()))
 
 
-def _classes(regions: DataFrame, length: int, slots: int, bucket: int, buckets: int) -> DataFrame:
-    """Sort one bucket of each shard's candidate suffixes.
+def thinned(starts: np.ndarray, length: int) -> np.ndarray:
+    """Fewer windows that cover the same bytes: from each run of neighbouring starts, its ends and every length-th."""
+    starts = np.sort(starts)
+    inner = np.r_[False, np.diff(starts) == 1]
+    inner &= np.r_[inner[1:], False]
+    return starts[~inner | (starts % length == 0)]
+
+
+def _classes(regions: DataFrame, length: int, slots: int, bucket: int) -> DataFrame:
+    """Sort one bucket of each shard's candidate suffixes, and send out their classes.
 
-    Windows that an earlier document of the shard has are already repeats: they come without keys. The others are sent
-    out to be compared with other shards.
+    Windows that an earlier document of the shard has are repeats already: their starts come without keys.
     """
 
     def classify(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("start")
         parts = shard["text"].to_pylist()
         sizes = np.array([len(p) for p in parts], np.int64)
+        ends = np.cumsum(sizes)
         raw = np.frombuffer(b"".join(parts), np.uint8)
         text = padded(raw)
-        at = np.arange(len(raw))
-        part = np.repeat(np.arange(len(parts)), sizes)
-        starts = at[(at + length <= np.cumsum(sizes)[part]) & (raw % buckets == bucket)]
+        starts = np.flatnonzero(raw % BUCKETS == bucket)
+        part = np.searchsorted(ends, starts, side="right")
+        starts = starts[starts + length <= ends[part]]
         order = sort_bucket(text, cover_ranks(text, length), starts)
         name, rows = shard["shard"][0].as_py(), []
         if len(order):
-            doc = shard["doc"].to_numpy()[part[order]]
+            part = np.searchsorted(ends, order, side="right")
+            doc = shard["doc"].to_numpy()[part]
             first = np.flatnonzero(~same_start(text, order, length))
             least = np.repeat(np.minimum.reduceat(doc, first), np.diff(np.r_[first, len(order)]))
-            place = (order + (shard["start"].to_numpy() - (np.cumsum(sizes) - sizes))[part[order]]).astype(np.int32)
+            place = (order + (shard["start"].to_numpy() - (ends - sizes))[part]).astype(np.int32)
             later = doc > least
-            rows = [(name, abs(name) % slots, b"", place[later].tobytes())]
+            rows = [(name, ((name >> 32) * 31 + name) % slots, b"", thinned(place[later], length).tobytes())]
             rows += _slots(name, rolling_hash(raw, length)[order[~later]], place[~later], slots)
-        return _table(rows, TYPES)
+        return _table(rows, SENT_ROWS)
 
-    return regions.groupBy("shard").applyInArrow(classify, SHARED_OUT)
+    return regions.groupBy("shard").applyInArrow(classify, SENT)
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -234,12 +265,11 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_column: str = "doc_id",
         raise ValueError(f"length must be at least {SHORT} bytes")
     slots = 2 * tasks(docs.sparkSession)
     shards = saved(sharded(text_rows(docs, id_column, text_column)), "shards")
-    shared = _met(_signature_keys(shards, length, slots), earlier=False)
-    regions = saved(_regions(shards, shared, length), "regions")
-    repeats = None
+    regions = saved(_regions(shards, _met(_signature_keys(shards, length, slots)), length), "regions")
+    repeats = regions.where("text is null").select("shard", "starts")
+    regions = regions.where("text is not null")
     for bucket in range(BUCKETS):
-        found = saved(_met(_classes(regions, length, slots, bucket, BUCKETS), earlier=True).select("shard", "starts"), "repeats")
-        repeats = repeats.unionAll(found) if repeats else found
+        repeats = repeats.unionAll(saved(_met(_classes(regions, length, slots, bucket)).select("shard", "starts"), "repeats"))
 
     def cut(shard: pa.Table, repeats: pa.Table) -> pa.Table:
         shard, text, ends = _joined(shard)
