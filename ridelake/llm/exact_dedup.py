@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.llm.tables import saved, slices, text_rows, texts, with_rows
+from ridelake.llm.tables import released_shuffles, saved, slices, text_rows, texts, with_rows
 
 # Mean chunk length in bytes (a power of two) and the length at which a chunk is cut in any case.
 CHUNK_BYTES = 1024
@@ -72,7 +72,8 @@ def _chunks(rows: DataFrame) -> DataFrame:
 def ambiguous_chunks(rows: DataFrame) -> set[bytes]:
     """The 128-bit identifiers that stand for more than one chunk; none are expected in any corpus."""
     shared = _chunks(rows).distinct().groupBy("id").count().where("count > 1")
-    return {bytes(r.id) for r in shared.collect()}
+    with released_shuffles(rows.sparkSession):
+        return {bytes(r.id) for r in shared.collect()}
 
 
 def recipes(rows: DataFrame, ambiguous: set[bytes] = frozenset()) -> DataFrame:

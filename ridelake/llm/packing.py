@@ -23,7 +23,8 @@ from ridelake.llm.tables import saved, slices, text_rows, worker_memory
 # Letters whose lower case is one letter, then marks that never join a run of letters.
 LETTERS = "A-Za-zÀ-ÖØ-Þß-öø-ÿ"
 PLAIN_WORD = re.compile(f"([{LETTERS}]+)([.,;:!?*#$%&|()]*)")
-MOST_WORDS = 1_000_000
+# Words kept at hand by each Python worker, about 250 bytes each.
+MOST_WORDS = 300_000
 
 
 class WordTokens(dict):

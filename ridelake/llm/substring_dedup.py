@@ -30,7 +30,7 @@ SHARD_BYTES = 4 << 20
 # Length of the short strings that give a window its signature.
 SHORT = 20
 # Buckets of suffixes that are sorted, and exchanged between the shards, one after another.
-BUCKETS = 2
+BUCKETS = 3
 
 
 def sharded(rows: DataFrame) -> DataFrame:
@@ -235,7 +235,8 @@ def _classes(regions: DataFrame, length: int, slots: int, bucket: int) -> DataFr
         ends = np.cumsum(sizes)
         raw = np.frombuffer(b"".join(parts), np.uint8)
         text = padded(raw)
-        starts = np.flatnonzero(raw % BUCKETS == bucket)
+        # The first two bytes of a suffix say which bucket it belongs to.
+        starts = np.flatnonzero(((text[:len(raw)] << 8 | text[1:len(raw) + 1]) * 40503 >> 7) % BUCKETS == bucket)
         part = np.searchsorted(ends, starts, side="right")
         starts = starts[starts + length <= ends[part]]
         order = sort_bucket(text, cover_ranks(text, length), starts)
@@ -263,7 +264,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_column: str = "doc_id",
     """
     if length < SHORT:
         raise ValueError(f"length must be at least {SHORT} bytes")
-    slots = 2 * tasks(docs.sparkSession)
+    slots = tasks(docs.sparkSession)
     shards = saved(sharded(text_rows(docs, id_column, text_column)), "shards")
     regions = saved(_regions(shards, _met(_signature_keys(shards, length, slots)), length), "regions")
     repeats = regions.where("text is null").select("shard", "starts")
