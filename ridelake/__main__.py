@@ -13,8 +13,11 @@ WAREHOUSE is the shared folder holding the fact and staging tables; they are cre
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
+from pyspark.sql import functions as F
+
 from ridelake.operators import display, reports
 from ridelake.operators.filters import ReportFilter
 
@@ -59,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     load = sub.add_parser("load", help="clean raw trip files and load them insert-if-absent")
     tables_args(load)
     load.add_argument("--init-db", action="store_true", help="only create the tables (they are created anyway)")
-    load.add_argument("sources", nargs="*", help="raw Parquet files or folders, one layout each")
+    load.add_argument("sources", nargs="*", help="raw Parquet files or folders, of any mix of layouts")
 
     replay = sub.add_parser("replay", help="merge batches stranded in staging, then purge them")
     tables_args(replay)
@@ -71,7 +74,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = sub.add_parser("stream", help="load raw files as they arrive in a folder")
     tables_args(stream)
     stream.add_argument("--checkpoint", required=True)
-    stream.add_argument("--files-per-batch", type=int, default=1)
+    stream.add_argument("--files-per-batch", type=int, help="default: as many as make up 8 GB")
     stream.add_argument("--continuous", action="store_true", help="keep running instead of stopping when done")
     stream.add_argument("source")
 
@@ -83,10 +86,16 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--hours", nargs=2, type=int, default=(0, 23))
     report.add_argument("--licence", action="append", default=[])
     report.add_argument("--export", help="write the report as one CSV file <name>.csv in this folder")
-    report.add_argument("--rows", type=int, default=50)
+    report.add_argument("--rows", type=int, help="print only the first rows")
     return p
 
 
+def newest_runs(spark, tables):
+    from ridelake.sources.tables import read_runs
+
+    return read_runs(spark, tables).orderBy(F.desc("ingested_at"))
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     from ridelake.session import build_session
@@ -98,28 +107,27 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "load":
         from ridelake.plans.loading import load_trips
-        from ridelake.sources.raw import read_trip_columns
+        from ridelake.sources.raw import read_trip_folder
 
         if not args.sources:
             return 0
-        result = load_trips(spark, read_trip_columns(spark, args.sources), tables)
-        print(f"Completed. Read={result.rows_read:,} | Kept={result.rows_kept:,} | Inserted={result.rows_inserted:,}")
+        load_trips(spark, read_trip_folder(spark, args.sources), tables)
+        newest_runs(spark, tables).show(1, truncate=False)
     elif args.command == "replay":
         from ridelake.plans.loading import replay_staged_batches
 
         print(f"Replayed. Inserted={replay_staged_batches(spark, tables):,}")
     elif args.command == "runs":
-        from ridelake.sources.tables import read_runs
-
-        read_runs(spark, tables).orderBy("ingested_at").show(args.rows, truncate=False)
+        newest_runs(spark, tables).show(args.rows, truncate=False)
     elif args.command == "stream":
         from ridelake.streaming.incremental import IncrementalLoad
 
+        began = dt.datetime.now().isoformat(" ")
         load = IncrementalLoad(tables, args.checkpoint)
         query = load.start(spark, args.source, args.files_per_batch, available_now=not args.continuous)
         query.awaitTermination()
-        for epoch, r in load.results:
-            print(f"batch {epoch}: Read={r.rows_read:,} | Kept={r.rows_kept:,} | Inserted={r.rows_inserted:,}")
+        new = newest_runs(spark, tables).where(F.col("kind") == "stream").where(F.col("ingested_at") >= F.lit(began))
+        new.show(max(1, new.count()), truncate=False)
     else:
         fact = read_fact(spark, tables)
         flt = ReportFilter(args.start, args.end, args.hours[0], args.hours[1], tuple(args.licence))
@@ -134,7 +142,7 @@ def main(argv: list[str] | None = None) -> int:
 
             print(write_csv_file(df, args.export, f"{args.name}.csv"))
         else:
-            df.show(args.rows, truncate=False)
+            df.show(args.rows or max(1, df.count()), truncate=False)
     return 0
 
 

@@ -12,8 +12,8 @@ def thousands_text(c: Column) -> Column:
 
 
 def fixed_text(c: Column, places: int = 2, suffix: str = "") -> Column:
-    """A number to fixed places, rounded half to even, with comma separators and a suffix; null shown as 0."""
-    return F.concat(F.format_number(F.coalesce(c, F.lit(0)), places), F.lit(suffix))
+    """A number to fixed places, rounded half to even, without separators, and a suffix; null shown as 0."""
+    return F.concat(F.replace(F.format_number(F.coalesce(c, F.lit(0)), places), F.lit(",")), F.lit(suffix))
 
 
 def currency_text(c: Column) -> Column:

@@ -36,7 +36,7 @@ FIXED_POINT_SCALE = 1e9
 
 def fixed_point_terms(c: Column) -> Column:
     """A double term as an exact integer count of 10^-9 units, so that sums are exact and order-free."""
-    return F.floor(c * F.lit(FIXED_POINT_SCALE) + F.lit(0.5)).cast("decimal(38,0)")
+    return (c * F.lit(FIXED_POINT_SCALE)).cast("decimal(38,0)")
 
 
 def fixed_point_mean(c: Column) -> Column:

@@ -55,10 +55,8 @@ class StageResult:
 
     @property
     def known_dates(self) -> list | None:
-        """The staged pickup dates, or None when they were not observed and must be read back."""
-        if self.rows_kept and not self.pickup_dates:
-            return None
-        return self.pickup_dates
+        """The staged pickup dates, or None when none were observed: then the staged batch itself must say."""
+        return self.pickup_dates or None
 
 
 @dataclass(frozen=True)
@@ -159,7 +157,7 @@ def insert_absent(
     new = cleaning.dedup_trips(rows, ("pickup_date", "trip_key")).join(keys, ["pickup_date", "trip_key"], "left_anti")
     obs = Observation("inserted")
     out = new.select(*CLEAN_COLUMNS, timestamp_literal(ingested_at).alias("ingested_at"))
-    append_fact_rows(out.observe(obs, F.count(F.lit(1)).alias("rows")), tables)
+    append_fact_rows(out, tables, obs)
     return _count(obs)
 
 

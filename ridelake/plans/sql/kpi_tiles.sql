@@ -12,9 +12,9 @@ WITH k AS (
     FROM (SELECT *, CAST(driver_pay AS DOUBLE) / NULLIF(CAST(trip_miles AS DOUBLE), 0) AS r FROM trip_fact)
 )
 SELECT format('{:,}', COALESCE(trips, 0)) AS trips_text,
-       format('{:,.2f}', COALESCE(avg_trip_miles, 0)) || ' mi' AS miles_text,
-       format('{:,.2f}', COALESCE(avg_duration_min, 0)) || ' min' AS duration_text,
-       format('{:,.2f}', COALESCE(tip_rate * 100.0, 0)) || '%' AS tip_rate_text,
+       format('{:.2f}', COALESCE(avg_trip_miles, 0)) || ' mi' AS miles_text,
+       format('{:.2f}', COALESCE(avg_duration_min, 0)) || ' min' AS duration_text,
+       format('{:.2f}', COALESCE(tip_rate * 100.0, 0)) || '%' AS tip_rate_text,
        '$' || format('{:,.2f}', COALESCE(total_driver_pay, 0)) AS total_pay_text,
        '$' || format('{:,.2f}', COALESCE(total_tips, 0)) AS total_tips_text,
        '$' || format('{:,.2f}', COALESCE(avg_driver_pay, 0)) AS avg_pay_text,

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Iterator
+from urllib.parse import quote, unquote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -17,18 +18,20 @@ from pyspark.sql import functions as F
 SCALE_THRESHOLD_ROWS = 2_000_000
 
 PROFILE_SCHEMA = (
-    "file_path string, file_name string, rows bigint, row_groups int, columns array<string>, layout string"
+    "file_path string, file_name string, rows bigint, row_groups int, first_group_rows bigint, columns array<string>, layout string"
 )
 
 
-def _open_parquet(uri: str):
-    import pyarrow.fs as pafs
-    import pyarrow.parquet as pq
+# Store addresses that Hadoop and PyArrow name differently.
+SCHEMES = {"s3a": "s3", "s3n": "s3", "abfss": "abfs"}
 
-    if uri.startswith("file:"):
-        return pq.ParquetFile("/" + uri[len("file:"):].lstrip("/"))
-    fs, path = pafs.FileSystem.from_uri(uri)
-    return pq.ParquetFile(fs.open_input_file(path))
+
+def store_address(path: str) -> str:
+    """A file's address as PyArrow takes it: local paths as they are, others percent-encoded with PyArrow's scheme."""
+    scheme, _, rest = path.partition(":")
+    if not rest or scheme == "file":
+        return "/" + (rest or path).lstrip("/")
+    return f"{SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/@:')}"
 
 
 def _footer_reader():
@@ -42,16 +45,16 @@ def _footer_reader():
         import pyarrow.fs as pafs
         import pyarrow.parquet as pq
 
-        def open_file(uri: str):
-            if uri.startswith("file:"):
-                return pq.ParquetFile("/" + uri[len("file:"):].lstrip("/"))
-            fs, path = pafs.FileSystem.from_uri(uri)
+        def open_file(address: str):
+            if address.startswith("/"):
+                return pq.ParquetFile(address)
+            fs, path = pafs.FileSystem.from_uri(address)
             return pq.ParquetFile(fs.open_input_file(path))
 
         for batch in batches:
             out = []
-            for uri in batch["file_path"]:
-                pf = open_file(uri)
+            for uri, address in zip(batch["file_path"], batch["address"]):
+                pf = open_file(address)
                 meta = pf.metadata
                 out.append(
                     {
@@ -59,24 +62,25 @@ def _footer_reader():
                         "file_name": pp.basename(uri),
                         "rows": int(meta.num_rows),
                         "row_groups": int(meta.num_row_groups),
+                        "first_group_rows": int(meta.row_group(0).num_rows) if meta.num_row_groups else 0,
                         "columns": list(pf.schema_arrow.names),
                         "layout": ";".join(f"{f.name}:{f.type}" for f in pf.schema_arrow),
                     }
                 )
-            yield pds.DataFrame(out, columns=["file_path", "file_name", "rows", "row_groups", "columns", "layout"])
+            yield pds.DataFrame(out, columns=["file_path", "file_name", "rows", "row_groups", "first_group_rows", "columns", "layout"])
 
     return read_footers
 
 
 def source_files(spark: SparkSession, path: str) -> list[str]:
     """The data files of a Parquet source; a missing path is an error."""
-    return sorted(spark.read.parquet(path).inputFiles())
+    return sorted(map(unquote, spark.read.parquet(path).inputFiles()))
 
 
 def file_footers(spark: SparkSession, files: list[str]) -> DataFrame:
     """Footer facts of the given files, read on the executors: path, name, rows, row groups, columns, layout."""
     slices = max(1, min(len(files), spark.sparkContext.defaultParallelism))
-    listing = spark.createDataFrame([(f,) for f in files], "file_path string").repartition(slices)
+    listing = spark.createDataFrame([(f, store_address(f)) for f in files], "file_path string, address string").repartition(slices)
     return listing.mapInPandas(_footer_reader(), PROFILE_SCHEMA)
 
 
@@ -110,9 +114,7 @@ def raw_preview(spark: SparkSession, path: str, n: int = 15) -> DataFrame:
     if not files:
         return spark.read.parquet(path).limit(0)
     first = min(files, key=lambda f: (posixpath.basename(f), f))
-    meta = _open_parquet(first).metadata
-    in_group = meta.row_group(0).num_rows if meta.num_row_groups else 0
-    take = min(n, in_group)
+    take = min(n, file_footers(spark, [first]).first().first_group_rows)
     raw = spark.read.parquet(first)
     # No sort: a limit reads the file's first split first (it holds row group 0), in stored order, and stops there.
     return raw.where(F.col("_metadata.row_index") < take).select(*raw.columns).limit(take)

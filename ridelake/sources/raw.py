@@ -8,6 +8,7 @@ driver_pay column is null on that file's rows. Any other absent trip column is a
 from __future__ import annotations
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,20 +82,26 @@ def read_trip_columns(
 def read_trip_folder(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """Raw trip files of any mix of layouts under the given paths, read as one input of the eight trip columns.
 
+    The file list, one row per file, is what Spark's own file index holds on the driver anyway.
+    """
+    lister = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True)
+    return read_trip_files(spark, {unquote(f) for p in paths for f in lister.load(p).select("path").inputFiles()})
+
+
+def read_trip_files(spark: SparkSession, files: Iterable[str]) -> DataFrame:
+    """Raw trip files of any mix of layouts as one input of the eight trip columns.
+
     Spark reads one schema per scan, so the files are grouped by their stored layout (taken from the footers, read
     on the executors); each group is one scan with its own schema, projected onto the trip columns, and the groups
-    are unioned. The file list, one row per file, is what Spark's own file index holds on the driver anyway.
+    are unioned.
     """
     from ridelake.sources.profile import file_footers
 
-    lister = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True)
-    files = sorted({f for p in paths for f in lister.load(p).select("path").inputFiles()})
+    files = sorted(files)
     if not files:
         raise ValueError("no raw trip files found")
-    groups: dict[str, list[str]] = {}
-    for row in file_footers(spark, files).select("file_path", "layout").collect():
-        groups.setdefault(row.layout, []).append(row.file_path)
-    return read_trip_columns(spark, [sorted(g) for _, g in sorted(groups.items())])
+    layouts = file_footers(spark, files).groupBy("layout").agg(F.sort_array(F.collect_list("file_path")).alias("files"))
+    return read_trip_columns(spark, [row.files for row in layouts.orderBy("layout").collect()])
 
 
 __all__ = ["MissingTripColumn", "TRIP_COLUMNS", "read_raw", "read_trip_columns", "read_trip_folder", "trip_columns"]

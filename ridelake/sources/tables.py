@@ -14,7 +14,8 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ridelake.sources.fs import make_dirs
 from ridelake.schemas import FACT_COLUMNS, FACT_SCHEMA, STAGING_COLUMNS, STAGING_SCHEMA, ddl
@@ -166,14 +167,17 @@ def insert_into(df: DataFrame, table: str) -> None:
 FACT_SORT = ("pickup_date", "pickup_hour", "pu_location_id")
 
 
-def append_fact_rows(df: DataFrame, tables: TripTables) -> None:
+def append_fact_rows(df: DataFrame, tables: TripTables, written: Observation | None = None) -> None:
     """Append fact rows, laid out one date per file set and sorted by hour and zone inside each day.
 
     The rebalance hint shuffles by pickup_date and lets AQE split a large day and merge small ones, so each day is
     written as a few files of the advisory size instead of one file per task and day. The sort starts with the
     partition column, which is the order the partitioned writer needs anyway, so it adds no second sort.
+    ``written`` observes the number of rows as they are written, where a task that runs again counts once.
     """
     laid_out = df.select(*FACT_COLUMNS).hint("rebalance", "pickup_date").sortWithinPartitions(*FACT_SORT)
+    if written is not None:
+        laid_out = laid_out.observe(written, F.count(F.lit(1)).alias("rows"))
     insert_into(laid_out, tables.fact_name)
 
 

@@ -6,7 +6,7 @@ three small tables next to its checkpoint:
 * ``seen``: the keys of trips already counted, with the micro-batch that first counted them, partitioned by pickup
   date, so a micro-batch reads only the keys of the days it touches (two columns, never whole trips);
 * ``partials``: per micro-batch and pickup date, the count and exact sums of the trips that batch counted first,
-  partitioned by micro-batch;
+  partitioned by stream and micro-batch;
 * ``daily``: the metrics per pickup date, rewritten for the days a micro-batch touched (dynamic partition overwrite).
 
 A micro-batch's new trips are those not seen by any *earlier* micro-batch. That set does not change when Spark
@@ -29,16 +29,15 @@ from pyspark.sql.streaming import StreamingQuery
 from ridelake.operators import cleaning
 from ridelake.plans.loading import pickup_dates
 from ridelake.sources.fs import make_dirs
-from ridelake.sources.raw import trip_columns
 from ridelake.sources.tables import insert_into, overwrite_partitions
-from ridelake.streaming.incremental import raw_stream
+from ridelake.streaming.incremental import raw_stream, trip_files
 
 DAILY_COLUMNS = ("pickup_date", "trips", "avg_duration_min", "avg_driver_pay", "avg_tip")
 
-_SEEN_DDL = "trip_key bigint, epoch bigint, pickup_date date"
+_SEEN_DDL = "trip_key bigint, epoch bigint, stream string, pickup_date date"
 _PARTIALS_DDL = (
     "pickup_date date, trips bigint, s_duration decimal(38,2), c_duration bigint, s_pay decimal(38,2), "
-    "c_pay bigint, s_tip decimal(38,2), c_tip bigint, epoch bigint"
+    "c_pay bigint, s_tip decimal(38,2), c_tip bigint, stream string, epoch bigint"
 )
 _DAILY_DDL = "trips bigint, avg_duration_min double, avg_driver_pay double, avg_tip double, pickup_date date"
 
@@ -57,6 +56,11 @@ class DailyMetricsStream:
     # The most recent micro-batches and how many days each updated.
     emitted: deque = field(default_factory=lambda: deque(maxlen=1000))
 
+    @property
+    def stream(self) -> str:
+        """Names the checkpoint that numbers the micro-batches: a new one starts at 0 again over the same tables."""
+        return uuid.uuid5(uuid.NAMESPACE_URL, self.checkpoint.rstrip("/")).hex
+
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
@@ -65,7 +69,7 @@ class DailyMetricsStream:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{db_path}'")
         for table, ddl, part in (
             ("seen", _SEEN_DDL, "pickup_date"),
-            ("partials", _PARTIALS_DDL, "epoch"),
+            ("partials", _PARTIALS_DDL, "stream, epoch"),
             ("daily", _DAILY_DDL, "pickup_date"),
         ):
             path = f"{self.location.rstrip('/')}/{table}"
@@ -79,9 +83,11 @@ class DailyMetricsStream:
                     spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
+        spark, trips = batch.sparkSession, trip_files(batch)
+        if trips is None:
+            return
         cleaned = (
-            cleaning.clean_trips(trip_columns(batch))
+            cleaning.clean_trips(trips)
             .select("pickup_date", "trip_key", "trip_duration_minutes", "driver_pay", "tips")
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
@@ -96,7 +102,7 @@ class DailyMetricsStream:
 
     def _count_new_trips(self, spark: SparkSession, cleaned: DataFrame, touched: list, epoch_id: int) -> None:
         seen = spark.table(self.name("seen")).where(F.col("pickup_date").isin(touched))
-        earlier = seen.where(F.col("epoch") < F.lit(epoch_id)).select("pickup_date", "trip_key")
+        earlier = seen.where((F.col("stream") != self.stream) | (F.col("epoch") < F.lit(epoch_id))).select("pickup_date", "trip_key")
         new = cleaning.dedup_trips(cleaned, ("pickup_date", "trip_key")).join(
             earlier, ["pickup_date", "trip_key"], "left_anti"
         )
@@ -114,13 +120,14 @@ class DailyMetricsStream:
         partials.createOrReplaceTempView(view)
         cols = "pickup_date, trips, s_duration, c_duration, s_pay, c_pay, s_tip, c_tip"
         spark.sql(
-            f"INSERT OVERWRITE TABLE {self.name('partials')} PARTITION (epoch = {int(epoch_id)}) "
+            f"INSERT OVERWRITE TABLE {self.name('partials')} PARTITION (stream = '{self.stream}', epoch = {int(epoch_id)}) "
             f"SELECT {cols} FROM {view}"
         )
         spark.catalog.dropTempView(view)
         already = seen.select("pickup_date", "trip_key")
         keys = new.select("pickup_date", "trip_key").join(already, ["pickup_date", "trip_key"], "left_anti")
-        insert_into(keys.withColumn("epoch", F.lit(int(epoch_id)).cast("bigint")), self.name("seen"))
+        keys = keys.withColumns({"epoch": F.lit(int(epoch_id)).cast("bigint"), "stream": F.lit(self.stream)})
+        insert_into(keys, self.name("seen"))
 
     def daily_rows(self, spark: SparkSession, dates: list | None = None) -> DataFrame:
         """Daily metrics from the partials, for the given pickup dates or all of them."""
@@ -138,7 +145,7 @@ class DailyMetricsStream:
             "pickup_date",
         )
 
-    def start(self, spark: SparkSession, source: str, max_files_per_trigger: int | None = 1) -> StreamingQuery:
+    def start(self, spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
         self.ensure(spark)
         return (
             raw_stream(spark, source, max_files_per_trigger)
@@ -158,7 +165,7 @@ def stream_daily_metrics(
     location: str,
     checkpoint: str,
     database: str = "trip_daily_stream",
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DailyMetricsStream:
     """Run the stream over the files available under ``source`` and wait until they are processed."""
     job = DailyMetricsStream(location, checkpoint, database)

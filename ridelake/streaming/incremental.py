@@ -18,10 +18,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from ridelake.plans.loading import LoadResult, merge_batch, replay_staged_batches, stage_trips
-from ridelake.sources.raw import trip_columns
+from ridelake.sources.raw import read_trip_files
 from ridelake.sources.tables import TripTables, ensure_tables, purge_batch, record_run
 
 _NAMESPACE = uuid.UUID("6f1f5bb2-3f0e-4d8a-9a43-1c2f9e0b7d51")
@@ -32,19 +31,26 @@ def epoch_batch_id(checkpoint: str, epoch_id: int) -> str:
     return str(uuid.uuid5(_NAMESPACE, f"{checkpoint.rstrip('/')}#{epoch_id}"))
 
 
-def raw_stream(
-    spark: SparkSession, source: str, max_files_per_trigger: int | None = 1, schema: StructType | None = None
-) -> DataFrame:
-    """Raw trip files under ``source`` as a stream.
+# Raw bytes that a micro-batch takes unless a number of files is asked for.
+BATCH_BYTES = 8 << 30
+_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
-    The file layout is ``schema`` when given (needed when the folder is still empty), else that of the files present
-    now. Only the eight trip columns are used downstream, so the scan reads only those.
-    """
-    schema = schema or spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
+
+def raw_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The paths of raw trip files arriving under ``source``. Their contents are not read here, so a folder may be
+    empty at the start and mix layouts; see ``trip_files``."""
+    reader = spark.readStream.format("binaryFile").schema(_FILE).option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(source)
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
+    return reader.load(source).select("path")
+
+
+def trip_files(batch: DataFrame) -> DataFrame | None:
+    """The trips of a micro-batch of files, each read with its own layout; None if there are no files."""
+    files = [r.path for r in batch.collect()]
+    return read_trip_files(batch.sparkSession, files) if files else None
 
 
 @dataclass
@@ -59,11 +65,13 @@ class IncrementalLoad:
     results: deque = field(default_factory=lambda: deque(maxlen=1000))
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
+        spark, trips = batch.sparkSession, trip_files(batch)
+        if trips is None:
+            return
         batch_id = epoch_batch_id(self.checkpoint, epoch_id)
         purge_batch(spark, self.tables, batch_id)
         now = self.clock().replace(tzinfo=None)
-        staged = stage_trips(spark, trip_columns(batch), self.tables, batch_id, now)
+        staged = stage_trips(spark, trips, self.tables, batch_id, now)
         if self.on_staged is not None:
             self.on_staged(epoch_id, batch_id)
         inserted = merge_batch(spark, self.tables, batch_id, now, staged.known_dates)
@@ -72,7 +80,7 @@ class IncrementalLoad:
         self.results.append((epoch_id, LoadResult(batch_id, staged.rows_read, staged.rows_kept, inserted, now)))
 
     def start(
-        self, spark: SparkSession, source: str, max_files_per_trigger: int | None = 1, available_now: bool = True
+        self, spark: SparkSession, source: str, max_files_per_trigger: int | None = None, available_now: bool = True
     ) -> StreamingQuery:
         """Start the stream. Batches stranded in staging by earlier stopped loads are merged and purged first."""
         ensure_tables(spark, self.tables)
@@ -88,7 +96,7 @@ def stream_load_trips(
     source: str,
     tables: TripTables,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     on_staged: Callable[[int, str], None] | None = None,
 ) -> IncrementalLoad:
     """Load the raw files available under ``source`` as a stream and wait until they are processed."""

@@ -13,8 +13,6 @@ if ROOT not in sys.path:
 # Python workers start in their own folder; they find the package through PYTHONPATH.
 os.environ["PYTHONPATH"] = ROOT + os.pathsep + os.environ.get("PYTHONPATH", "")
 
-TRIP_TABLES = ["trip_records", "trip_feed_text", "trip_archive", "trip_fact", "trip_staging"]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -63,14 +61,3 @@ def tables(scratch):
     from ridelake.sources.tables import TripTables
 
     return TripTables(scratch, database=f"t_{uuid.uuid4().hex[:12]}")
-
-
-def duck(folder: str):
-    """A DuckDB connection with the trip tables of a folder registered as views."""
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TRIP_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con

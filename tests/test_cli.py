@@ -3,6 +3,7 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 
 from ridelake.__main__ import main
 
@@ -17,9 +18,9 @@ def run(*argv: str) -> str:
 def test_load_twice_then_report_and_export(spark, sf001, scratch):
     location = scratch + "/wh"
     source = f"{sf001}/trip_records.parquet"
-    assert "Read=15,000 | Kept=14,862 | Inserted=14,712" in run("load", "--location", location, "--database",
-                                                                "cli_db", source)
-    assert "Inserted=0" in run("load", "--location", location, "--database", "cli_db", source)
+    load = ("load", "--location", location, "--database", "cli_db", source)
+    assert re.search(r"\b15000 *\|14862 *\|14712 *\|", run(*load))
+    assert re.search(r"\b15000 *\|14862 *\|0 *\|", run(*load))
     assert "Inserted=0" in run("replay", "--location", location, "--database", "cli_db")
     assert "14712" in run("runs", "--location", location, "--database", "cli_db")
     shown = run("report", "top_routes", "--location", location, "--database", "cli_db", "--hours", "7", "9")

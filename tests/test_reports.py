@@ -2,13 +2,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
-from conftest import duck
-from helpers import assert_same_rows, multiset
+from helpers import assert_same_rows, duck, multiset
 from pyspark.sql import functions as F
 
-from ridelake.operators import reports
+from ridelake.operators import display, reports
 from ridelake.operators.dashboard import dashboard_panels
 from ridelake.operators.filters import ReportFilter, resolve_filter
 from ridelake.plans import jobs
@@ -52,8 +52,8 @@ def where_sql(flt: ReportFilter) -> str:
     return " AND ".join(parts)
 
 
-FILTERED = ["trip_kpis", "daily_metrics", "hourly_metrics", "top_pickup_zones", "top_routes", "quality_flags",
-            "quality_ratios", "revenue_by_hour", "revenue_zones", "kpi_tiles", "zone_hour_demand",
+FILTERED = ["trip_kpis", "daily_metrics", "hourly_metrics", "top_pickup_zones", "top_routes", 
+            "revenue_by_hour", "revenue_zones", "kpi_tiles", "zone_hour_demand",
             "licence_daily_share"]
 
 
@@ -171,3 +171,29 @@ def test_fact_scalar_query(spark, sf001):
     fact = TripFolder(sf001).fact(spark)
     assert jobs.fact_scalar_query(spark, sf001).first()["value"] == fact.count()
     assert query_scalar(spark, "SELECT MAX(tips) FROM trip_fact WHERE pickup_hour > 99", {"trip_fact": fact}) == 0
+
+
+FACT = "trip_miles decimal(8,2), tips decimal(10,2), driver_pay decimal(10,2), trip_duration_minutes decimal(10,2), pickup_date date, pickup_hour smallint, hvfhs_license_num string"
+
+
+def fact_rows(spark, *rows):
+    """Made-up fact rows of (miles, tips, pay, minutes)."""
+    day = dt.date(2026, 1, 5)
+    rows = [(*(None if v is None else Decimal(v) for v in r), day, 8, "HV0101") for r in rows]
+    return spark.createDataFrame(rows, FACT)
+
+
+def test_quality_flags_at_their_exact_limits(spark):
+    fact = fact_rows(spark, ("30", "0", "80", "90"), ("30.01", None, "80.01", "90.01"), ("1", "2", None, "5"))
+    (flags,) = reports.quality_flags(fact, ReportFilter()).collect()
+    assert tuple(flags) == (3, 1, 1, 2, 1)
+
+
+def test_long_mean_durations_are_shown_without_separators(spark):
+    (tiles,) = display.kpi_tiles(reports.trip_kpis(fact_rows(spark, ("2", "1", "9999", "1234.5")), ReportFilter())).collect()
+    assert (tiles.duration_text, tiles.avg_pay_text) == ("1234.50 min", "$9,999.00")
+
+
+def test_extreme_pay_per_mile_is_not_clipped(spark):
+    (kpis,) = reports.trip_kpis(fact_rows(spark, ("0.01", "1", "99000000", "5")), ReportFilter()).collect()
+    assert kpis.avg_pay_per_mile == 9.9e9

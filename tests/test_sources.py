@@ -133,3 +133,11 @@ def test_per_file_yield_counts_each_file_separately(spark, sf001, scratch):
         assert r.distinct_trips == kept.select("trip_key").distinct().count()
         assert (r.rejected, r.repeats) == (r.rows_read - r.rows_kept, r.rows_kept - r.distinct_trips)
     assert sum(r.rows_read for r in got.values()) == 15000
+
+
+def test_store_addresses_are_given_as_the_footer_reader_takes_them():
+    from ridelake.sources.profile import store_address
+
+    assert store_address("s3a://bucket/raw trips/a.parquet") == "s3://bucket/raw%20trips/a.parquet"
+    assert store_address("file:///data/raw trips/a.parquet") == "/data/raw trips/a.parquet"
+    assert store_address("/data/a.parquet") == "/data/a.parquet"

@@ -5,15 +5,14 @@ import uuid
 
 import pytest
 
-from conftest import duck
-from helpers import multiset
+from helpers import duck, multiset, raw_frame, trip
 
 from ridelake.operators import cleaning, reports
 from ridelake.plans.reference_sql import reference_sql
 from ridelake.plans import loading
 from ridelake.schemas import FACT_COLUMNS
 from ridelake.sources.dataset import TripFolder
-from ridelake.sources.raw import read_trip_columns
+from ridelake.sources.raw import read_trip_columns, read_trip_folder
 from ridelake.sources.tables import TripTables, read_fact, read_staging
 from ridelake.streaming.daily import stream_daily_metrics
 from ridelake.streaming.incremental import stream_load_trips
@@ -44,12 +43,12 @@ def batch_loaded(spark, sf001, source, scratch):
 def test_stream_load_equals_batch_load(spark, sf001, source, scratch):
     tables = TripTables(scratch + "/stream", database=f"stream_plain_{uuid.uuid4().hex[:8]}")
     loading.adopt_fact_rows(spark, tables, TripFolder(sf001).fact(spark))
-    load = stream_load_trips(spark, source, tables, scratch + "/ckpt")
+    load = stream_load_trips(spark, source, tables, scratch + "/ckpt", 1)
     assert len(load.results) == 4
     assert sum(r.rows_read for _, r in load.results) == 15000
     assert without_ingested(spark, tables) == batch_loaded(spark, sf001, source, scratch)
     # A second run over the same files finds nothing new.
-    again = stream_load_trips(spark, source, tables, scratch + "/ckpt")
+    again = stream_load_trips(spark, source, tables, scratch + "/ckpt", 1)
     assert list(again.results) == []
 
 
@@ -63,10 +62,10 @@ def test_stream_restart_after_stop_between_staging_and_merge(spark, sf001, sourc
             raise RuntimeError("stop requested between staging and merge")
 
     with pytest.raises(Exception, match="stop requested"):
-        stream_load_trips(spark, source, tables, scratch + "/ckpt2", on_staged=stop)
+        stream_load_trips(spark, source, tables, scratch + "/ckpt2", 1, on_staged=stop)
     assert read_staging(spark, tables).count() > 0
     first_run = {r.trip_key: r.ingested_at for r in read_fact(spark, tables).collect()}
-    stream_load_trips(spark, source, tables, scratch + "/ckpt2")
+    stream_load_trips(spark, source, tables, scratch + "/ckpt2", 1)
     assert read_staging(spark, tables).count() == 0
     final = {r.trip_key: r.ingested_at for r in read_fact(spark, tables).collect()}
     assert all(final[k] == v for k, v in first_run.items())
@@ -76,7 +75,7 @@ def test_stream_restart_after_stop_between_staging_and_merge(spark, sf001, sourc
 
 def test_streaming_daily_metrics_count_each_trip_once(spark, sf001, source, scratch):
     job = stream_daily_metrics(spark, source, scratch + "/daily", scratch + "/ckpt3",
-                               database=f"stream_daily_{uuid.uuid4().hex[:8]}")
+                               database=f"stream_daily_{uuid.uuid4().hex[:8]}", max_files_per_trigger=1)
     assert len(job.emitted) == 4
     got = job.result(spark).collect()
     dedup = cleaning.dedup_trips(cleaning.clean_trips(read_trip_columns(spark, [source])))
@@ -96,7 +95,7 @@ def test_streaming_daily_metrics_survive_a_rerun_batch(spark, source, scratch):
     job = DailyMetricsStream(scratch + "/d2", scratch + "/ck4", database=f"stream_rerun_{uuid.uuid4().hex[:8]}")
     job.ensure(spark)
     files = sorted(f for f in spark.read.parquet(source).inputFiles())
-    batches = [spark.read.parquet(f) for f in files]
+    batches = [spark.createDataFrame([(f,)], "path string") for f in files]
     job.process(batches[0], 0)
     job.process(batches[1], 1)
     job.process(batches[1], 1)  # the same micro-batch again, as after a stop before its commit
@@ -104,3 +103,49 @@ def test_streaming_daily_metrics_survive_a_rerun_batch(spark, source, scratch):
     got = job.result(spark).collect()
     dedup = cleaning.dedup_trips(cleaning.clean_trips(read_trip_columns(spark, files[:2])))
     assert got == reports.daily_metrics(dedup).collect()
+
+
+@pytest.fixture
+def mixed_folder(spark, scratch):
+    """Made-up trips in two files: one as usual, one without tips and with wide zone numbers, under a path with a space."""
+    folder = scratch + "/raw files"
+    known = raw_frame(spark, [trip(minutes=5.0 + i, tips=1.0 + i) for i in range(10)])
+    known.coalesce(1).write.parquet(folder + "/a")
+    older = raw_frame(spark, [trip(minutes=50.0 + i) for i in range(5)]).drop("tips")
+    older = older.withColumn("PULocationID", older.PULocationID.cast("bigint"))
+    older.coalesce(1).write.parquet(folder + "/b")
+    return folder
+
+
+def test_every_known_tip_survives_a_folder_of_mixed_layouts(spark, mixed_folder, scratch):
+    batch = TripTables(scratch + "/batch", database=f"mixed_batch_{uuid.uuid4().hex[:8]}")
+    loading.load_trips(spark, read_trip_folder(spark, [mixed_folder]), batch)
+    stream = TripTables(scratch + "/stream", database=f"mixed_stream_{uuid.uuid4().hex[:8]}")
+    stream_load_trips(spark, mixed_folder + "/*", stream, scratch + "/ckpt")
+    for tables in (batch, stream):
+        assert sorted(r.tips for r in read_fact(spark, tables).where("tips is not null").collect()) == list(range(1, 11))
+        assert read_fact(spark, tables).count() == 15
+        assert loading.load_trips(spark, read_trip_folder(spark, [mixed_folder]), tables).rows_inserted == 0
+
+
+def test_daily_metrics_go_on_under_a_new_checkpoint(spark, source, scratch):
+    from ridelake.streaming.daily import DailyMetricsStream
+
+    files = [spark.createDataFrame([(f,)], "path string") for f in sorted(spark.read.parquet(source).inputFiles())]
+    name = f"stream_new_{uuid.uuid4().hex[:8]}"
+    first = DailyMetricsStream(scratch + "/d3", scratch + "/one", database=name)
+    first.ensure(spark)
+    first.process(files[0], 0)
+    second = DailyMetricsStream(scratch + "/d3", scratch + "/two", database=name)
+    second.process(files[1], 0)
+    second.process(files[0], 1)
+    both = read_trip_columns(spark, sorted(spark.read.parquet(source).inputFiles())[:2])
+    assert second.result(spark).collect() == reports.daily_metrics(cleaning.dedup_trips(cleaning.clean_trips(both))).collect()
+
+
+def test_a_load_without_observed_dates_merges_every_row(spark, scratch, monkeypatch):
+    tables = TripTables(scratch + "/blind", database=f"blind_{uuid.uuid4().hex[:8]}")
+    monkeypatch.setattr(loading, "_observed", lambda obs: {})
+    monkeypatch.setattr(loading, "_count", lambda obs: 0)
+    loading.load_trips(spark, raw_frame(spark, [trip(), trip(minutes=20.0)]), tables)
+    assert read_fact(spark, tables).count() == 2
