@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.fm_index import FmIndex
-from ridelake.llm.tables import free_name, slices, texts
+from ridelake.llm.tables import free_name, short_batches, slices, texts
 
 # Words are runs of these bytes after lower-casing A-Z: digits, letters and everything beyond ASCII.
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -89,6 +89,7 @@ def find_benchmark_text(
     A window is that many consecutive words of an item, or all words of a shorter item. Null and empty texts have no
     words. Items without an id are searched but not listed; an id is listed once, however often it occurs.
     """
+    short_batches(docs.sparkSession)
     items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string"))
     none = F.struct(F.lit(0).cast("bigint").alias("n_words"), F.array().cast("array<struct<start:bigint,end:bigint>>").alias("spans"),
                     F.array().cast("array<bigint>").alias("items"))

@@ -30,7 +30,7 @@ SHARD_BYTES = 4 << 20
 # Length of the short strings that give a window its signature.
 SHORT = 20
 # Buckets of suffixes that are sorted, and exchanged between the shards, one after another.
-BUCKETS = 3
+BUCKETS = 2
 
 
 def sharded(rows: DataFrame) -> DataFrame:
@@ -236,7 +236,7 @@ def _classes(regions: DataFrame, length: int, slots: int, bucket: int) -> DataFr
         raw = np.frombuffer(b"".join(parts), np.uint8)
         text = padded(raw)
         # The first two bytes of a suffix say which bucket it belongs to.
-        starts = np.flatnonzero(((text[:len(raw)] << 8 | text[1:len(raw) + 1]) * 40503 >> 7) % BUCKETS == bucket)
+        starts = np.flatnonzero(((text[:len(raw)] << 8 | text[1:len(raw) + 1]) * 2654435761 >> 16) % BUCKETS == bucket)
         part = np.searchsorted(ends, starts, side="right")
         starts = starts[starts + length <= ends[part]]
         order = sort_bucket(text, cover_ranks(text, length), starts)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ridelake.session import checkpoint_dir
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -40,10 +41,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     path = f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
     with released_shuffles(spark):
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def short_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Let Spark hand rows to Python in batches of at most so many for the rest of the session: texts are long rows, and
+    each task holds a batch several times over."""
+    if int(spark.conf.get(BATCH_ROWS)) > rows or int(spark.conf.get(BATCH_ROWS)) <= 0:
+        spark.conf.set(BATCH_ROWS, rows)
+
+
 def tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -62,6 +70,7 @@ def text_rows(docs: DataFrame, id_column: str = "doc_id", text_column: str = "te
     row tells repeated rows apart. It is the named column, or else counted by task: then save what holds it before
     using it twice.
     """
+    short_batches(docs.sparkSession)
     return docs.select(
         (F.col(f"`{row}`") if row else F.monotonically_increasing_id()).alias("row"),
         F.col(f"`{id_column}`").cast("bigint").alias("doc_id"),
