@@ -235,8 +235,8 @@ def _classes(regions: DataFrame, length: int, slots: int, bucket: int) -> DataFr
         ends = np.cumsum(sizes)
         raw = np.frombuffer(b"".join(parts), np.uint8)
         text = padded(raw)
-        # The first two bytes of a suffix say which bucket it belongs to.
-        starts = np.flatnonzero(((text[:len(raw)] << 8 | text[1:len(raw) + 1]) * 2654435761 >> 16) % BUCKETS == bucket)
+        # The first four bytes of a suffix say which bucket it belongs to.
+        starts = np.flatnonzero(sum(text[i:len(raw) + i] for i in range(4)) % BUCKETS == bucket)
         part = np.searchsorted(ends, starts, side="right")
         starts = starts[starts + length <= ends[part]]
         order = sort_bucket(text, cover_ranks(text, length), starts)
