@@ -4,7 +4,7 @@ WITH w AS (
                                     '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
   FROM documents
 ), p AS (
-  SELECT * FROM (VALUES ('mit', ['the', 'mit', 'license']), ('apache-2', ['apache', 'license', 'version', '2']),
+  SELECT * FROM (VALUES ('mit', ['under', 'the', 'mit', 'license']), ('apache-2', ['apache', 'license', 'version', '2']),
                         ('cc-by-nc', ['cc', 'by', 'nc'])) AS t(label, phrase)
 ), hit AS (
   SELECT doc_id, label, i - 1 AS place

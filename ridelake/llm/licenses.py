@@ -15,7 +15,7 @@ from ridelake.llm.tables import text_rows
 
 # (label, phrase): short phrases that count wherever their words stand consecutively.
 PHRASES = [
-    ("mit", "the mit license"),
+    ("mit", "under the mit license"),
     ("apache-2", "apache license version 2"),
     ("cc-by-nc", "cc by nc"),
 ]

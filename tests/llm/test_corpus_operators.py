@@ -30,7 +30,7 @@ def documents(seed=3, n=60):
     passage, base = say(30), say(60)
     texts = [say(draw.randint(1, 80)) for _ in range(n)]
     texts += [base, base.replace(" ", "\n\t"), base + " end", passage + "\n" + say(9), say(9) + " " + passage, "", " ", None, None]
-    texts += ["a", "x " * 3000, texts[0], texts[0], "The MIT License, see CC BY-NC"]
+    texts += ["a", "x " * 3000, texts[0], texts[0], "Under the MIT License, see CC BY-NC"]
     rows = [(i, t, 7, len(t or "")) for i, t in enumerate(texts)]
     draw.shuffle(rows)
     return rows
