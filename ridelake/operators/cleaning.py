@@ -100,8 +100,11 @@ def checked_key() -> Column:
     )
 
 
-def passing(checked: DataFrame) -> DataFrame:
-    """Rows of check_trips that pass every rule: key, values rounded to hundredths, date and hour (not yet cast)."""
+def passing(checked: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of check_trips that pass every rule: key, values rounded to hundredths, date and hour (not yet cast).
+
+    Columns named in ``carry`` are passed through unchanged.
+    """
     c = F.col
     return checked.where(c("reject_rule").isNull()).select(
         checked_key().alias("trip_key"),
@@ -116,10 +119,11 @@ def passing(checked: DataFrame) -> DataFrame:
         hundredths(c("minutes")).alias("trip_duration_minutes"),
         F.to_date(c("pickup_datetime")).alias("pickup_date"),
         F.hour(c("pickup_datetime")).alias("pickup_hour"),
+        *carry,
     )
 
 
-def to_clean_types(rows: DataFrame) -> DataFrame:
+def to_clean_types(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Cast passing rows to the cleaned layout: smallint zones and hour, decimal measures.
 
     A value that does not fit its type becomes null here; the fact contract check reports such rows and the load
@@ -139,7 +143,8 @@ def to_clean_types(rows: DataFrame) -> DataFrame:
         c("trip_duration_minutes").try_cast(AMOUNT_TYPE).alias("trip_duration_minutes"),
         c("pickup_date"),
         c("pickup_hour").cast("smallint").alias("pickup_hour"),
-    ).select(*CLEAN_COLUMNS)
+        *carry,
+    ).select(*CLEAN_COLUMNS, *carry)
 
 
 def clean_trips(raw: DataFrame, max_miles: float = MAX_MILES, max_minutes: float = MAX_MINUTES) -> DataFrame:

@@ -7,9 +7,11 @@ pass a ReportFilter to the functions in ridelake.operators.reports for a filtere
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.operators import cleaning, contract, display, reconcile, reports, staging
+from ridelake.operators import cleaning, contract, corrections, demand, display, reconcile, reports, staging
 from ridelake.operators.dashboard import dashboard_panels
 from ridelake.operators.filters import ALL_TRIPS, ReportFilter, resolve_filter
 from ridelake.sources import profile
@@ -228,7 +230,15 @@ def licence_daily_share(spark: SparkSession, data_dir: str, flt: ReportFilter =
     return reports.licence_daily_share(_fact(spark, data_dir), flt)
 
 
-def fact_partition_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    from ridelake.operators.layout import partition_layout
+def rider_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.rider_wait_times(TripFolder(data_dir).read(spark, RAW_TABLE))
+
+
+def forecast_zone_demand(spark: SparkSession, data_dir: str, first_day: dt.date | None = None) -> DataFrame:
+    return demand.forecast_zone_demand(_fact(spark, data_dir), first_day)
+
 
-    return partition_layout(TripFolder(data_dir).read(spark, FACT_TABLE))
+def resolve_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly trips and their later text delivery as one row per trip, on the latest known tip and pay."""
+    later = raw_source.trip_columns(TripFolder(data_dir).read(spark, TEXT_FEED_TABLE), carry=("delivered_at",))
+    return corrections.settled_trips(_raw(spark, data_dir), later)

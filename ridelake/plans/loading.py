@@ -213,8 +213,11 @@ def replay_staged_batches(spark: SparkSession, tables: TripTables, now: dt.datet
     bad = staged.where(null_required()).limit(1).count()
     if bad:
         raise FactContractViolation("fact contract violated: a staged row has a null in a required column")
+    # These rows have distinct keys that the fact table lacks, so they are appended as they are.
     rows = staging.unmerged_staged_trips(staged, read_fact(spark, tables))
-    inserted = insert_absent(spark, rows, tables, when)
+    written = Observation("inserted")
+    append_fact_rows(rows.withColumn("ingested_at", timestamp_literal(when)), tables, written)
+    inserted = _count(written)
     for b in batches:
         purge_batch(spark, tables, b)
     record_run(spark, tables, "replay", ",".join(batches), 0, 0, inserted, when)
@@ -233,8 +236,6 @@ def adopt_staging_rows(spark: SparkSession, tables: TripTables, staging_rows: Da
     append_staging_rows(staging_rows, tables)
 
 
-
-
 def import_staging_text(
     spark: SparkSession, tables: TripTables, folder: str, now: dt.datetime | None = None
 ) -> dt.datetime:

@@ -3,7 +3,7 @@
 The bulk-load format is tab separated with no header, ``\\N`` for null, timestamps as 'YYYY-MM-DD HH:MM:SS' with
 '.ffffff' only when the fraction is not zero, decimals with exactly two places and text quoted only when it holds
 a tab, quote, newline or backslash (inner quotes doubled). Lines are built with Spark expressions and written by
-every task in parallel; reading them back is Spark's CSV reader with the matching options.
+every task in parallel.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,7 +35,12 @@ def write_csv_file(df: DataFrame, folder: str, file_name: str) -> str:
     if fs.exists(target_path):
         raise FileExistsError(target)
     work = f"{folder.rstrip('/')}/_writing_{uuid.uuid4().hex}"
-    display_safe(df).coalesce(1).write.option("header", True).csv(work)
+    # The report is read twice: for the size of its integers, and to be written.
+    report = df.persist()
+    try:
+        display_safe(report).coalesce(1).write.option("header", True).csv(work)
+    finally:
+        report.unpersist()
     work_path, _ = hadoop_path(spark, work)
     parts = [s.getPath() for s in fs.listStatus(work_path) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
@@ -84,7 +89,26 @@ def write_staging_text(staged: DataFrame, folder: str) -> None:
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.text(folder).withColumnRenamed("value", "line")
+    """The bulk-load lines of a folder, one row per staged row, also where a quoted value holds line breaks.
+
+    Such a value leaves lines with an odd number of quotes. Only if there are any are the pieces put together again: each
+    file's lines are then taken in order by one task, which sorts on disk where memory is short.
+    """
+    quotes = F.length("line") - F.length(F.replace("line", F.lit('"')))
+    files = spark.read.option("lineSep", "\n").text(folder)
+    lines = files.select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("at"),
+    )
+    if not lines.where(quotes % 2 == 1).isEmpty():
+        before = Window.partitionBy("file").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+        begins = (F.coalesce(F.sum(quotes).over(before), F.lit(0)) % 2 == 0).cast("int")
+        numbered = lines.withColumn("begins", begins).withColumn("row", F.sum("begins").over(Window.partitionBy("file").orderBy("at")))
+        pieces = F.sort_array(F.collect_list(F.struct("at", "line")))
+        lines = numbered.groupBy("file", "row").agg(F.array_join(F.transform(pieces, lambda p: p.line), "\n").alias("line"))
+    # Files from other systems may end their lines with a carriage return; one that belongs to a value is in quotes.
+    return lines.select(F.regexp_replace("line", "\r$", "").alias("line"))
 
 
 def strict_cast(c: Column, data_type: T.DataType, name: str) -> Column:
@@ -114,11 +138,11 @@ def parse_staging_text(spark: SparkSession, folder: str, loaded_at: dt.datetime)
     Lines are split into fields with a regular expression that honours quoting, so an empty field stays the
     empty string and only an unquoted \\N is null. A line with the wrong number of fields, or a value that does not
     fit its column (an 11-character licence, a zone beyond smallint, bad text), fails the job that consumes the
-    rows, so an import writes nothing or everything. Text values holding a line break are not supported.
+    rows, so an import writes nothing or everything.
     """
     text_fields = [f for f in STAGING_SCHEMA.fields if f.name != "loaded_at"]
-    lines = spark.read.text(folder).where(F.col("value") != "")
-    fields = F.regexp_extract_all(F.col("value"), F.lit(_FIELD), 1)
+    lines = read_lines(spark, folder).where(F.col("line") != "")
+    fields = F.regexp_extract_all(F.col("line"), F.lit(_FIELD), 1)
     checked = F.when(
         F.size(fields) == len(text_fields), fields
     ).otherwise(F.raise_error(F.lit(f"a bulk-load line does not have {len(text_fields)} fields")))

@@ -44,9 +44,9 @@ def _normalise_column(df: DataFrame, field: T.StructField) -> Column:
     return c.cast(field.dataType).alias(name)
 
 
-def trip_columns(df: DataFrame) -> DataFrame:
-    """Project any raw trip DataFrame onto the eight canonical trip columns and types."""
-    return df.select(*[_normalise_column(df, f) for f in RAW_TRIP_SCHEMA.fields])
+def trip_columns(df: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Project any raw trip DataFrame onto the eight canonical trip columns and types, and columns to carry along."""
+    return df.select(*[_normalise_column(df, f) for f in RAW_TRIP_SCHEMA.fields], *carry)
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:

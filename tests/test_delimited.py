@@ -60,6 +60,17 @@ def test_round_trip_through_text(spark, tables, scratch):
     assert {r.loaded_at for r in got.collect()} == {when}
 
 
+def test_line_breaks_in_text_survive(spark, tables, scratch):
+    # Made-up licences whose text breaks lines and looks like further lines.
+    odd = ["a\nb", "\n\n", "x\r", "\r\ny", '"\n"', "\\N", "plain", "a\n\nb\n", ""]
+    one = odd_staging(spark).where("trip_key = 2").drop("hvfhs_license_num")
+    src = one.withColumn("hvfhs_license_num", F.explode(F.array(*map(F.lit, odd)))).select(*STAGING_COLUMNS).coalesce(2)
+    write_staging_text(src, scratch + "/tsv")
+    assert multiset(read_lines(spark, scratch + "/tsv").collect()) == multiset(staging_lines(src).collect())
+    import_staging_text(spark, tables, scratch + "/tsv")
+    assert sorted(r.hvfhs_license_num for r in read_staging(spark, tables).collect()) == sorted(odd)
+
+
 def test_round_trip_of_the_staging_table(spark, sf001, tables, scratch):
     src = TripFolder(sf001).staging(spark)
     write_staging_text(src, scratch + "/tsv")
