@@ -2,6 +2,7 @@
 
     python -m ridelake load --location WAREHOUSE SOURCE [SOURCE ...]
     python -m ridelake replay --location WAREHOUSE
+    python -m ridelake compact --location WAREHOUSE
     python -m ridelake runs --location WAREHOUSE
     python -m ridelake stream --location WAREHOUSE --checkpoint DIR SOURCE_DIR
     python -m ridelake report daily_metrics --location WAREHOUSE [--start D --end D --hours 7 9 --licence HV0003]
@@ -67,6 +68,10 @@ def _parser() -> argparse.ArgumentParser:
     replay = sub.add_parser("replay", help="merge batches stranded in staging, then purge them")
     tables_args(replay)
 
+    compact = sub.add_parser("compact", help="merge the fact table's small files, day by day")
+    tables_args(compact)
+    compact.add_argument("--file-mb", type=int, default=256)
+
     runs = sub.add_parser("runs", help="show the run log: rows read, kept and inserted per load")
     tables_args(runs)
     runs.add_argument("--rows", type=int, default=50)
@@ -117,6 +122,10 @@ def main(argv: list[str] | None = None) -> int:
         from ridelake.plans.loading import replay_staged_batches
 
         print(f"Replayed. Inserted={replay_staged_batches(spark, tables):,}")
+    elif args.command == "compact":
+        from ridelake.plans.compaction import compact_fact
+
+        print(f"Compacted days: {len(compact_fact(spark, tables, args.file_mb << 20)):,}")
     elif args.command == "runs":
         newest_runs(spark, tables).show(args.rows, truncate=False)
     elif args.command == "stream":

@@ -1,7 +1,7 @@
 """Physical layout of the fact table: how many files and bytes hold each pickup date.
 
 Many small incremental loads leave many small files per day, which slows every scan; this report shows where.
-It reads only Spark's file metadata columns and the partition column, never row values.
+It reads only file footers and the dates in the files' paths, never trip rows.
 """
 
 from __future__ import annotations
@@ -9,20 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.sources.profile import file_footers, stored_files
+
 
 def partition_layout(fact: DataFrame) -> DataFrame:
-    """Per pickup date: rows, the files holding them and those files' total size in bytes."""
-    per_file = fact.select(
-        "pickup_date",
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_size").alias("file_size"),
-    ).groupBy("pickup_date", "file_path").agg(F.count(F.lit(1)).alias("n"), F.max("file_size").alias("size"))
+    """Per pickup date of a table partitioned by it: rows, the files holding them and those files' total size in bytes."""
+    files = file_footers(fact.sparkSession, stored_files(fact))
+    day = F.regexp_extract("file_path", "/pickup_date=([0-9-]+)/", 1).cast("date").alias("pickup_date")
     return (
-        per_file.groupBy("pickup_date")
-        .agg(
-            F.sum("n").cast("bigint").alias("rows"),
-            F.count(F.lit(1)).cast("bigint").alias("files"),
-            F.sum("size").cast("bigint").alias("bytes"),
-        )
+        files.where("rows > 0")
+        .groupBy(day)
+        .agg(F.sum("rows").alias("rows"), F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
         .orderBy("pickup_date")
     )

@@ -137,8 +137,16 @@ def approx_distinct_routes_by_day(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, flt: ReportFilter = ALL_TRIPS) -> DataFrame:
-    """Every dashboard panel for one filter, as (panel, position, row) with each row as JSON text."""
-    return dashboard_panels(_fact(spark, data_dir), flt).as_rows()
+    """Every dashboard panel for one filter, as (panel, row) with each row as JSON text.
+
+    The panels are read here, so that the aggregate they share can be released: a row per day and some top lists.
+    """
+    panels = dashboard_panels(_fact(spark, data_dir), flt)
+    try:
+        rows = panels.as_rows()
+        return spark.createDataFrame(rows.collect(), rows.schema)
+    finally:
+        panels.release()
 
 
 def fact_scalar_query(

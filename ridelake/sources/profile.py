@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 SCALE_THRESHOLD_ROWS = 2_000_000
 
 PROFILE_SCHEMA = (
-    "file_path string, file_name string, rows bigint, row_groups int, first_group_rows bigint, columns array<string>, layout string"
+    "file_path string, file_name string, bytes bigint, rows bigint, row_groups int, first_group_rows bigint, columns array<string>, layout string"
 )
 
 
@@ -46,20 +46,20 @@ def _footer_reader():
         import pyarrow.parquet as pq
 
         def open_file(address: str):
-            if address.startswith("/"):
-                return pq.ParquetFile(address)
-            fs, path = pafs.FileSystem.from_uri(address)
-            return pq.ParquetFile(fs.open_input_file(path))
+            fs, path = (pafs.LocalFileSystem(), address) if address.startswith("/") else pafs.FileSystem.from_uri(address)
+            return fs.open_input_file(path)
 
         for batch in batches:
             out = []
             for uri, address in zip(batch["file_path"], batch["address"]):
-                pf = open_file(address)
+                file = open_file(address)
+                pf = pq.ParquetFile(file)
                 meta = pf.metadata
                 out.append(
                     {
                         "file_path": uri,
                         "file_name": pp.basename(uri),
+                        "bytes": file.size(),
                         "rows": int(meta.num_rows),
                         "row_groups": int(meta.num_row_groups),
                         "first_group_rows": int(meta.row_group(0).num_rows) if meta.num_row_groups else 0,
@@ -67,18 +67,23 @@ def _footer_reader():
                         "layout": ";".join(f"{f.name}:{f.type}" for f in pf.schema_arrow),
                     }
                 )
-            yield pds.DataFrame(out, columns=["file_path", "file_name", "rows", "row_groups", "first_group_rows", "columns", "layout"])
+            yield pds.DataFrame(out, columns=["file_path", "file_name", "bytes", "rows", "row_groups", "first_group_rows", "columns", "layout"])
 
     return read_footers
 
 
 def source_files(spark: SparkSession, path: str) -> list[str]:
     """The data files of a Parquet source; a missing path is an error."""
-    return sorted(map(unquote, spark.read.parquet(path).inputFiles()))
+    return stored_files(spark.read.parquet(path))
+
+
+def stored_files(table: DataFrame) -> list[str]:
+    """The files that a table is read from, as Spark's file index lists them."""
+    return sorted(map(unquote, table.inputFiles()))
 
 
 def file_footers(spark: SparkSession, files: list[str]) -> DataFrame:
-    """Footer facts of the given files, read on the executors: path, name, rows, row groups, columns, layout."""
+    """Footer facts of the given files, read on the executors: path, name, size, rows, row groups, columns, layout."""
     slices = max(1, min(len(files), spark.sparkContext.defaultParallelism))
     listing = spark.createDataFrame([(f, store_address(f)) for f in files], "file_path string, address string").repartition(slices)
     return listing.mapInPandas(_footer_reader(), PROFILE_SCHEMA)

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.sources.compacted import follow_compactions
 from ridelake.sources.fs import make_dirs
 from ridelake.schemas import FACT_COLUMNS, FACT_SCHEMA, STAGING_COLUMNS, STAGING_SCHEMA, ddl
 
@@ -59,6 +60,10 @@ class TripTables:
     def fact_path(self) -> str:
         return f"{self.location.rstrip('/')}/{self.fact}"
 
+    @property
+    def compacted_path(self) -> str:
+        return f"{self.fact_path}_compacted"
+
     @property
     def staging_path(self) -> str:
         return f"{self.location.rstrip('/')}/{self.staging}"
@@ -103,6 +108,7 @@ def ensure_tables(spark: SparkSession, tables: TripTables) -> None:
         (tables.runs_name, tables.runs_path),
     ):
         _check_location(spark, name, path)
+    follow_compactions(spark, tables.fact_name, tables.compacted_path)
 
 
 def _plain(path: str) -> str:
