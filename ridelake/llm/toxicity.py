@@ -1,4 +1,4 @@
-"""Score the toxicity of documents with logistic regression over hashed words, word pairs and skip-grams.
+"""Score the toxicity of documents with logistic regression over hashed words, their beginnings, word pairs and skip-grams.
 
 The weights are learnt with FTRL-proximal steps: each feature has its own learning rate, and an L1 penalty leaves the
 weight of most features at exactly zero, so that a model is a short list of numbers.
@@ -22,10 +22,12 @@ FOLD = np.array([c if bytes([c]).isalnum() or c > 127 else 32 for c in bytes(ran
 # A random number for each byte value at each of the first places of a word; a word's hash is their sum.
 PLACES = 64
 RANDOM = np.random.default_rng(7).integers(0, 2**64, (PLACES, 256), np.uint64)
+# Bytes of a word's beginning, which its inflected and compound forms have in common.
+STEM = 5
 
 
-def word_hashes(documents: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """(hashes of all words in order, the document of each)."""
+def word_hashes(documents: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hashes of all words in order, hashes of their beginnings, the document of each)."""
     raw = FOLD[np.frombuffer(b"\n".join([*documents, b""]), np.uint8)]
     edge = np.diff(np.r_[False, raw != 32].astype(np.int8))
     starts, ends = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
@@ -33,14 +35,19 @@ def word_hashes(documents: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     inside = np.flatnonzero(raw != 32)
     place = np.minimum(inside - np.repeat(starts, sizes), PLACES - 1)
     mixed = RANDOM[place, raw[inside]]
-    hashes = np.add.reduceat(mixed, np.cumsum(sizes) - sizes) if len(starts) else mixed
-    return hashes, np.searchsorted(np.cumsum([len(d) + 1 for d in documents]), starts, side="right")
+    doc = np.searchsorted(np.cumsum([len(d) + 1 for d in documents]), starts, side="right")
+    if not len(starts):
+        return mixed, mixed, doc
+    first = np.cumsum(sizes) - sizes
+    whole = np.add.reduceat(mixed, first)
+    mixed[place >= STEM] = 0
+    return whole, np.add.reduceat(mixed, first), doc
 
 
 def features(documents: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """(feature numbers, the document of each): words, neighbouring words, and words with one between them."""
-    word, doc = word_hashes(documents)
-    found, docs = [word], [doc]
+    """(feature numbers, the document of each): words, their beginnings, neighbouring words, and words with one between them."""
+    word, stem, doc = word_hashes(documents)
+    found, docs = [word, stem], [doc, doc]
     for gap, factor in ((1, 0x9E3779B97F4A7C15), (2, 0xC2B2AE3D27D4EB4F)):
         same = doc[gap:] == doc[:-gap]
         found.append((word[:-gap] * np.uint64(factor) + word[gap:])[same])
