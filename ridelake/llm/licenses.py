@@ -3,7 +3,8 @@
 Every run of three words of every document is joined with the same runs of the known licence texts. A hit votes for a
 diagonal: the word of the document at which the licence text would begin. A text that stands there word for word gives
 all its votes to one diagonal; where words were added or left out, they spread over neighbouring diagonals, which are
-merged before the share of votes is checked.
+merged before the share of votes is checked. Notices of related licences differ in a few words only, so a notice also
+needs a hit on a run that no other licence's text has.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridelake.llm.license_notices import all_notices
 from ridelake.llm.tables import text_rows
 
 # (label, phrase): short phrases that count wherever their words stand consecutively.
@@ -19,16 +21,8 @@ PHRASES = [
     ("apache-2", "apache license version 2"),
     ("cc-by-nc", "cc by nc"),
 ]
-# (label, text): opening words of licence notices, which may be quoted with small changes.
-NOTICES = [
-    ("apache-2", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that"),
-    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
-    ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated"),
-    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-    ("unlicense", "this is free and unencumbered software released into the public domain"),
-]
+# (label, text): licence statements, notices and paragraphs, which may be quoted with small changes.
+NOTICES = all_notices()
 RUN = 3
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -44,13 +38,16 @@ def with_runs(rows: DataFrame) -> DataFrame:
 
 
 def known_runs(spark: SparkSession, phrases: list[tuple[str, str]], notices: list[tuple[str, str]]) -> DataFrame:
-    """(template, label, phrase, total, at, run): the runs of the known texts and where they stand in them."""
+    """(template, label, phrase, total, at, run, own): the runs of the known texts, where they stand in them, and
+    whether only this licence has them."""
     known = [(i, label, i < len(phrases), text) for i, (label, text) in enumerate([*phrases, *notices])]
     for *_, text in known:
         if len(text.split()) < RUN:
             raise ValueError(f"a known text needs at least {RUN} words: {text}")
     rows = with_runs(spark.createDataFrame(known, "template int, label string, phrase boolean, text string"))
-    return rows.select("template", "label", "phrase", F.size("runs").alias("total"), F.posexplode("runs").alias("at", "run"))
+    runs = rows.select("template", "label", "phrase", F.size("runs").alias("total"), F.posexplode("runs").alias("at", "run"))
+    same = Window.partitionBy("run")
+    return runs.withColumn("own", F.min("label").over(same) == F.max("label").over(same))
 
 
 def license_statements(
@@ -64,23 +61,24 @@ def license_statements(
 
     n_words; n_base, first_word and last_word: how often phrases occur, and where the first and last begin (words from
     0, null if none); base_labels: the licences of these phrases; labels: also those of notices with at least
-    least_share of their runs on diagonals no more than slack apart; score: the largest share found, 1 for a phrase.
+    least_share of their runs on diagonals no more than slack apart, one of them their licence's own; score: the largest share found, 1 for a phrase.
     Null texts have no words.
     """
     rows = with_runs(text_rows(docs))
     runs = rows.select("row", "doc_id", "n_words", F.posexplode_outer("runs").alias("place", "run"))
-    # A few hundred rows that don't depend on the data.
+    # Some ten thousand rows that don't depend on the data.
     known = F.broadcast(known_runs(docs.sparkSession, phrases, notices))
     document, template = ["row", "doc_id", "n_words"], ["template", "label", "phrase", "total"]
     votes = runs.join(known, "run", "left").groupBy(*document, *template, (F.col("place") - F.col("at")).alias("diagonal"))
-    votes = votes.agg(F.count("template").alias("votes"))
+    votes = votes.agg(F.count("template").alias("votes"), F.max("own").alias("own"))
     along = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > slack, F.lit(False)).cast("int")
     whole = F.when(F.col("phrase") & (F.col("votes") == F.col("total")), F.col("diagonal").cast("bigint"))
     bands = votes.withColumn("apart", apart).withColumn("band", F.sum("apart").over(along)).groupBy(*document, *template, "band").agg(
-        F.count(whole).alias("n"), F.min(whole).alias("first"), F.max(whole).alias("last"), F.sum("votes").alias("votes"))
-    share = F.when(F.col("phrase"), F.when(F.col("n") > 0, 1.0)).when(F.col("votes") >= F.col("total"), 1.0)
-    share = share.when(F.col("votes") >= least_share * F.col("total"), F.col("votes") / F.col("total"))
+        F.count(whole).alias("n"), F.min(whole).alias("first"), F.max(whole).alias("last"), F.sum("votes").alias("votes"),
+        F.max("own").alias("own"))
+    enough = F.col("own") & (F.col("votes") >= least_share * F.col("total"))
+    share = F.when(F.col("phrase"), F.when(F.col("n") > 0, 1.0)).when(enough, F.least(F.col("votes") / F.col("total"), F.lit(1.0)))
     labels = lambda found: F.array_join(F.sort_array(F.collect_set(F.when(found, F.col("label")))), ",")
     return bands.withColumn("share", share).groupBy(*document).agg(
         F.sum("n").alias("n_base"),

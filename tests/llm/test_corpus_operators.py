@@ -217,6 +217,27 @@ def test_licence_notices_with_changed_words(spark):
     assert (one.labels, one.base_labels, two.labels, two.score) == ("mit", "", "", 0.0) and 0.6 <= one.score < 1
 
 
+def test_short_statements_and_later_paragraphs_of_licences(spark):
+    texts = {
+        "This work is licensed under the GNU General Public License, version 3.": "gpl",
+        "Released under the GNU Lesser General Public License.": "lgpl",
+        "You can redistribute it and/or modify it under the terms of the GNU Affero General Public License": "agpl",
+        "Licensed under the BSD 3-Clause License": "bsd",
+        "Licensed under the Mozilla Public License 2.0": "mpl-2",
+        "This text is available under the Creative Commons Attribution-ShareAlike 4.0 License": "cc-by-sa",
+        "SPDX-License-Identifier: GPL-2.0-only": "gpl",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.": "mit",
+        "You must cause any modified files to carry prominent notices stating that You changed the files; and You must retain, in the Source form "
+        "of any Derivative Works that You distribute, all copyright, patent, trademark, and attribution notices from the Source form of the Work": "apache-2",
+        "The GNU General Public License was written by lawyers.": "",
+    }
+    for name, label in (("gpl-2", "gpl"), ("gpl-3", "gpl"), ("lgpl-2.1", "lgpl"), ("apache-2", "apache-2"), ("mpl-2", "mpl-2")):
+        with open(os.path.join(os.path.dirname(licenses.__file__), "license_texts", f"{name}.txt")) as f:
+            texts[f.read()] = label
+    found = licenses.license_statements(spark.createDataFrame([(i, t, 1, 1) for i, t in enumerate(texts)], DOCS))
+    assert [r.labels for r in found.orderBy("doc_id").collect()] == list(texts.values())
+
+
 def test_classifiers_on_held_out_documents(spark):
     # Made-up texts: shouted ones are of low quality, and "rotten fool" stands for an insult.
     draw, rows, labels = random.Random(4), [], []
