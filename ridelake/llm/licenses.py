@@ -2,9 +2,9 @@
 
 Every run of three words of every document is joined with the same runs of the known licence texts. A hit votes for a
 diagonal: the word of the document at which the licence text would begin. A text that stands there word for word gives
-all its votes to one diagonal; where words were added or left out, they spread over neighbouring diagonals, which are
-merged before the share of votes is checked. Notices of related licences differ in a few words only, so a notice also
-needs a hit on a run that no other licence's text has.
+all its votes to one diagonal; where words were added or left out, they spread over neighbouring diagonals. These are
+merged, and then the share of the licence text's runs that were hit is checked. Notices of related licences differ in a
+few words only, so a notice also needs a hit on a run that no other licence's text has.
 """
 
 from __future__ import annotations
@@ -69,16 +69,19 @@ def license_statements(
     # Some ten thousand rows that don't depend on the data.
     known = F.broadcast(known_runs(docs.sparkSession, phrases, notices))
     document, template = ["row", "doc_id", "n_words"], ["template", "label", "phrase", "total"]
-    votes = runs.join(known, "run", "left").groupBy(*document, *template, (F.col("place") - F.col("at")).alias("diagonal"))
-    votes = votes.agg(F.count("template").alias("votes"), F.max("own").alias("own"))
-    along = Window.partitionBy("row", "template").orderBy("diagonal")
+    hits = runs.join(known, "run", "left").select(*document, *template, (F.col("place") - F.col("at")).alias("diagonal"), "at", "own")
+    # Besides the hits, one row per document is left of all runs without any.
+    hits = hits.distinct()
+    along, same = Window.partitionBy("row", "template").orderBy("diagonal"), Window.partitionBy("row", "template", "diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > slack, F.lit(False)).cast("int")
-    whole = F.when(F.col("phrase") & (F.col("votes") == F.col("total")), F.col("diagonal").cast("bigint"))
-    bands = votes.withColumn("apart", apart).withColumn("band", F.sum("apart").over(along)).groupBy(*document, *template, "band").agg(
-        F.count(whole).alias("n"), F.min(whole).alias("first"), F.max(whole).alias("last"), F.sum("votes").alias("votes"),
-        F.max("own").alias("own"))
-    enough = F.col("own") & (F.col("votes") >= least_share * F.col("total"))
-    share = F.when(F.col("phrase"), F.when(F.col("n") > 0, 1.0)).when(enough, F.least(F.col("votes") / F.col("total"), F.lit(1.0)))
+    begins = F.col("phrase") & (F.col("at") == 0) & (F.count("at").over(same) == F.col("total"))
+    hits = hits.withColumn("apart", apart).withColumn("whole", F.when(begins, F.col("diagonal").cast("bigint")))
+    # A place of the known text counts once, however often the document repeats it.
+    bands = hits.withColumn("band", F.sum("apart").over(along)).groupBy(*document, *template, "band").agg(
+        F.count("whole").alias("n"), F.min("whole").alias("first"), F.max("whole").alias("last"),
+        F.count_distinct("at").alias("places"), F.max("own").alias("own"))
+    enough = F.col("own") & (F.col("places") >= least_share * F.col("total"))
+    share = F.when(F.col("phrase"), F.when(F.col("n") > 0, 1.0)).when(enough, F.col("places") / F.col("total"))
     labels = lambda found: F.array_join(F.sort_array(F.collect_set(F.when(found, F.col("label")))), ",")
     return bands.withColumn("share", share).groupBy(*document).agg(
         F.sum("n").alias("n_base"),

@@ -238,6 +238,13 @@ def test_short_statements_and_later_paragraphs_of_licences(spark):
     assert [r.labels for r in found.orderBy("doc_id").collect()] == list(texts.values())
 
 
+def test_repeated_words_do_not_add_up_to_a_notice(spark):
+    rows = [(1, "gnu general public license " * 10, 1, 1), (2, "", 1, 1)]
+    notices = [("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license")]
+    one, two = licenses.license_statements(spark.createDataFrame(rows, DOCS), notices=notices).orderBy("doc_id").collect()
+    assert (one.labels, one.score, two.labels) == ("", 0.0, "")
+
+
 def test_classifiers_on_held_out_documents(spark):
     # Made-up texts: shouted ones are of low quality, and "rotten fool" stands for an insult.
     draw, rows, labels = random.Random(4), [], []
