@@ -32,6 +32,8 @@ NUMBERS = re.compile(
     r"|(?P<card>\d(?:[ -]?\d){12,18})"
     r")(?![\w-]|\.\d)"
 )
+# Usual forms of card numbers, which are told from other digits beside them.
+CARD_GROUPS = re.compile(r"(?<!\d)(?:\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{4,5}|\d{13,19})(?!\d)")
 MAIL = re.compile(r"(?P<mail>[A-Za-z0-9][A-Za-z0-9._%+-]*)(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})")
 SECRET = re.compile(r"(?<![0-9A-Za-z])(?P<secret>[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])")
 
@@ -67,6 +69,16 @@ def check_digit(digits: str) -> str:
     return str(-sum(d - 9 * (d > 9) for d in doubled) % 10)
 
 
+def card_span(text: str) -> tuple[int, int] | None:
+    """Where a valid card number stands among digits: one in a usual form, or else the longest from the first digit on."""
+    usual = [m.span() for i in range(len(text)) if (m := CARD_GROUPS.match(text, i))]
+    for start, end in [*usual, *((0, m.end()) for m in reversed(list(re.finditer(r"\d+", text))))]:
+        digits = re.sub(r"\D", "", text[start:end])
+        if len(digits) >= 13 and check_digit(digits[:-1]) == digits[-1]:
+            return start, end
+    return None
+
+
 def _spelled(text: str, alphabets: list[str], move: Callable[[int, int], int]) -> str:
     """Permute the characters that belong to an alphabet, each within its own; others stay."""
     own = [next((a for a in alphabets if c in a), None) for c in text]
@@ -88,12 +100,20 @@ def pseudonym(kind: str, text: str, key: bytes, back: bool = False) -> str | Non
     """The value's pseudonym (or, with back, the value of a pseudonym); None if it isn't valid for its kind."""
     move = lambda value, size: permute(value, size, key, kind, back)
     if kind == "card":
-        digits = re.sub(r"\D", "", text)
-        if check_digit(digits[:-1]) != digits[-1]:
+        span = card_span(text)
+        if span is None:
             return None
-        found = str(move(int(digits[:-1]), 10 ** (len(digits) - 1))).zfill(len(digits) - 1)
-        rest = iter(found + check_digit(found))
-        return re.sub(r"\d", lambda _: next(rest), text)
+        start, end = span
+        digits = re.sub(r"\D", "", text[start:end])
+        value = int(digits[:-1])
+        while True:
+            value = move(value, 10 ** (len(digits) - 1))
+            found = str(value).zfill(len(digits) - 1)
+            rest = iter(found + check_digit(found))
+            changed = text[:start] + re.sub(r"\d", lambda _: next(rest), text[start:end]) + text[end:]
+            # The pseudonym has to be found at the same place, so that it can be undone.
+            if card_span(changed) == span:
+                return changed
     if kind == "date":
         form = "%Y-%m-%d" if "-" in text else "%m/%d/%Y"
         try:
@@ -134,7 +154,15 @@ def replacer(key: bytes, back: bool = False) -> Callable[[str], tuple[str, list[
 
         if "@" in text:
             text = MAIL.sub(change, text)
-        return NUMBERS.sub(change, SECRET.sub(change, text)), kinds
+        text = SECRET.sub(change, text)
+        parts, at = [], 0
+        while match := NUMBERS.search(text, at):
+            # Digits after a card number may begin another value.
+            span = card_span(match[0]) if match.lastgroup == "card" else None
+            end = match.start() + span[1] if span else match.end()
+            parts += text[at:match.start()], change(match)[:span and span[1]]
+            at = end
+        return "".join([*parts, text[at:]]), kinds
 
     return replace
 

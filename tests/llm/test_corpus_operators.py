@@ -281,6 +281,22 @@ def test_pseudonyms_keep_format_and_can_be_undone(spark):
     assert pseudonyms.replacer(key, back=True)(one.text)[0] == text
 
 
+def test_card_numbers_beside_other_digits():
+    replace, undo = pseudonyms.replacer(b"test"), pseudonyms.replacer(b"test", back=True)
+    # Made-up card data: security codes, expiry dates and a number of items beside test card numbers.
+    card = "4111 1111 1111 1111"
+    alone = replace(card)[0]
+    for form in ("{} 123", "{} 12/27", "{}-1", "3 {}", "{} 7 items"):
+        text, kinds = replace(form.format(card))
+        assert (text, kinds) == (form.format(alone), ["card"]) and undo(text)[0] == form.format(card)
+    text, kinds = replace(card + " 12/27/2030")
+    assert kinds == ["card", "date"] and "12/27/2030" not in text and undo(text)[0] == card + " 12/27/2030"
+    for i in range(300):
+        body = f"{4111 + i} 1111 1111 1111 {i % 100:02}"
+        for long in (body + pseudonyms.check_digit(body.replace(" ", "")), f"41111 {i:05} 111111 {i}"):
+            assert undo(replace(long)[0])[0] == long
+
+
 def test_captures_are_judged_by_the_lists_of_their_day(spark):
     day = lambda d: dt.datetime(2025, 1, d)
     changes = [("spam", "Bad.example", day(5), True), ("spam", "bad.example", day(10), False), ("spam", "bad.example", day(20), True),
