@@ -21,12 +21,22 @@ from ridelake.llm.tables import slices, text_rows
 
 ROUNDS = 10
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
+# A slashed date is read month first where that is a date.
+DATE_FORMS = ["%Y-%m-%d", "%m/%d/%Y", "%d/%m/%Y"]
 ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
 HEX = ["0123456789abcdef", "0123456789ABCDEF"]
 
+# After the country code: 3-3-4 digits, pairs at the end, two or three groups, or none. Pairs and groups need separators.
+ABROAD = (r"\+\d{1,3}(?:[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}"
+          r"|[ .-]?(?:\(0\)[ .-]?)?(?:\(\d{1,5}\)|\d{1,3})(?:[ .-]\d{2,3})?(?:[ .-]\d\d){2,4}"
+          r"|[ .-]?(?:\(0\)[ .-]?)?(?:\(\d{1,5}\)|\d{2,5})[ .-]\d{3,4}[ .-]\d{3,4}"
+          r"|[ .-]?(?:\(0\)[ .-]?)?(?:\(\d{1,5}\)|\d{2,5})[ .-]\d{5,8}|[ .-]?\d{7,12})")
+# Within a country: 3-3-4 digits, or a 0 in front. Four more digits after the latter make it a card number.
+AT_HOME = (r"(?:1[ .-])?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+           r"|(?:\(0\d{1,4}\)|0\d{1,4})(?:[ .-]\d{3,4}[ .-]\d{3,4}|[ /-]\d{5,8}|(?:[ .-]\d\d){3,4})(?![ -]?\d{4})")
 NUMBERS = re.compile(
     r"(?<![\w.+-])(?:"
-    r"(?P<phone>\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4})"
+    rf"(?P<phone>{ABROAD}|{AT_HOME})"
     r"|(?P<date>\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})"
     r"|(?P<address>\d{1,3}(?:\.\d{1,3}){3})"
     r"|(?P<card>\d(?:[ -]?\d){12,18})"
@@ -69,6 +79,15 @@ def check_digit(digits: str) -> str:
     return str(-sum(d - 9 * (d > 9) for d in doubled) % 10)
 
 
+def day_of(text: str, form: str) -> int | None:
+    """The day's number, or None if it isn't a date of this form between the first and the last day."""
+    try:
+        day = datetime.datetime.strptime(text, form).toordinal()
+    except ValueError:
+        return None
+    return day if FIRST_DAY <= day <= LAST_DAY else None
+
+
 def card_span(text: str) -> tuple[int, int] | None:
     """Where a valid card number stands among digits: one in a usual form, or else the longest from the first digit on."""
     usual = [m.span() for i in range(len(text)) if (m := CARD_GROUPS.match(text, i))]
@@ -115,23 +134,25 @@ def pseudonym(kind: str, text: str, key: bytes, back: bool = False) -> str | Non
             if card_span(changed) == span:
                 return changed
     if kind == "date":
-        form = "%Y-%m-%d" if "-" in text else "%m/%d/%Y"
-        try:
-            day = datetime.datetime.strptime(text, form).toordinal()
-        except ValueError:
+        form = next((f for f in DATE_FORMS if day_of(text, f)), None)
+        if form is None:
             return None
-        if not FIRST_DAY <= day <= LAST_DAY:
-            return None
-        moved = datetime.date.fromordinal(FIRST_DAY + move(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1))
-        return moved.strftime(form)
+        day = day_of(text, form) - FIRST_DAY
+        while True:
+            day = move(day, LAST_DAY - FIRST_DAY + 1)
+            moved = datetime.date.fromordinal(FIRST_DAY + day).strftime(form)
+            # A date with the day first must not turn into one that reads month first, so that it can be undone.
+            if form != DATE_FORMS[2] or not day_of(moved, DATE_FORMS[1]):
+                return moved
     if kind == "address":
         parts = [int(p) for p in text.split(".")]
         if max(parts) > 255 or any(len(p) > 1 and p[0] == "0" for p in text.split(".")):
             return None
         return ".".join(map(str, move(int.from_bytes(bytes(parts), "big"), 2**32).to_bytes(4, "big")))
     if kind == "phone":
-        country = re.match(r"\+\d{1,3}?(?=[ .(-]|\d{10}$)", text)
-        start = country.end() if country else 1
+        # The country code stays, or else the first digit, which tells the forms within a country apart.
+        country = re.match(r"\+\d{1,3}?(?=[ .(-]|\d{10}$)(?:[ .-]?\(0\))?", text)
+        start = country.end() if country else re.search(r"\d", text).end()
         return text[:start] + _spelled(text[start:], ALPHABETS[:1], move)
     if kind == "secret":
         return _spelled(text, HEX[:1] if text == text.lower() else HEX[1:], move)

@@ -297,6 +297,27 @@ def test_card_numbers_beside_other_digits():
             assert undo(replace(long)[0])[0] == long
 
 
+def test_usual_forms_of_phone_numbers_and_dates():
+    replace, undo = pseudonyms.replacer(b"test"), pseudonyms.replacer(b"test", back=True)
+    # Made-up phone numbers.
+    phones = ["(555) 123-4567", "555-123-4567", "555.123.4567", "1-800-555-0199", "+44 20 7946 0958", "+44 (0)20 7946 0958", "+442079460958",
+              "+33 1 23 45 67 89", "+49 30 1234567", "+91 98765 43210", "+34 612 345 678", "+45 12 34 56 78", "+41 44 668 18 00", "+1 (017) 555-7713",
+              "020 7946 0958", "(020) 7946 0958", "01 23 45 67 89", "030/1234567", "0171 1234567"]
+    dates = ["31/12/1999", "12/31/1999", "01/02/2003", "13/01/2020", "1999-12-31"]
+    for kind, values in (("phone", phones), ("date", dates)):
+        for value in values:
+            text, kinds = replace(f"It was {value}, they say.")
+            assert kinds == [kind] and value not in text and undo(text)[0] == f"It was {value}, they say.", value
+            assert re.sub(r"\d", "0", text) == re.sub(r"\d", "0", f"It was {value}, they say.")
+    for i in range(500):
+        text = f"{13 + i % 16}/{1 + i % 12:02}/{1950 + i % 90}, {i:03}-123-4567, 0{i} 7946 0958, +44 {i + 20} 7946 0{i:03}, (0{i}) 555-0{i:03}"
+        assert undo(replace(text)[0])[0] == text
+    cards = [f"{i:04} 1111 1111 111" for i in range(500)]
+    for card in (c + pseudonyms.check_digit(c.replace(" ", "")) for c in cards):
+        assert replace(card)[1] == ["card"] and undo(replace(card)[0])[0] == card
+    assert replace("31/31/1999, 5551234567, 10-20 of 300")[1] == []
+
+
 def test_captures_are_judged_by_the_lists_of_their_day(spark):
     day = lambda d: dt.datetime(2025, 1, d)
     changes = [("spam", "Bad.example", day(5), True), ("spam", "bad.example", day(10), False), ("spam", "bad.example", day(20), True),
