@@ -31,6 +31,8 @@ SHARD_BYTES = 4 << 20
 SHORT = 20
 # Buckets of suffixes that are sorted, and exchanged between the shards, one after another.
 BUCKETS = 2
+# Text bytes for each slot in which shards are compared; what one task holds at once grows with it.
+SLOT_BYTES = 128 << 20
 
 
 def sharded(rows: DataFrame) -> DataFrame:
@@ -255,6 +257,12 @@ def _classes(regions: DataFrame, length: int, slots: int, bucket: int) -> DataFr
     return regions.groupBy("shard").applyInArrow(classify, SENT)
 
 
+def slot_count(shards: DataFrame) -> int:
+    """As many slots as tasks, and more where a slot would get too large."""
+    size = shards.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
+    return max(tasks(shards.sparkSession), -(-size // SLOT_BYTES))
+
+
 def remove_repeats(docs: DataFrame, length: int = 50, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(doc_id, kept, removed) per document: its UTF-8 bytes without repeats, and the removed runs (start, end).
 
@@ -264,8 +272,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_column: str = "doc_id",
     """
     if length < SHORT:
         raise ValueError(f"length must be at least {SHORT} bytes")
-    slots = tasks(docs.sparkSession)
     shards = saved(sharded(text_rows(docs, id_column, text_column)), "shards")
+    slots = slot_count(shards)
     regions = saved(_regions(shards, _met(_signature_keys(shards, length, slots)), length), "regions")
     repeats = regions.where("text is null").select("shard", "starts")
     regions = regions.where("text is not null")

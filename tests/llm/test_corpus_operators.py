@@ -217,6 +217,15 @@ def test_licence_notices_with_changed_words(spark):
     assert (one.labels, one.base_labels, two.labels, two.score) == ("mit", "", "", 0.0) and 0.6 <= one.score < 1
 
 
+def test_slots_of_repeated_passages_follow_the_input(docs, monkeypatch):
+    sent, slots_of = set(), substring_dedup._signature_keys
+    monkeypatch.setattr(substring_dedup, "_signature_keys", lambda rows, length, slots: sent.add(slots) or slots_of(rows, length, slots))
+    found = [sorted(map(repr, substring_dedup.remove_repeats(docs).collect()))]
+    monkeypatch.setattr(substring_dedup, "SLOT_BYTES", 2000)
+    found.append(sorted(map(repr, substring_dedup.remove_repeats(docs).collect())))
+    assert found[0] == found[1] and min(sent) == 4 < max(sent)
+
+
 def test_short_statements_and_later_paragraphs_of_licences(spark):
     texts = {
         "This work is licensed under the GNU General Public License, version 3.": "gpl",
