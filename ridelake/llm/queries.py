@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm import decontamination, exact_dedup, licenses, packing, pseudonyms, quality, simhash, substring_dedup, toxicity
+from ridelake.llm import decontamination, exact_dedup, licenses, packing, pseudonyms, quality, quality_rules, simhash, substring_dedup, toxicity
 
 SEQUENCE_TOKENS = 4096
 # The id that ends a packed document.
@@ -92,3 +92,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(ids, 256).alias("items_sha256"),
         (hits > 0).alias("contaminated"),
     )
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, measured against those that are labelled as good."""
+    good = table(spark, data_dir, "labels").where("quality = 1")
+    return quality_rules.judged_documents(table(spark, data_dir, "documents"), good)
