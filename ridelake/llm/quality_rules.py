@@ -90,7 +90,8 @@ def judged_documents(docs: DataFrame, trusted_ids: DataFrame, threshold: float =
     """
     rows = text_rows(docs).select("doc_id", "text")
     trusted = trusted_ids.select(F.col("doc_id").cast("bigint")).distinct().withColumn("trusted", F.lit(True))
-    ratios = log_ratios(bucket_counts(rows.join(trusted, "doc_id", "left")))
+    # One plan at every size: the texts pass one shuffle, and neither side has to fit in memory.
+    ratios = log_ratios(bucket_counts(rows.join(trusted.hint("merge"), "doc_id", "left")))
     # The optimizer turns the text into a constant array.
     ratio = F.split(F.lit(" ".join(map(repr, ratios))), " ").cast("array<double>")
     total = lambda hashes: F.aggregate(hashes, F.lit(0.0), lambda s, h: s + F.get(ratio, bucket(h)))
