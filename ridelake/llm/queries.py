@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm import decontamination, exact_dedup, licenses, packing, pseudonyms, quality, quality_rules, simhash, substring_dedup, toxicity
+from ridelake.llm import (decontamination, exact_dedup, licenses, packing, pseudonyms, quality, quality_rules, ranked_search, simhash,
+                          spellings, substring_dedup, toxicity)
 
 SEQUENCE_TOKENS = 4096
 # The id that ends a packed document.
@@ -98,3 +99,14 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents pass the quality rules, measured against those that are labelled as good."""
     good = table(spark, data_dir, "labels").where("quality = 1")
     return quality_rules.judged_documents(table(spark, data_dir, "documents"), good)
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent words, and the more frequent spelling that each seems to stand for."""
+    return spellings.spelling_variants(table(spark, data_dir, "documents"))
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    index = ranked_search.build_index(table(spark, data_dir, "documents"))
+    return ranked_search.search(index, table(spark, data_dir, "benchmark"), top=50)
