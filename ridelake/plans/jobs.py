@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.operators import cleaning, contract, corrections, demand, display, reconcile, reports, staging
+from ridelake.operators import cleaning, contract, corrections, demand, display, fleet, pay, reconcile, repeats, reports, shifts, staging, travel
 from ridelake.operators.dashboard import dashboard_panels
 from ridelake.operators.filters import ALL_TRIPS, ReportFilter, resolve_filter
 from ridelake.sources import profile
@@ -250,3 +250,27 @@ def resolve_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly trips and their later text delivery as one row per trip, on the latest known tip and pay."""
     later = raw_source.trip_columns(TripFolder(data_dir).read(spark, TEXT_FEED_TABLE), carry=("delivered_at",))
     return corrections.settled_trips(_raw(spark, data_dir), later)
+
+
+def trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.trips_under_way(_fact(spark, data_dir))
+
+
+def shareable_rides(spark: SparkSession, data_dir: str, max_gap_minutes: float = 10) -> DataFrame:
+    return fleet.shareable_rides(_fact(spark, data_dir), max_gap_minutes)
+
+
+def near_repeat_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repeats.near_repeat_trips(_fact(spark, data_dir))
+
+
+def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return travel.zone_travel_times(_fact(spark, data_dir))
+
+
+def unusual_driver_pay(spark: SparkSession, data_dir: str, max_share: float = 0.5) -> DataFrame:
+    return pay.unusual_driver_pay(_fact(spark, data_dir), max_share)
+
+
+def demand_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shifts.demand_shifts(_fact(spark, data_dir))
