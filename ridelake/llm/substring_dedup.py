@@ -31,6 +31,8 @@ SHARD_BYTES = 4 << 20
 SHORT = 20
 # Buckets of suffixes that are sorted, and exchanged between the shards, one after another.
 BUCKETS = 2
+# Positions whose hashes are worked out together.
+STRETCH = 1 << 14
 # Text bytes for each slot in which shards are compared; what one task holds at once grows with it.
 SLOT_BYTES = 128 << 20
 
@@ -60,7 +62,14 @@ def _joined(shard: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
 
 
 def rolling_hash(text: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of the length bytes from each position on."""
+    """A 64-bit hash of the length bytes from each position on, worked out in stretches that fit into a core's cache."""
+    n = max(0, len(text) - length + 1)
+    if n <= STRETCH:
+        return _rolling_hash(text, length)
+    return np.concatenate([_rolling_hash(text[at:at + STRETCH + length - 1], length) for at in range(0, n, STRETCH)])
+
+
+def _rolling_hash(text: np.ndarray, length: int) -> np.ndarray:
     n = max(0, len(text) - length + 1)
     size, power, out, done = 1, text.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15), None, 0
     while True:
@@ -83,16 +92,24 @@ def rolling_hash(text: np.ndarray, length: int) -> np.ndarray:
 
 def signatures(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """(start, signature) of each window within a document."""
-    starts = np.arange(max(0, len(text) - length + 1))
-    starts = starts[starts + length <= ends[np.searchsorted(ends, starts, side="right")]]
+    whole = np.ones(max(0, len(text) - length + 1), bool)
+    for end in ends[:-1].tolist():
+        whole[max(0, end - length + 1):end] = False
+    starts = np.flatnonzero(whole)
     if not len(starts):
         return starts, np.empty(0, np.uint64)
-    least, width, span = rolling_hash(text, SHORT), 1, length - SHORT + 1
+    least = [_least_hash(text[at:at + STRETCH + length - 1], length) for at in range(0, len(whole), STRETCH)]
+    # The least hashes are small numbers; the factor spreads them over the whole range again.
+    return starts, np.concatenate(least)[whole] * np.uint64(0xC2B2AE3D27D4EB4F)
+
+
+def _least_hash(text: np.ndarray, length: int) -> np.ndarray:
+    """The least hash of the short strings in each window."""
+    least, width, span = _rolling_hash(text, SHORT), 1, length - SHORT + 1
     while 2 * width <= span:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
-    # The least hashes are small numbers; the factor spreads them over the whole range again.
-    return starts, np.minimum(least[starts], least[starts + span - width]) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return np.minimum(least[:len(least) - span + width], least[span - width:])
 
 
 def _slots(shard: int, keys: np.ndarray, starts: np.ndarray | None, slots: int) -> Iterator[tuple]:
@@ -124,7 +141,7 @@ def _met(sent: DataFrame) -> DataFrame:
         shards = slot["shard"].to_numpy()
         parts = [np.frombuffer(k, np.uint64) for k in slot["keys"].to_pylist()]
         values = np.concatenate(parts)
-        order = np.argsort(values, kind="stable")
+        order = np.argsort(values)
         first = np.flatnonzero(np.r_[True, values[order[1:]] != values[order[:-1]]][:len(values)])
         sizes = np.diff(np.r_[first, len(order)])
         owner = np.repeat(shards, [len(p) for p in parts])[order]
@@ -239,12 +256,12 @@ def _classes(regions: DataFrame, length: int, slots: int, bucket: int) -> DataFr
         text = padded(raw)
         # The first four bytes of a suffix say which bucket it belongs to.
         starts = np.flatnonzero(sum(text[i:len(raw) + i] for i in range(4)) % BUCKETS == bucket)
-        part = np.searchsorted(ends, starts, side="right")
-        starts = starts[starts + length <= ends[part]]
+        part_of = np.repeat(np.arange(len(ends)), sizes)
+        starts = starts[starts + length <= ends[part_of[starts]]]
         order = sort_bucket(text, cover_ranks(text, length), starts)
         name, rows = shard["shard"][0].as_py(), []
         if len(order):
-            part = np.searchsorted(ends, order, side="right")
+            part = part_of[order]
             doc = shard["doc"].to_numpy()[part]
             first = np.flatnonzero(~same_start(text, order, length))
             least = np.repeat(np.minimum.reduceat(doc, first), np.diff(np.r_[first, len(order)]))
