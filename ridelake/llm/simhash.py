@@ -18,8 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.llm.components import connected_components
 from ridelake.llm.tables import saved, slices, text_rows, texts, with_rows
+from ridelake.operators.components import connected_components
 
 SEED = 42
 
@@ -120,9 +120,11 @@ def near_duplicates(rows: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     joined = distinct.join(nodes, distinct.fingerprint == nodes.node, "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
     joined = saved(joined, "fingerprints")
-    best = joined.groupBy("component").agg(F.min("first").alias("first"))
+    # Saved, so that both sides of the join are shuffled for it and Spark can split a large component.
+    best = saved(joined.groupBy("component").agg(F.min("first").alias("first")), "fingerprints")
     reached = joined.select("fingerprint", "component").join(best, "component")
     reached = reached.select("fingerprint", F.col("first.doc_id").alias("component_id"), F.col("first.row").alias("first_row"))
+    reached = saved(reached, "fingerprints")
     return sketched.join(reached, "fingerprint").select("row", "doc_id", "fingerprint", "component_id", "first_row")
 
 
