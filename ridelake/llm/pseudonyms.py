@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from ridelake.llm.tables import slices, text_rows
 
 ROUNDS = 10
+# Characters that are permuted as one number; longer values take several such blocks.
+BLOCK = 64
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
 # A slashed date is read month first where that is a date.
 DATE_FORMS = ["%Y-%m-%d", "%m/%d/%Y", "%d/%m/%Y"]
@@ -44,7 +46,8 @@ NUMBERS = re.compile(
 )
 # Usual forms of card numbers, which are told from other digits beside them.
 CARD_GROUPS = re.compile(r"(?<!\d)(?:\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{4,5}|\d{13,19})(?!\d)")
-MAIL = re.compile(r"(?P<mail>[A-Za-z0-9][A-Za-z0-9._%+-]*)(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})")
+HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
+MAIL_NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 SECRET = re.compile(r"(?<![0-9A-Za-z])(?P<secret>[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])")
 
 
@@ -98,15 +101,46 @@ def card_span(text: str) -> tuple[int, int] | None:
     return None
 
 
-def _spelled(text: str, alphabets: list[str], move: Callable[[int, int], int]) -> str:
-    """Permute the characters that belong to an alphabet, each within its own; others stay."""
+def mail_names(text: str) -> Iterator[tuple[int, int]]:
+    """Where the names of mail addresses stand: what leads up to an @ with a host, from its first letter or digit on."""
+    for host in HOST.finditer(text):
+        start = end = host.start()
+        while start and text[start - 1] in MAIL_NAME:
+            start -= 1
+        while start < end and text[start] in "._%+-":
+            start += 1
+        if start < end:
+            yield start, end
+
+
+def _spelled(text: str, alphabets: list[str], key: bytes, kind: str, back: bool) -> str:
+    """Permute the characters that belong to an alphabet, each within its own; others stay.
+
+    Blocks of a long text are permuted one after another from the front, and then from the end, each by a key that hangs
+    on the blocks changed before it. So every character hangs on the whole text, and the time grows with its length only.
+    """
+    if len(text) <= BLOCK:
+        return _spelled_block(text, alphabets, key, kind, back)
+    blocks = [text[i:i + BLOCK] for i in range(0, len(text), BLOCK)]
+    for way in ((-1, 1) if back else (1, -1)):
+        blocks, changed, seen = blocks[::way], [], b""
+        for block in blocks:
+            done = _spelled_block(block, alphabets, key, f"{kind}:{way}:{seen.hex()}", back)
+            changed.append(done)
+            # Both ways round, the key hangs on the blocks as they are after this pass over them.
+            seen = blake2b(seen + (block if back else done).encode(), digest_size=16).digest()
+        blocks = changed[::way]
+    return "".join(blocks)
+
+
+def _spelled_block(text: str, alphabets: list[str], key: bytes, kind: str, back: bool) -> str:
     own = [next((a for a in alphabets if c in a), None) for c in text]
     sizes = [len(a) for a in own if a]
     value = 0
     for c, a in zip(text, own):
         if a:
             value = value * len(a) + a.index(c)
-    value, out = move(value, prod(sizes)), []
+    value, out = permute(value, prod(sizes), key, kind, back), []
     for c, a in zip(reversed(text), reversed(own)):
         if a:
             value, digit = divmod(value, len(a))
@@ -153,15 +187,17 @@ def pseudonym(kind: str, text: str, key: bytes, back: bool = False) -> str | Non
         # The country code stays, or else the first digit, which tells the forms within a country apart.
         country = re.match(r"\+\d{1,3}?(?=[ .(-]|\d{10}$)(?:[ .-]?\(0\))?", text)
         start = country.end() if country else re.search(r"\d", text).end()
-        return text[:start] + _spelled(text[start:], ALPHABETS[:1], move)
+        return text[:start] + _spelled(text[start:], ALPHABETS[:1], key, kind, back)
     if kind == "secret":
-        return _spelled(text, HEX[:1] if text == text.lower() else HEX[1:], move)
-    return _spelled(text, ALPHABETS, move)
+        return _spelled(text, HEX[:1] if text == text.lower() else HEX[1:], key, kind, back)
+    return _spelled(text, ALPHABETS, key, kind, back)
 
 
 def replacer(key: bytes, back: bool = False) -> Callable[[str], tuple[str, list[str]]]:
     """A function that replaces the personal data of a text and names the kinds replaced, one for each value."""
-    known = lru_cache(100_000)(lambda kind, text: pseudonym(kind, text, key, back))
+    found_before = lru_cache(100_000)(lambda kind, text: pseudonym(kind, text, key, back))
+    # Long values aren't kept.
+    known = lambda kind, text: found_before(kind, text) if len(text) <= 4 * BLOCK else pseudonym(kind, text, key, back)
 
     def replace(text: str) -> tuple[str, list[str]]:
         kinds: list[str] = []
@@ -173,8 +209,12 @@ def replacer(key: bytes, back: bool = False) -> Callable[[str], tuple[str, list[
             kinds.append(match.lastgroup)
             return found
 
-        if "@" in text:
-            text = MAIL.sub(change, text)
+        parts, at = [], 0
+        for start, end in mail_names(text) if "@" in text else ():
+            parts += text[at:start], known("mail", text[start:end])
+            kinds.append("mail")
+            at = end
+        text = "".join([*parts, text[at:]])
         text = SECRET.sub(change, text)
         parts, at = [], 0
         while match := NUMBERS.search(text, at):
