@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.fm_index import FmIndex
-from ridelake.llm.tables import free_name, short_batches, slices, texts
+from ridelake.llm.tables import free_name, plain_names, saved, short_batches, slices, texts
 
 # Words are runs of these bytes after lower-casing A-Z: digits, letters and everything beyond ASCII.
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -87,7 +87,8 @@ def find_benchmark_text(
     """The documents with a column that holds n_words, the hit spans (word numbers, end excluded) and the items found.
 
     A window is that many consecutive words of an item, or all words of a shorter item. Null and empty texts have no
-    words. Items without an id are searched but not listed; an id is listed once, however often it occurs.
+    words. Items without an id are searched but not listed; an id is listed once, however often it occurs. A benchmark of
+    more than block_bytes is searched in several blocks; the documents are saved after each but the last.
     """
     short_batches(docs.sparkSession)
     items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string"))
@@ -126,8 +127,14 @@ def find_benchmark_text(
 
         return look
 
+    phrases = None
     for block in _blocks(items, block_bytes):
-        docs = docs.mapInArrow(scan(docs.sparkSession.sparkContext.broadcast(Phrases(block, window))), schema)
+        if phrases is not None:
+            # One block's phrases are in the executors' memory at a time.
+            docs = saved(docs, "found")
+            phrases.unpersist()
+        phrases = docs.sparkSession.sparkContext.broadcast(Phrases(block, window))
+        docs = docs.mapInArrow(scan(phrases), schema)
     return docs
 
 
@@ -156,6 +163,7 @@ def remove_benchmark_text(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, text_column: str = "text", length_column: str = "n_chars"
 ) -> DataFrame:
     """The documents with benchmark passages cut from their texts; their lengths in characters follow if they have them."""
+    names, docs = docs.columns, plain_names(docs)
     name = free_name(docs, "found")
     found = find_benchmark_text(docs, benchmark, window, text_column, name)
     text_at = found.columns.index(text_column)
@@ -173,4 +181,4 @@ def remove_benchmark_text(
         changed = F.size(F.col(f"{name}.spans")) > 0
         length = F.char_length(text_column).cast(clean.schema[length_column].dataType)
         clean = clean.withColumn(length_column, F.when(changed, length).otherwise(F.col(length_column)))
-    return clean.select(*docs.columns)
+    return clean.select(*docs.columns).toDF(*names)

@@ -23,8 +23,9 @@ from ridelake.llm.tables import saved, slices, text_rows, worker_memory
 # Letters whose lower case is one letter, then marks that never join a run of letters.
 LETTERS = "A-Za-zÀ-ÖØ-Þß-öø-ÿ"
 PLAIN_WORD = re.compile(f"([{LETTERS}]+)([.,;:!?*#$%&|()]*)")
-# Words kept at hand by each Python worker, about 250 bytes each.
+# Words kept at hand by each Python worker, and the characters of the longest that is kept: at most about 150 MB.
 MOST_WORDS = 300_000
+LONGEST_WORD = 48
 
 
 class WordTokens(dict):
@@ -44,16 +45,20 @@ class WordTokens(dict):
         self.spelling = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters}
 
     def __missing__(self, word: str) -> bytes:
+        found = self.ids_of(word)
+        if len(word) <= LONGEST_WORD:
+            self[word] = found
+        return found
+
+    def ids_of(self, word: str) -> bytes:
         plain = PLAIN_WORD.fullmatch(word)
         if not plain:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         elif plain[2] or not word.islower():
-            self[word] = found = self[plain[1].lower()] + (self[plain[2]] if plain[2] else b"")
-            return found
+            return self[plain[1].lower()] + (self[plain[2]] if plain[2] else b"")
         else:
             ids = [t.id for t in self.merges.tokenize(word.translate(self.spelling))]
-        self[word] = found = np.array(ids, "<u4").tobytes()
-        return found
+        return np.array(ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""

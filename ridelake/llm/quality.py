@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.boosted_trees import BoostedTrees, fit
 from ridelake.llm.labels import held_out, learning_labels
-from ridelake.llm.tables import slices, text_rows, texts
+from ridelake.llm.tables import plain_names, slices, text_rows, texts
 
 # Kinds of bytes whose shares of a text are statistics.
 BYTE_KINDS = [b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t", b"\n", b".,;:'\"-", b"!?",
@@ -83,4 +83,5 @@ def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, most:
             found = model.score(np.array([statistics(t or b"") for t in texts(batch)]))
             yield batch.filter(pa.array(found >= threshold))
 
-    return docs.mapInArrow(keep, docs.schema)
+    plain = plain_names(docs)
+    return plain.mapInArrow(keep, plain.schema).toDF(*docs.columns)

@@ -72,16 +72,17 @@ def bucket_counts(rows: DataFrame) -> dict[int, tuple[int, int]]:
 
 
 def log_ratios(counts: dict[int, tuple[int, int]]) -> list[float]:
-    """Per bucket, the logarithm of its trusted share by its raw share; each bucket counts once more than it was seen."""
+    """Per bucket, the logarithm of its share in trusted texts by its share in all.
+
+    Both are given as counts in the trusted texts, found and expected, and one is added to each. So a bucket that is too
+    rare to tell anything has a ratio near zero, in a small corpus as in a large one.
+    """
     raw, trusted = (sum(n[i] for n in counts.values()) for i in (0, 1))
-    if not trusted:
-        return [0.0] * BUCKETS
-    scale = log(raw + BUCKETS) - log(trusted + BUCKETS)
     seen = (counts.get(b, (0, 0)) for b in range(BUCKETS))
-    return [log(t + 1) - log(r + 1) + scale for r, t in seen]
+    return [log((t + 1) / (r * trusted / max(raw, 1) + 1)) for r, t in seen]
 
 
-def judged_documents(docs: DataFrame, trusted_ids: DataFrame, threshold: float = -0.12) -> DataFrame:
+def judged_documents(docs: DataFrame, trusted_ids: DataFrame, threshold: float = -0.15) -> DataFrame:
     """One row per document: doc_id, its plain counts, base_failed, kept and its score.
 
     base_failed: fewer than ten words, or over a fifth of them in repeated windows. Other documents are kept if their score

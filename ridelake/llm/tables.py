@@ -34,6 +34,11 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
+def plain_names(docs: DataFrame) -> DataFrame:
+    """The table with other names for columns that have a dot in theirs, which Spark can't hand to Python."""
+    return docs.toDF(*(free_name(docs, f"column_{i}") if "." in c else c for i, c in enumerate(docs.columns)))
+
+
 def text_rows(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", row: str | None = None) -> DataFrame:
     """(row, doc_id, text) of a documents table; a null text counts as empty.
 
