@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 'YYYY-MM-DD HH:MM:SS', with a space or a 'T' between date and time and an optional fraction of a second.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
 
 # Plain decimal number text: optional sign, digits with an optional point, or a point and digits.
 DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)$"

@@ -91,22 +91,31 @@ def write_staging_text(staged: DataFrame, folder: str) -> None:
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The bulk-load lines of a folder, one row per staged row, also where a quoted value holds line breaks.
 
-    Such a value leaves lines with an odd number of quotes. Only if there are any are the pieces put together again: each
-    file's lines are then taken in order by one task, which sorts on disk where memory is short.
+    Such a value leaves lines with an odd number of quotes. Only if there are any are the pieces put together again. The
+    blocks of a large file are worked through side by side: one row per block tells the next one whether it begins within a
+    value, and how many rows came before.
     """
     quotes = F.length("line") - F.length(F.replace("line", F.lit('"')))
     files = spark.read.option("lineSep", "\n").text(folder)
     lines = files.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("at"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"),
     )
     if not lines.where(quotes % 2 == 1).isEmpty():
-        before = Window.partitionBy("file").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-        begins = (F.coalesce(F.sum(quotes).over(before), F.lit(0)) % 2 == 0).cast("int")
-        numbered = lines.withColumn("begins", begins).withColumn("row", F.sum("begins").over(Window.partitionBy("file").orderBy("at")))
-        pieces = F.sort_array(F.collect_list(F.struct("at", "line")))
-        lines = numbered.groupBy("file", "row").agg(F.array_join(F.transform(pieces, lambda p: p.line), "\n").alias("line"))
+        block = ["file", "block"]
+        earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+        passed_on = lambda counts, name: counts.select(*block, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias(name))
+        inside = Window.partitionBy(*block).orderBy("at")
+        above = F.coalesce(F.sum(quotes).over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        numbered = lines.join(passed_on(lines.groupBy(*block).agg(F.sum(quotes).alias("n")), "quotes"), block)
+        numbered = numbered.withColumn("begins", ((F.col("quotes") + above) % 2 == 0).cast("int"))
+        numbered = numbered.withColumn("nth", F.sum("begins").over(inside))
+        rows = passed_on(numbered.groupBy(*block).agg(F.sum("begins").alias("n")), "rows")
+        pieces = F.sort_array(F.collect_list(F.struct("block", "at", "line")))
+        whole = numbered.join(rows, block).groupBy("file", (F.col("rows") + F.col("nth")).alias("row"))
+        lines = whole.agg(F.array_join(F.transform(pieces, lambda p: p.line), "\n").alias("line"))
     # Files from other systems may end their lines with a carriage return; one that belongs to a value is in quotes.
     return lines.select(F.regexp_replace("line", "\r$", "").alias("line"))
 
@@ -119,8 +128,9 @@ def strict_cast(c: Column, data_type: T.DataType, name: str) -> Column:
     )
 
 
-# One field of a bulk-load line: a quoted field (inner quotes doubled, tabs allowed) or plain text up to a tab.
-_FIELD = r'(?:^|\t)("(?:[^"]|"")*"|[^\t]*)'
+# One field of a bulk-load line: a quoted field (inner quotes doubled, tabs allowed) or plain text up to a tab. Nothing is
+# tried twice, so that long values need no deep stack.
+_FIELD = r'(?:^|\t)("(?:[^"]++|"")*+"|[^\t]*+)'
 
 
 def _unquote(field: Column) -> Column:

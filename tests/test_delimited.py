@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 from helpers import multiset
 
+from ridelake.functions.text import lenient_timestamp
 from ridelake.operators import reports
 from ridelake.plans.loading import adopt_staging_rows, import_staging_text
 from ridelake.schemas import STAGING_COLUMNS
 from ridelake.sources.dataset import TripFolder
-from ridelake.sources.delimited import read_csv_file, read_lines, staging_lines, write_csv_file, write_staging_text
+from ridelake.sources.delimited import parse_staging_text, read_csv_file, read_lines, staging_lines, write_csv_file, write_staging_text
 from ridelake.sources.tables import read_staging
 
 
@@ -131,3 +132,31 @@ def test_line_format_ignores_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert line.split("\t")[2] == "2026-03-08 02:30:00"
+
+
+def test_a_file_of_many_blocks_keeps_its_values_whole(spark, scratch):
+    # Made-up values with line breaks, some longer than a block, so that they run across the blocks' edges.
+    values = [f'{i}\t"{"a ""b""" * (i % 5)}' + "\n\nx" * (i * 37 % 90) + '"\tend' for i in range(120)]
+    spark.createDataFrame([("\n".join(values),)], "value string").coalesce(1).write.text(scratch)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    try:
+        lines = read_lines(spark, scratch)
+        assert sorted(r.line for r in lines.collect()) == sorted(values)
+        blocks = spark.read.text(scratch).select("_metadata.file_block_start").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert blocks > 20
+
+
+def test_a_very_long_value_is_refused_like_any_other(spark, scratch):
+    # A made-up licence of 200,000 characters, half of them doubled quotes.
+    line = '1\t"' + 'x""' * 100_000 + '"' + "\t\\N" * 10 + "\tb-1"
+    spark.createDataFrame([(line,)], "value string").write.text(scratch)
+    with pytest.raises(Exception, match="licence longer than"):
+        parse_staging_text(spark, scratch, dt.datetime(2026, 1, 6)).collect()
+
+
+def test_a_timestamp_with_a_line_break_is_null(spark):
+    rows = spark.createDataFrame([("2025-01-01 10:00:00\n",), ("2025-01-01 10:00:00",)], "t string")
+    assert [r.t is None for r in rows.select(lenient_timestamp(F.col("t")).alias("t")).collect()] == [True, False]
