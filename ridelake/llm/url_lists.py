@@ -20,8 +20,8 @@ def validity(changes: DataFrame) -> DataFrame:
 
 
 def host(url: str):
-    """The host of an absolute URL in lower case, without user, port and closing dot; null if there is none."""
-    found = F.lower(F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:@\s]+)", 1))
+    """The host of an absolute URL in lower case, without user, port and closing dot (an IPv6 address keeps its brackets); null if there is none."""
+    found = F.lower(F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[0-9A-Fa-f:.]+\]|[^/?#:@\s]+)", 1))
     return F.nullif(F.rtrim(found, F.lit(".")), F.lit(""))
 
 

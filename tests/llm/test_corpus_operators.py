@@ -330,14 +330,14 @@ def test_usual_forms_of_phone_numbers_and_dates():
 def test_captures_are_judged_by_the_lists_of_their_day(spark):
     day = lambda d: dt.datetime(2025, 1, d)
     changes = [("spam", "Bad.example", day(5), True), ("spam", "bad.example", day(10), False), ("spam", "bad.example", day(20), True),
-               ("adult", "www.bad.example", day(1), True), (None, "bad.example", day(1), True), ("spam", "example", day(1), True)]
+               ("adult", "www.bad.example", day(1), True), (None, "bad.example", day(1), True), ("spam", "example", day(1), True), ("spam", "[2001:db8::1]", day(1), True)]
     urls = [(i, "https://u@WWW.bad.example:8/x", day(d)) for i, d in enumerate((4, 5, 9, 10, 25))]
-    urls += [(5, "https://notbad.example/", day(6)), (6, None, day(6)), (7, "http://bad.example", None), (8, "http://bad.example/", day(6))]
+    urls += [(5, "https://notbad.example/", day(6)), (6, None, day(6)), (7, "http://bad.example", None), (8, "http://bad.example/", day(6)), (9, "http://u@[2001:DB8::1]:80/", day(6))]
     got = url_lists.judged_captures(
         spark.createDataFrame(urls, "page_id bigint, url string, fetched_at timestamp"),
         spark.createDataFrame(changes, "list string, domain string, changed_at timestamp, listed boolean"))
     both = ["adult", "spam"]
-    assert {r.page_id: r.lists for r in got.collect()} == {0: ["adult"], 1: both, 2: both, 3: ["adult"], 4: both, 5: [], 6: [], 7: [], 8: ["spam"]}
+    assert {r.page_id: r.lists for r in got.collect()} == {0: ["adult"], 1: both, 2: both, 3: ["adult"], 4: both, 5: [], 6: [], 7: [], 8: ["spam"], 9: ["spam"]}
 
 
 def test_empty_tables_give_empty_results(spark):
