@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,26 +37,40 @@ def report_summary(fact: DataFrame) -> DataFrame:
 
 
 def refresh_summary(spark: SparkSession, tables: TripTables, name: str = "report_summary") -> DataFrame:
-    """Bring the stored summary up to date with the fact table, creating it if missing, and return it.
+    """Bring the stored summary up to date with the fact table, creating it if missing, and return it."""
+    return refresh_by_day(spark, tables, name, report_summary)
+
+
+def refresh_by_day(spark: SparkSession, tables: TripTables, name: str, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Bring a stored summary that holds each date's rows and ``trips`` up to date, creating it if missing, and return it.
 
-    Trips are only ever added, so a date has changed exactly if its number of trips differs from the summary's. Only such
-    dates are read and written again; a refresh that was stopped is made up for by the next one.
+    A date has changed if its number of trips or the sum of their hashed load times differs from what the summary was made
+    from: loads add trips, and corrections replace them by later ones. Only such dates are read and written again; a
+    refresh that was stopped is made up for by the next one.
     """
     fact, table = read_fact(spark, tables), f"`{tables.database}`.`{name}`"
+    loads = F.sum(F.pmod(F.xxhash64("ingested_at"), F.lit(1 << 30)))
+
+    def fresh(rows: DataFrame) -> DataFrame:
+        marks = rows.groupBy("pickup_date").agg(loads.alias("loads"))
+        return summarise(rows).join(marks, "pickup_date")
+
     if not spark.catalog.tableExists(f"{tables.database}.{name}"):
         path = f"{tables.location.rstrip('/')}/{name}"
         make_dirs(spark, path)
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in report_summary(fact).schema)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fresh(fact).schema)
         spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY (pickup_date) LOCATION '{path}'")
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-    stored = spark.table(table).groupBy("pickup_date").agg(F.sum("trips").alias("known"))
-    counted = fact.groupBy("pickup_date").agg(F.count(F.lit(1)).alias("n")).join(stored, "pickup_date", "left")
+    if "loads" not in spark.table(table).columns:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS (loads bigint)")
+    stored = spark.table(table).groupBy("pickup_date").agg(F.sum("trips").alias("known"), F.max("loads").alias("known_loads"))
+    counted = fact.groupBy("pickup_date").agg(F.count(F.lit(1)).alias("n"), loads.alias("loads")).join(stored, "pickup_date", "left")
     # One value per calendar day.
-    changed = [r.pickup_date for r in counted.where("known is null or known <> n").select("pickup_date").collect()]
+    changed = counted.where("not (known <=> n and known_loads <=> loads)").select("pickup_date").collect()
     if changed:
-        fresh = report_summary(fact.where(F.col("pickup_date").isin(changed)))
-        overwrite_partitions(fresh.hint("rebalance", "pickup_date"), table)
-    return spark.table(table).select(*report_summary(fact).columns)
+        rows = fact.where(F.col("pickup_date").isin([r.pickup_date for r in changed]))
+        overwrite_partitions(fresh(rows).hint("rebalance", "pickup_date"), table)
+    return spark.table(table).select(*summarise(fact).columns)
 
 
 def restated_days(fact: DataFrame, since) -> DataFrame:

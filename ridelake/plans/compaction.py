@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators.layout import partition_layout
@@ -45,7 +45,12 @@ def _rewrite(spark: SparkSession, tables: TripTables, days: list[tuple[dt.date,
     rows = read_fact(spark, tables).where(F.col("pickup_date").isin([d for d, _ in days]))
     # A day is split by trip key into as many parts as it needs files; each part is whole in one task.
     rows = rows.join(F.broadcast(needed), "pickup_date").withColumn("part", F.pmod(F.xxhash64("trip_key"), "needed"))
-    laid_out = rows.repartition(files, "pickup_date", "part").select(*FACT_COLUMNS).sortWithinPartitions(*FACT_SORT)
+    replace_days(spark, tables, rows.repartition(files, "pickup_date", "part"))
+
+
+def replace_days(spark: SparkSession, tables: TripTables, rows: DataFrame) -> None:
+    """Let these rows take the place of all rows of their days, for all days at once or, if stopped, for none."""
+    laid_out = rows.select(*FACT_COLUMNS).sortWithinPartitions(*FACT_SORT)
     folder = next_compaction(spark, tables.compacted_path)
     marked = laid_out.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     marked.partitionBy("pickup_date").parquet(folder)

@@ -98,7 +98,7 @@ def _count(obs: Observation) -> int:
     return int((got or {}).get("rows", 0) or 0)
 
 
-def _contract_error(exc: Exception) -> Exception:
+def contract_error(exc: Exception) -> Exception:
     text = str(exc)
     if "fact contract violated" in text:
         reason = text.split("fact contract violated:", 1)[1].split("\n", 1)[0].strip()
@@ -132,7 +132,7 @@ def stage_trips(
     try:
         append_staging_rows(staged, tables)
     except PySparkException as exc:
-        raise _contract_error(exc) from exc
+        raise contract_error(exc) from exc
     dates = sorted(d for d in (_observed(kept_obs).get("dates") or []) if d is not None)
     return StageResult(_count(read_obs), _count(kept_obs), dates)
 
