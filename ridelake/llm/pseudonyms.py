@@ -1,6 +1,6 @@
 """Replace personal data by pseudonyms of the same format.
 
-A value is checked (card numbers by their check digit, dates by the calendar, addresses by their parts), read as a number
+A value is checked (card and account numbers by their check digits, dates by the calendar, addresses by their parts), read as a number
 within its format, and moved to another number of that format by a keyed Feistel permutation. The same value gets the
 same pseudonym in every document, different values never share one, and only the key can undo it.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from hashlib import blake2b
 from math import isqrt, prod
 
@@ -24,7 +24,7 @@ ROUNDS = 10
 BLOCK = 64
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
 # A slashed date is read month first where that is a date.
-DATE_FORMS = ["%Y-%m-%d", "%m/%d/%Y", "%d/%m/%Y"]
+DATE_FORMS = ["%Y-%m-%d", "%m/%d/%Y", "%d/%m/%Y", "%d.%m.%Y"]
 ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
 HEX = ["0123456789abcdef", "0123456789ABCDEF"]
 
@@ -39,7 +39,8 @@ AT_HOME = (r"(?:1[ .-])?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 NUMBERS = re.compile(
     r"(?<![\w.+-])(?:"
     rf"(?P<phone>{ABROAD}|{AT_HOME})"
-    r"|(?P<date>\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})"
+    r"|(?P<date>\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})"
+    r"|(?P<ssn>\d{3}-\d\d-\d{4})"
     r"|(?P<address>\d{1,3}(?:\.\d{1,3}){3})"
     r"|(?P<card>\d(?:[ -]?\d){12,18})"
     r")(?![\w-]|\.\d)"
@@ -48,7 +49,24 @@ NUMBERS = re.compile(
 CARD_GROUPS = re.compile(r"(?<!\d)(?:\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{4,5}|\d{13,19})(?!\d)")
 HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
 MAIL_NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-SECRET = re.compile(r"(?<![0-9A-Za-z])(?P<secret>[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])")
+# Secrets, and bank account numbers (IBAN) in one piece or in groups of four.
+CODES = re.compile(
+    r"(?<![0-9A-Za-z])(?:(?P<secret>[0-9a-f]{32,}|[0-9A-F]{32,})"
+    r"|(?P<iban>[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9A-Z]{1,3})?)))(?![0-9A-Za-z])"
+)
+# Characters of an account number (IBAN) by country.
+IBAN_LENGTHS = {
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BI": 27, "BR": 29, "BY": 28,
+    "CH": 21, "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DJ": 27, "DK": 18, "DO": 28, "EE": 20, "EG": 29, "ES": 24, "FI": 18,
+    "FK": 18, "FO": 18, "FR": 27, "GB": 22, "GE": 22, "GI": 23, "GL": 18, "GR": 27, "GT": 28, "HR": 21, "HU": 28, "IE": 22,
+    "IL": 23, "IQ": 23, "IS": 26, "IT": 27, "JO": 30, "KW": 30, "KZ": 20, "LB": 28, "LC": 32, "LI": 21, "LT": 20, "LU": 20,
+    "LV": 21, "LY": 25, "MC": 27, "MD": 24, "ME": 22, "MK": 19, "MN": 20, "MR": 27, "MT": 31, "MU": 30, "NI": 28, "NL": 18,
+    "NO": 15, "OM": 23, "PK": 24, "PL": 28, "PS": 29, "PT": 25, "QA": 29, "RO": 24, "RS": 22, "RU": 33, "SA": 24, "SC": 31,
+    "SD": 18, "SE": 24, "SI": 19, "SK": 24, "SM": 27, "SO": 23, "ST": 25, "SV": 28, "TL": 23, "TN": 24, "TR": 26, "UA": 29,
+    "VA": 22, "VG": 24, "XK": 20, "YE": 30,
+}
+# US social security numbers have 1 to 899 but 666 in front, then 1 to 99, then 1 to 9999.
+SSN_SIZES = (898, 99, 9999)
 
 
 def permute(value: int, size: int, key: bytes, kind: str, back: bool = False) -> int:
@@ -101,6 +119,21 @@ def card_span(text: str) -> tuple[int, int] | None:
     return None
 
 
+def bank_check(country: str, account: str) -> str:
+    """The two check digits of an account number (IBAN)."""
+    digits = "".join(str(int(c, 36)) for c in account.replace(" ", "") + country + "00")
+    return f"{98 - int(digits) % 97:02}"
+
+
+def iban_span(text: str) -> tuple[int, int] | None:
+    """Where a valid account number stands at the start of the text; words in capitals may follow it."""
+    size, places = IBAN_LENGTHS.get(text[:2]), [i for i, c in enumerate(text) if c != " "]
+    if not size or len(places) < size:
+        return None
+    end = places[size - 1] + 1
+    return (0, end) if text[end:end + 1] in ("", " ") and bank_check(text[:2], text[4:end]) == text[2:4] else None
+
+
 def mail_names(text: str) -> Iterator[tuple[int, int]]:
     """Where the names of mail addresses stand: what leads up to an @ with a host, from its first letter or digit on."""
     for host in HOST.finditer(text):
@@ -167,6 +200,21 @@ def pseudonym(kind: str, text: str, key: bytes, back: bool = False) -> str | Non
             # The pseudonym has to be found at the same place, so that it can be undone.
             if card_span(changed) == span:
                 return changed
+    if kind == "iban":
+        span = iban_span(text)
+        if span is None:
+            return None
+        account, rest = text[4:span[1]], text[span[1]:]
+        account = _spelled(account, ALPHABETS, key, kind, back)
+        return text[:2] + bank_check(text[:2], account) + account + rest
+    if kind == "ssn":
+        area, group, serial = map(int, text.split("-"))
+        if area in (0, 666) or area > 899 or not group or not serial:
+            return None
+        value = ((area - 1 - (area > 666)) * SSN_SIZES[1] + group - 1) * SSN_SIZES[2] + serial - 1
+        value, serial = divmod(move(value, prod(SSN_SIZES)), SSN_SIZES[2])
+        area, group = divmod(value, SSN_SIZES[1])
+        return f"{area + 1 + (area >= 665):03}-{group + 1:02}-{serial + 1:04}"
     if kind == "date":
         form = next((f for f in DATE_FORMS if day_of(text, f)), None)
         if form is None:
@@ -193,6 +241,27 @@ def pseudonym(kind: str, text: str, key: bytes, back: bool = False) -> str | Non
     return _spelled(text, ALPHABETS, key, kind, back)
 
 
+# Values that end where their check digits say so.
+SPANS = {"card": card_span, "iban": iban_span}
+
+
+def _mails(text: str) -> Iterator[tuple[str, str, int, int]]:
+    for start, end in mail_names(text) if "@" in text else ():
+        yield "mail", text[start:end], start, end
+
+
+def _matches(pattern: re.Pattern, text: str) -> Iterator[tuple[str, str, int, int]]:
+    """Kind, text, start and end of what may be values. What follows a card or account number may begin another one."""
+    at = 0
+    while match := pattern.search(text, at):
+        kind, start = match.lastgroup, match.start()
+        span = SPANS[kind](match[0]) if kind in SPANS else None
+        at = start + span[1] if span else match.end()
+        yield kind, match[0], start, at
+        if kind == "iban" and not span:
+            at = start + 4
+
+
 def replacer(key: bytes, back: bool = False) -> Callable[[str], tuple[str, list[str]]]:
     """A function that replaces the personal data of a text and names the kinds replaced, one for each value."""
     found_before = lru_cache(100_000)(lambda kind, text: pseudonym(kind, text, key, back))
@@ -202,28 +271,22 @@ def replacer(key: bytes, back: bool = False) -> Callable[[str], tuple[str, list[
     def replace(text: str) -> tuple[str, list[str]]:
         kinds: list[str] = []
 
-        def change(match: re.Match) -> str:
-            found = known(match.lastgroup, match[0])
-            if found is None:
-                return match[0]
-            kinds.append(match.lastgroup)
-            return found
-
-        parts, at = [], 0
-        for start, end in mail_names(text) if "@" in text else ():
-            parts += text[at:start], known("mail", text[start:end])
-            kinds.append("mail")
-            at = end
-        text = "".join([*parts, text[at:]])
-        text = SECRET.sub(change, text)
-        parts, at = [], 0
-        while match := NUMBERS.search(text, at):
-            # Digits after a card number may begin another value.
-            span = card_span(match[0]) if match.lastgroup == "card" else None
-            end = match.start() + span[1] if span else match.end()
-            parts += text[at:match.start()], change(match)[:span and span[1]]
-            at = end
-        return "".join([*parts, text[at:]]), kinds
+        def split(text: str, find: Callable) -> list[str]:
+            """Text and pseudonyms by turns, with text at both ends."""
+            parts, at = [], 0
+            for kind, value, start, end in find(text):
+                found = known(kind, value)
+                if found is not None:
+                    kinds.append(kind)
+                    parts += text[at:start], found[:len(found) - len(value) + end - start]
+                    at = end
+            return [*parts, text[at:]]
+
+        # A pseudonym is not looked through again, or it could not be undone.
+        parts = [text]
+        for find in (_mails, partial(_matches, CODES), partial(_matches, NUMBERS)):
+            parts = [p for i, part in enumerate(parts) for p in ([part] if i % 2 else split(part, find))]
+        return "".join(parts), kinds
 
     return replace
 
@@ -231,7 +294,7 @@ def replacer(key: bytes, back: bool = False) -> Callable[[str], tuple[str, list[
 def pseudonymised(docs: DataFrame, key: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(doc_id, text, kinds) per document: the text with pseudonyms, and the sorted kinds of the values replaced.
 
-    Kinds: address, card, date, mail (the part before the @), phone, secret. Null texts come back empty.
+    Kinds: address, card, date, iban, mail (the part before the @), phone, secret, ssn. Null texts come back empty.
     """
 
     def change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
