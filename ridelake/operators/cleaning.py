@@ -161,6 +161,14 @@ def dedup_trips(cleaned: DataFrame, keys: tuple[str, ...] = ("trip_key",)) -> Da
     return cleaned.dropDuplicates(list(keys))
 
 
+def distinct_trips(cleaned: DataFrame) -> DataFrame:
+    """``dedup_trips`` for whole rows. As rows sharing a key are identical, they are hashed as they are and never sorted.
+
+    For a few of the columns, or before a join on the key, ``dedup_trips`` reads and shuffles less.
+    """
+    return cleaned.distinct()
+
+
 def reject_counts(checked: DataFrame) -> DataFrame:
     """Rows rejected by each rule, by the first rule they fail: one row per rule, in checking order.
 

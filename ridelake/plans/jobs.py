@@ -170,7 +170,7 @@ def clean_text_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_cleaned_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.dedup_trips(cleaning.clean_trips(_raw(spark, data_dir)))
+    return cleaning.distinct_trips(cleaning.clean_trips(_raw(spark, data_dir)))
 
 
 def cleaning_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,6 +100,9 @@ def read_trip_files(spark: SparkSession, files: Iterable[str]) -> DataFrame:
     files = sorted(files)
     if not files:
         raise ValueError("no raw trip files found")
+    if len(files) == 1:
+        # One file has one layout, which its scan finds by itself.
+        return read_trip_columns(spark, [files])
     layouts = file_footers(spark, files).groupBy("layout").agg(F.sort_array(F.collect_list("file_path")).alias("files"))
     return read_trip_columns(spark, [row.files for row in layouts.orderBy("layout").collect()])
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ridelake.operators import reports
 from ridelake.operators.dashboard import dashboard_panels
 from ridelake.operators.filters import ReportFilter
-from ridelake.plans import loading
+from ridelake.plans import jobs, loading
 from ridelake.sources.dataset import TripFolder
 from ridelake.sources.tables import read_fact
 
@@ -53,6 +53,11 @@ def test_top_k_has_no_global_sort(spark, sf001):
         assert "rangepartitioning" not in text.lower()
 
 
+def test_whole_trips_are_deduplicated_without_sorting(spark, sf001):
+    text = plan(jobs.dedup_cleaned_trips(spark, sf001))
+    assert "HashAggregate" in text and "Sort" not in text
+
+
 def test_reports_read_only_the_columns_they_use(spark, sf001):
     fact = TripFolder(sf001).fact(spark)
     text = plan(reports.top_pickup_zones(fact))
