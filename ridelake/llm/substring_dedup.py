@@ -7,8 +7,11 @@ signatures, so nothing is lost, and what remains is a small part of the text. In
 windows are sorted one bucket at a time (see suffixes); neighbours with equal windows form a class. Shards then compare
 their classes by digest: a window is a repeat if an earlier document of its shard, or an earlier shard, has its class.
 
-A 64-bit digest stands for a window between shards, so among n candidate windows about n * n / 2 ** 65 false matches are
-to be expected: fewer than one below six billion windows.
+A 96-bit digest stands for a window between shards, so among n candidate windows about n * n / 2 ** 97 false matches are
+to be expected: fewer than one below 10 ** 14 windows.
+
+A document longer than a shard is a shard of its own, cut into pieces that overlap by one byte less than a window, so that
+each window lies in exactly one piece. Pieces are worked through one by one, and never count as earlier than one another.
 """
 
 from __future__ import annotations
@@ -25,33 +28,52 @@ from pyspark.sql import functions as F
 from ridelake.llm.suffixes import cover_ranks, padded, same_start, sort_bucket
 from ridelake.llm.tables import saved, slices, tasks, text_rows, texts
 
-# Text bytes of a shard; a longer document is a shard of its own.
+# Text bytes of a shard, and of a piece of a longer document.
 SHARD_BYTES = 4 << 20
 # Length of the short strings that give a window its signature.
 SHORT = 20
 # Buckets of suffixes that are sorted, and exchanged between the shards, one after another.
-BUCKETS = 2
+BUCKETS = 3
 # Positions whose hashes are worked out together.
 STRETCH = 1 << 14
 # Text bytes for each slot in which shards are compared; what one task holds at once grows with it.
-SLOT_BYTES = 128 << 20
+SLOT_BYTES = 64 << 20
+
+
+SHARDS = "shard bigint, piece bigint, nth int, doc_id bigint, text binary"
 
 
-def sharded(rows: DataFrame) -> DataFrame:
-    """(shard, nth, doc_id, text): documents in the order of their ids, those without one last."""
+def sharded(rows: DataFrame, length: int) -> DataFrame:
+    """(shard, piece, nth, doc_id, text): documents in the order of their ids, those without one last.
+
+    piece is where a piece of a longer document starts in it, 0 for whole documents.
+    """
     order = [F.col("doc_id").isNull(), F.col("doc_id"), F.col("row")]
+    shard_bytes = SHARD_BYTES
+
+    def rows_of(shard: int, piece: int, ids: pa.Array, parts: list[bytes]) -> pa.RecordBatch:
+        n = len(parts)
+        columns = [pa.array([shard] * n, pa.int64()), pa.array([piece] * n, pa.int64()), pa.array(range(n), pa.int32()), ids, pa.array(parts, pa.binary())]
+        return pa.record_batch(columns, ["shard", "piece", "nth", "doc_id", "text"])
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         first = TaskContext.get().partitionId() << 32
-        for shard, batch in zip(count(first), slices(batches, SHARD_BYTES)):
-            n = batch.num_rows
-            columns = [pa.array([shard] * n, pa.int64()), pa.array(range(n), pa.int32()), batch.column("doc_id"), pa.array(texts(batch), pa.binary())]
-            yield pa.record_batch(columns, ["shard", "nth", "doc_id", "text"])
+        for shard, batch in zip(count(first), slices(batches, shard_bytes)):
+            parts, ids = texts(batch), batch.column("doc_id")
+            if len(parts) > 1 or len(parts[0]) <= shard_bytes:
+                yield rows_of(shard, 0, ids, parts)
+                continue
+            for at in range(0, len(parts[0]) - length + 1, shard_bytes):
+                yield rows_of(shard, at, ids, [parts[0][at:at + shard_bytes + length - 1]])
 
     ordered = rows.repartitionByRange(tasks(rows.sparkSession), *order).sortWithinPartitions(*order)
-    return ordered.mapInArrow(number, "shard bigint, nth int, doc_id bigint, text binary")
+    return ordered.mapInArrow(number, SHARDS)
+
+
+def _name(shard: pa.Table) -> tuple[int, int]:
+    return shard["shard"][0].as_py(), shard["piece"][0].as_py()
 
 
 def _joined(shard: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
@@ -61,15 +83,21 @@ def _joined(shard: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
     return shard, np.frombuffer(b"".join(parts), np.uint8), np.cumsum([len(p) for p in parts], dtype=np.int64)
 
 
-def rolling_hash(text: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of the length bytes from each position on, worked out in stretches that fit into a core's cache."""
-    n = max(0, len(text) - length + 1)
-    if n <= STRETCH:
-        return _rolling_hash(text, length)
-    return np.concatenate([_rolling_hash(text[at:at + STRETCH + length - 1], length) for at in range(0, n, STRETCH)])
+def digests(text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Digests of 64 and of 32 bits of the length (at least eight) bytes from each start on. text: with eight spare bytes."""
+    eight = np.ndarray(len(text) - 7, np.uint64, text, strides=(1,))
+    first, second = np.full(len(starts), 0x9E3779B97F4A7C15, np.uint64), np.full(len(starts), 0xD6E8FEB86659FD93, np.uint64)
+    for at in [*range(0, length - 8, 8), length - 8]:
+        word = eight[starts + at]
+        first = (first ^ word) * np.uint64(0xBF58476D1CE4E5B9)
+        first ^= first >> np.uint64(32)
+        second = (second + word) * np.uint64(0x94D049BB133111EB)
+        second ^= second >> np.uint64(29)
+    return first * np.uint64(0x9FB21C651E98DF25), (second * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(32)).astype(np.uint32)
 
 
-def _rolling_hash(text: np.ndarray, length: int) -> np.ndarray:
+def rolling_hash(text: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of the length bytes from each position on."""
     n = max(0, len(text) - length + 1)
     size, power, out, done = 1, text.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15), None, 0
     while True:
@@ -105,31 +133,45 @@ def signatures(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndar
 
 def _least_hash(text: np.ndarray, length: int) -> np.ndarray:
     """The least hash of the short strings in each window."""
-    least, width, span = _rolling_hash(text, SHORT), 1, length - SHORT + 1
+    least, width, span = rolling_hash(text, SHORT), 1, length - SHORT + 1
     while 2 * width <= span:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
     return np.minimum(least[:len(least) - span + width], least[span - width:])
 
 
-def _slots(shard: int, keys: np.ndarray, starts: np.ndarray | None, slots: int) -> Iterator[tuple]:
-    """Rows (shard, slot, keys, starts) that share keys out by their leading bits."""
+def _slots(shard: tuple[int, int], keys: np.ndarray, more: np.ndarray, starts: np.ndarray, slots: int) -> Iterator[tuple]:
+    """Rows (shard, piece, slot, keys, more, starts) that share keys out by their leading bits. more and starts may be empty."""
     order = np.argsort(keys)
-    keys, starts = keys[order], keys[:0] if starts is None else starts[order].astype(np.int32)
-    bounds = np.searchsorted(keys, np.array([(i << 64) // slots for i in range(1, slots)], np.uint64))
-    for slot, (k, s) in enumerate(zip(np.split(keys, bounds), np.split(starts, bounds))):
-        if len(k):
-            yield shard, slot, k.tobytes(), s.tobytes()
+    keys = keys[order]
+    more, starts = (x[order] if len(x) else x for x in (more, starts.astype(np.int32)))
+    bounds = np.r_[0, np.searchsorted(keys, np.array([(i << 64) // slots for i in range(1, slots)], np.uint64)), len(keys)]
+    for slot in np.flatnonzero(np.diff(bounds)).tolist():
+        own = slice(bounds[slot], bounds[slot + 1])
+        yield *shard, slot, keys[own].tobytes(), more[own].tobytes(), starts[own].tobytes()
 
 
-SENT = "shard bigint, slot int, keys binary, starts binary"
-SENT_ROWS = pa.schema([("shard", pa.int64()), ("slot", pa.int32()), ("keys", pa.binary()), ("starts", pa.binary())])
+SENT = "shard bigint, piece bigint, slot int, keys binary, more binary, starts binary"
+SENT_ROWS = pa.schema([("shard", pa.int64()), ("piece", pa.int64()), ("slot", pa.int32()), ("keys", pa.binary()), ("more", pa.binary()), ("starts", pa.binary())])
+NONE = np.empty(0, np.uint32)
 
 
 def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
     return pa.table([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(schema)], schema=schema)
 
 
+def _grouped(keys: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts equal keys together, and where in it each key begins. more: further bits of the keys, or none."""
+    order = np.argsort(keys)
+    new = np.r_[True, keys[order[1:]] != keys[order[:-1]]][:len(keys)]
+    if len(more):
+        other = np.r_[True, more[order[1:]] != more[order[:-1]]][:len(keys)]
+        if (other & ~new).any():
+            order = np.lexsort((more, keys))
+            new = np.r_[True, (keys[order[1:]] != keys[order[:-1]]) | (more[order[1:]] != more[order[:-1]])]
+    return order, np.flatnonzero(new)
+
+
 def _met(sent: DataFrame) -> DataFrame:
     """Compare the keys that shards sent out, slot by slot.
 
@@ -141,46 +183,63 @@ def _met(sent: DataFrame) -> DataFrame:
         shards = slot["shard"].to_numpy()
         parts = [np.frombuffer(k, np.uint64) for k in slot["keys"].to_pylist()]
         values = np.concatenate(parts)
-        order = np.argsort(values)
-        first = np.flatnonzero(np.r_[True, values[order[1:]] != values[order[:-1]]][:len(values)])
+        order, first = _grouped(values, np.frombuffer(b"".join(slot["more"].to_pylist()), np.uint32))
         sizes = np.diff(np.r_[first, len(order)])
         owner = np.repeat(shards, [len(p) for p in parts])[order]
         least, most = (f.reduceat(owner, first) if len(first) else owner for f in (np.minimum, np.maximum))
         later, several = np.empty(len(values), bool), np.empty(len(values), bool)
         later[order], several[order] = owner > np.repeat(least, sizes), np.repeat(most > least, sizes)
         out, at = [], 0
-        for shard, keys, starts in zip(shards.tolist(), parts, slot["starts"].to_pylist()):
+        for shard, piece, keys, starts in zip(shards.tolist(), slot["piece"].to_pylist(), parts, slot["starts"].to_pylist()):
             own = (later if starts else several)[at:at + len(keys)]
             at += len(keys)
             if not len(keys):
-                out.append((shard, 0, b"", starts))
+                out.append((shard, piece, 0, b"", b"", starts))
             elif own.any():
-                out.append((shard, 0, b"", np.frombuffer(starts, np.int32)[own].tobytes()) if starts else (shard, 0, keys[own].tobytes(), b""))
+                found = (b"", b"", np.frombuffer(starts, np.int32)[own].tobytes()) if starts else (keys[own].tobytes(), b"", b"")
+                out.append((shard, piece, 0, *found))
         return _table(out, SENT_ROWS)
 
     return sent.groupBy("slot").applyInArrow(compare, SENT)
 
 
 def _signature_keys(docs: DataFrame, length: int, slots: int) -> DataFrame:
-    """Each shard's distinct window signatures, and in slots of their own the digests of its whole documents."""
+    """Each shard's distinct window signatures, and in slots of their own the digests of its whole documents.
 
-    def send(shard: pa.Table) -> pa.Table:
-        shard, text, ends = _joined(shard)
-        _, found = signatures(text, ends, length)
+    Shards were written row after row, so they are read as they come, without a shuffle. If a shard is split between two
+    tasks, both parts are sent in its name.
+    """
+
+    def send(rows: list[tuple[int, bytes]], shard: tuple[int, int]) -> pa.RecordBatch:
+        nth, parts = zip(*rows)
+        _, found = signatures(np.frombuffer(b"".join(parts), np.uint8), np.cumsum([len(p) for p in parts], dtype=np.int64), length)
         found = np.unique(found[np.r_[True, found[1:] != found[:-1]]] if len(found) else found)
-        name = shard["shard"][0].as_py()
-        whole = np.array([xxhash.xxh3_64_intdigest(t) for t in shard["text"].to_pylist()], np.uint64)
-        documents = _slots(name, whole, np.arange(len(whole)), slots)
-        return _table([*_slots(name, found, None, slots), *((n, slots + i, k, s) for n, i, k, s in documents)], SENT_ROWS)
+        whole = [xxhash.xxh3_128_intdigest(t) for t in parts]
+        keys, more = np.array([w >> 64 for w in whole], np.uint64), np.array([w & 0xFFFFFFFF for w in whole], np.uint32)
+        documents = _slots(shard, keys, more, np.array(nth), slots)
+        sent = [*_slots(shard, found, NONE, NONE, slots), *((n, p, slots + i, *rest) for n, p, i, *rest in documents)]
+        return _table(sent, SENT_ROWS).combine_chunks().to_batches()[0]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, now = [], None
+        for batch in batches:
+            for shard, piece, nth, text in zip(*(batch.column(c).to_pylist() for c in ("shard", "piece", "nth", "text"))):
+                if rows and now != (shard, piece):
+                    yield send(rows, now)
+                    rows = []
+                now = shard, piece
+                rows.append((nth, text))
+        if rows:
+            yield send(rows, now)
 
-    return docs.groupBy("shard").applyInArrow(send, SENT)
+    return docs.mapInArrow(read, SENT)
 
 
-REGION = pa.schema([("shard", pa.int64()), ("doc", pa.int32()), ("start", pa.int32()), ("text", pa.binary()), ("starts", pa.binary())])
+REGION = pa.schema([("shard", pa.int64()), ("piece", pa.int64()), ("doc", pa.int32()), ("start", pa.int32()), ("text", pa.binary()), ("starts", pa.binary())])
 
 
 def _regions(docs: DataFrame, shared: DataFrame, length: int) -> DataFrame:
-    """(shard, doc, start, text, starts): the stretches of text whose windows may repeat in another document.
+    """(shard, piece, doc, start, text, starts): the stretches of text whose windows may repeat in another document.
 
     A row without text has the starts of windows that are repeats already: those that cover copies of whole documents.
     """
@@ -202,10 +261,10 @@ def _regions(docs: DataFrame, shared: DataFrame, length: int) -> DataFrame:
         copy[docs_of[~elsewhere]] = False
         for i, t in enumerate(shard["text"].to_pylist()):
             copy[i] |= seen.setdefault(t, i) != i
-        name, rows, begins = shard["shard"][0].as_py(), [], np.r_[0, ends[:-1]]
+        name, rows, begins = _name(shard), [], np.r_[0, ends[:-1]]
         for i in np.flatnonzero(copy & (ends - begins >= length)):
             cover = np.r_[np.arange(begins[i], ends[i] - length, length), ends[i] - length].astype(np.int32)
-            rows.append((name, int(i), int(begins[i]), None, cover.tobytes()))
+            rows.append((*name, int(i), int(begins[i]), None, cover.tobytes()))
         # Signatures that two of the other documents of this shard have.
         order = np.lexsort((docs_of, values))
         order = order[~copy[docs_of[order]]]
@@ -213,24 +272,20 @@ def _regions(docs: DataFrame, shared: DataFrame, length: int) -> DataFrame:
         within = np.isin(values, np.unique(values[order[1:]][again]))
         sizes = np.diff(np.r_[change, len(found)])
         maybe = starts[np.repeat((elsewhere | within) & ~copy[docs_of], sizes)]
-        for start, end in spans(maybe, length, len(text), ends):
-            rows.append((name, int(np.searchsorted(ends, start, side="right")), start, text[start:end].tobytes(), b""))
+        for start, end in spans(maybe, length, ends):
+            rows.append((*name, int(np.searchsorted(ends, start, side="right")), start, text[start:end].tobytes(), b""))
         return _table(rows, REGION)
 
-    return docs.groupBy("shard").cogroup(shared.groupBy("shard")).applyInArrow(
-        cut, "shard bigint, doc int, start int, text binary, starts binary")
+    return docs.groupBy("shard", "piece").cogroup(shared.groupBy("shard", "piece")).applyInArrow(
+        cut, "shard bigint, piece bigint, doc int, start int, text binary, starts binary")
 
 
-def spans(starts: np.ndarray, length: int, size: int, ends: np.ndarray) -> list[tuple[int, int]]:
+def spans(starts: np.ndarray, length: int, ends: np.ndarray) -> list[tuple[int, int]]:
     """What windows of a length cover, as maximal runs (start, end) within documents."""
-    change = np.bincount(starts, minlength=size + 1) - np.bincount(starts + length, minlength=size + 1)
-    covered = np.cumsum(change[:size]) > 0
-    edge = np.diff(np.r_[False, covered, False].astype(np.int8))
-    inner = ends[(ends > 0) & (ends < size)]
-    inner = inner[covered[inner] & covered[inner - 1]]
-    begin = np.union1d(np.flatnonzero(edge == 1), inner)
-    end = np.union1d(np.flatnonzero(edge == -1), inner)
-    return list(zip(begin.tolist(), end.tolist()))
+    starts = np.sort(starts)
+    doc = np.searchsorted(ends, starts, side="right")
+    new = np.r_[True, (np.diff(starts) > length) | (doc[1:] != doc[:-1])][:len(starts)]
+    return list(zip(starts[new].tolist(), (starts[np.r_[new[1:], True][:len(starts)]] + length).tolist()))
 
 
 def thinned(starts: np.ndarray, length: int) -> np.ndarray:
@@ -259,7 +314,7 @@ def _classes(regions: DataFrame, length: int, slots: int, bucket: int) -> DataFr
         part_of = np.repeat(np.arange(len(ends)), sizes)
         starts = starts[starts + length <= ends[part_of[starts]]]
         order = sort_bucket(text, cover_ranks(text, length), starts)
-        name, rows = shard["shard"][0].as_py(), []
+        name, rows = _name(shard), []
         if len(order):
             part = part_of[order]
             doc = shard["doc"].to_numpy()[part]
@@ -267,11 +322,11 @@ def _classes(regions: DataFrame, length: int, slots: int, bucket: int) -> DataFr
             least = np.repeat(np.minimum.reduceat(doc, first), np.diff(np.r_[first, len(order)]))
             place = (order + (shard["start"].to_numpy() - (ends - sizes))[part]).astype(np.int32)
             later = doc > least
-            rows = [(name, ((name >> 32) * 31 + name) % slots, b"", thinned(place[later], length).tobytes())]
-            rows += _slots(name, rolling_hash(raw, length)[order[~later]], place[~later], slots)
+            rows = [(*name, hash(name) % slots, b"", b"", thinned(place[later], length).tobytes())]
+            rows += _slots(name, *digests(text.astype(np.uint8), order[~later], length), place[~later], slots)
         return _table(rows, SENT_ROWS)
 
-    return regions.groupBy("shard").applyInArrow(classify, SENT)
+    return regions.groupBy("shard", "piece").applyInArrow(classify, SENT)
 
 
 def slot_count(shards: DataFrame) -> int:
@@ -289,28 +344,33 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_column: str = "doc_id",
     """
     if length < SHORT:
         raise ValueError(f"length must be at least {SHORT} bytes")
-    shards = saved(sharded(text_rows(docs, id_column, text_column)), "shards")
+    shards = saved(sharded(text_rows(docs, id_column, text_column), length), "shards")
     slots = slot_count(shards)
     regions = saved(_regions(shards, _met(_signature_keys(shards, length, slots)), length), "regions")
-    repeats = regions.where("text is null").select("shard", "starts")
+    repeats = regions.where("text is null").select("shard", "piece", "starts")
     regions = regions.where("text is not null")
     for bucket in range(BUCKETS):
-        repeats = repeats.unionAll(saved(_met(_classes(regions, length, slots, bucket)).select("shard", "starts"), "repeats"))
+        repeats = repeats.unionAll(saved(_met(_classes(regions, length, slots, bucket)).select("shard", "piece", "starts"), "repeats"))
 
     def cut(shard: pa.Table, repeats: pa.Table) -> pa.Table:
-        shard, text, ends = _joined(shard)
-        starts = np.concatenate([np.empty(0, np.int32), *(np.frombuffer(s, np.int32) for s in repeats["starts"].to_pylist())])
-        removed = [[] for _ in range(shard.num_rows)]
-        for start, end in spans(starts, length, len(text), ends):
+        shard = shard.sort_by([("piece", "ascending"), ("nth", "ascending")])
+        parts, ids = shard["text"].to_pylist(), shard["doc_id"]
+        if shard.num_rows and shard["piece"][-1].as_py():
+            parts, ids = [b"".join([parts[0], *(p[length - 1:] for p in parts[1:])])], ids[:1]
+        ends = np.cumsum([len(p) for p in parts], dtype=np.int64)
+        found = zip(repeats["piece"].to_pylist(), repeats["starts"].to_pylist())
+        starts = np.concatenate([np.empty(0, np.int64), *(np.frombuffer(s, np.int32) + np.int64(p) for p, s in found)])
+        removed = [[] for _ in parts]
+        for start, end in spans(starts, length, ends):
             doc = int(np.searchsorted(ends, start, side="right"))
             begin = int(ends[doc - 1]) if doc else 0
             removed[doc].append({"start": start - begin, "end": end - begin})
         kept = []
-        for raw, runs in zip(shard["text"].to_pylist(), removed):
+        for raw, runs in zip(parts, removed):
             edges = [0, *(x for r in runs for x in (r["start"], r["end"])), len(raw)]
             kept.append(b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])))
         runs = pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
-        return pa.table([shard["doc_id"], pa.array(kept, pa.binary()), runs], ["doc_id", "kept", "removed"])
+        return pa.table([ids, pa.array(kept, pa.binary()), runs], ["doc_id", "kept", "removed"])
 
     return shards.groupBy("shard").cogroup(repeats.groupBy("shard")).applyInArrow(
         cut, "doc_id bigint, kept binary, removed array<struct<start:bigint,end:bigint>>")

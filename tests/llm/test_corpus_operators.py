@@ -135,6 +135,28 @@ def test_bytes_repeated_from_earlier_documents_go(docs, texts, odd):
     assert sorted(len(r.kept) for r in substring_dedup.remove_repeats(odd).collect()) == [0, 0, 0, 1, 189]
 
 
+def test_a_document_longer_than_a_shard_is_compared_in_pieces(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    word = lambda n: bytes(draw.integers(97, 123, n, np.uint8)).decode()
+    passage, long = word(180), word(5000)
+    texts = [word(300) + passage, long[:2400] + passage + long[2400:] + long[:300], long[900:2100] + word(90), "ab" * 1500, "ba" * 700, long]
+    monkeypatch.setattr(substring_dedup, "SHARD_BYTES", 1000)
+    seen, want = set(), []
+    for text in texts:
+        windows = [text[p:p + 50] for p in range(len(text) - 49)]
+        gone = {q for p, w in enumerate(windows) if w in seen for q in range(p, p + 50)}
+        want.append("".join(c for q, c in enumerate(text) if q not in gone))
+        seen.update(windows)
+    found = substring_dedup.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).orderBy("doc_id").collect()
+    assert [bytes(r.kept).decode() for r in found] == want
+
+
+def test_keys_that_share_their_first_bits_are_told_apart():
+    keys, more = np.array([7, 3, 7, 7, 3, 7], np.uint64), np.array([1, 5, 2, 1, 5, 2], np.uint32)
+    order, first = substring_dedup._grouped(keys, more)
+    assert [sorted(g.tolist()) for g in np.split(order, first[1:])] == [[1, 4], [0, 3], [2, 5]]
+
+
 def test_index_finds_every_phrase():
     draw = np.random.default_rng(2)
     text = np.r_[draw.integers(0, 4, 400), 0]
