@@ -323,7 +323,11 @@ def _classes(regions: DataFrame, length: int, slots: int, bucket: int) -> DataFr
             place = (order + (shard["start"].to_numpy() - (ends - sizes))[part]).astype(np.int32)
             later = doc > least
             rows = [(*name, hash(name) % slots, b"", b"", thinned(place[later], length).tobytes())]
-            rows += _slots(name, *digests(text.astype(np.uint8), order[~later], length), place[~later], slots)
+            # Read in text order, which is faster than in suffix order.
+            nth = np.empty(len(raw), np.int32)
+            nth[starts] = np.arange(len(starts), dtype=np.int32)
+            keys, more = (d[nth[order[~later]]] for d in digests(text.astype(np.uint8), starts, length))
+            rows += _slots(name, keys, more, place[~later], slots)
         return _table(rows, SENT_ROWS)
 
     return regions.groupBy("shard", "piece").applyInArrow(classify, SENT)

@@ -22,29 +22,32 @@ def cover_ranks(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     n = len(text) - 64
     order = np.arange(n)
     order = order[order % 3 != 0]
-    key = np.zeros(len(order), np.int64)
-    for i in range(6):
-        key = key << 8 | text[order + i]
+    raw = text.astype(np.uint8)
+    key = np.ndarray(len(raw) - 7, ">u8", raw, strides=(1,))[order].astype(np.uint64)
     by_key = np.argsort(key)
     order, key = order[by_key], key[by_key]
     new = np.r_[True, key[1:] != key[:-1]][:len(order)]
     group = np.cumsum(new)
-    ranks = np.zeros(n + 64 + depth, np.int64)
+    ranks = np.zeros(n + 64 + depth, np.int32)
     ranks[order] = group
-    length, top = 6, np.int64(n + 1)
+    length = 8
     while length < depth:
         # Only suffixes that share a rank are sorted further, by the ranks that follow them.
         tied = np.flatnonzero(~new | ~np.r_[new[1:], True])
         if not len(tied):
             break
-        step = min(length, -(-(depth - length) // 3) * 3)
+        step, top = min(length // 3 * 3, -(-(depth - length) // 3) * 3), int(group[-1]) + 1
         key = group[tied] * top + ranks[order[tied] + step]
+        length += step
+        if length < depth and top ** 3 < 1 << 63:
+            # Two more ranks fit beside the own one.
+            key = key * top + ranks[order[tied] + 2 * step]
+            length += step
         by_key = np.argsort(key)
         order[tied], key = order[tied[by_key]], key[by_key]
         new[tied] = np.r_[True, key[1:] != key[:-1]]
         group = np.cumsum(new)
         ranks[order] = group
-        length += step
     return ranks, order
 
 
