@@ -76,9 +76,10 @@ def refresh_by_day(spark: SparkSession, tables: TripTables, name: str, summarise
 def restated_days(fact: DataFrame, since) -> DataFrame:
     """Dates that had trips before a load and got more by it, with their daily metrics before and after.
 
-    ``since`` is the load's ingestion time: trips ingested earlier make up the state before.
+    ``since`` is the load's ingestion time: all trips with another one make up the state before, also those that a machine
+    whose clock runs ahead has loaded.
     """
-    before = F.col("ingested_at") < F.lit(since.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+    before = ~F.col("ingested_at").eqNullSafe(F.lit(since.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz"))
     measures = {"avg_duration_min": "trip_duration_minutes", "avg_driver_pay": "driver_pay", "avg_tip": "tips"}
     means = []
     for name, column in measures.items():

@@ -53,7 +53,9 @@ def test_forecast_beats_last_week_and_a_constant(spark, sf001):
 
 
 def test_summary_follows_the_loads(spark, tables):
-    load_trips(spark, raw_frame(spark, [trip(), trip(pu=7, tips=None, pay=90.0), trip(start=T0 - dt.timedelta(days=9))]), tables)
+    # The first load ran on a machine whose clock is an hour ahead.
+    ahead = dt.datetime.now() + dt.timedelta(hours=1)
+    load_trips(spark, raw_frame(spark, [trip(), trip(pu=7, tips=None, pay=90.0), trip(start=T0 - dt.timedelta(days=9))]), tables, ahead)
     assert multiset(refresh_summary(spark, tables).collect()) == multiset(report_summary(read_fact(spark, tables)).collect())
     late = [trip(miles=31.0, tips=3.0), trip(start=T0 + dt.timedelta(days=1))]
     result = load_trips(spark, raw_frame(spark, late), tables)
