@@ -127,7 +127,8 @@ class DailyMetricsStream:
         already = seen.select("pickup_date", "trip_key")
         keys = new.select("pickup_date", "trip_key").join(already, ["pickup_date", "trip_key"], "left_anti")
         keys = keys.withColumns({"epoch": F.lit(int(epoch_id)).cast("bigint"), "stream": F.lit(self.stream)})
-        insert_into(keys, self.name("seen"))
+        # Whole days per task: otherwise every task would write a file for every day.
+        insert_into(keys.hint("rebalance", "pickup_date").sortWithinPartitions("pickup_date"), self.name("seen"))
 
     def daily_rows(self, spark: SparkSession, dates: list | None = None) -> DataFrame:
         """Daily metrics from the partials, for the given pickup dates or all of them."""

@@ -149,3 +149,23 @@ def test_a_load_without_observed_dates_merges_every_row(spark, scratch, monkeypa
     monkeypatch.setattr(loading, "_count", lambda obs: 0)
     loading.load_trips(spark, raw_frame(spark, [trip(), trip(minutes=20.0)]), tables)
     assert read_fact(spark, tables).count() == 2
+
+
+def test_a_micro_batch_keeps_its_keys_in_few_files(spark, scratch):
+    from ridelake.sources.profile import stored_files
+    from ridelake.streaming.daily import DailyMetricsStream
+
+    # Made-up trips: 40 on each of 5 days, over several tasks.
+    trips = [trip(start=dt.datetime(2026, 1, 1 + i % 5, 8), minutes=5.0 + i) for i in range(200)]
+    raw_frame(spark, trips).repartition(4).write.parquet(scratch + "/trips")
+    job = DailyMetricsStream(scratch + "/days", scratch + "/ck", database=f"stream_files_{uuid.uuid4().hex[:8]}")
+    job.ensure(spark)
+    files = spark.read.parquet(scratch + "/trips").inputFiles()
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        job.process(spark.createDataFrame([(f,) for f in files], "path string"), 0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert spark.table(job.name("seen")).count() == 200
+    assert len(stored_files(spark.table(job.name("seen")))) == 5
