@@ -75,6 +75,11 @@ def _quote_path(path: str) -> str:
     return path
 
 
+# Bytes of a row group in staging. One task reads a row group, and a large raw file may be staged as a single file, so
+# small groups let the merge share a batch among tasks.
+STAGED_GROUP_BYTES = 8 << 20
+
+
 def ensure_tables(spark: SparkSession, tables: TripTables) -> None:
     """Create the database, staging and fact tables if missing; safe to repeat."""
     # The database's own folder sits beside the tables, not in the session's default warehouse folder.
@@ -85,6 +90,7 @@ def ensure_tables(spark: SparkSession, tables: TripTables) -> None:
     if not spark.catalog.tableExists(f"{tables.database}.{tables.staging}"):
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {tables.staging_name} ({ddl(STAGING_SCHEMA)}) USING parquet "
+            f"OPTIONS ('parquet.block.size' = '{STAGED_GROUP_BYTES}') "
             f"PARTITIONED BY (load_batch_id) LOCATION '{_quote_path(tables.staging_path)}'"
         )
         created.append((tables.staging_name, tables.staging_path))

@@ -213,3 +213,16 @@ def test_earliest_staged_batch(spark, sf001, tables):
     loading.adopt_staging_rows(spark, tables, TripFolder(sf001).staging(spark))
     first = TripFolder(sf001).staging(spark).orderBy("loaded_at", "load_batch_id").first().load_batch_id
     assert earliest_staged_batch(spark, tables) == first
+
+
+def test_a_batch_staged_as_one_file_can_be_merged_by_several_tasks(spark, tables, monkeypatch):
+    import ridelake.sources.tables
+    from ridelake.sources.profile import file_footers, stored_files
+
+    monkeypatch.setattr(ridelake.sources.tables, "STAGED_GROUP_BYTES", 1 << 18)
+    ensure_tables(spark, tables)
+    # Made-up trips that differ in their miles, in one task as from one raw file.
+    many = raw_frame(spark, [trip()]).crossJoin(spark.range(50_000)).withColumn("trip_miles", 1 + F.col("id") / 1000)
+    loading.stage_trips(spark, many.coalesce(1), tables, "large", NOW)
+    (file,) = file_footers(spark, stored_files(read_staging(spark, tables))).collect()
+    assert file.rows == 50_000 and file.row_groups > 2
