@@ -152,6 +152,11 @@ def clean_trips(raw: DataFrame, max_miles: float = MAX_MILES, max_minutes: float
     return to_clean_types(passing(check_trips(raw, max_miles, max_minutes)))
 
 
+# What identifies a trip where tables are matched. A date has many trips, so the key comes first: a sort by these columns
+# then seldom compares more than the start of a row.
+TRIP_IDENTITY = ("trip_key", "pickup_date")
+
+
 def dedup_trips(cleaned: DataFrame, keys: tuple[str, ...] = ("trip_key",)) -> DataFrame:
     """One row per trip key. Rows sharing a key are identical, so any may stay.
 

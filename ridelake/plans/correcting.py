@@ -16,7 +16,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.operators.cleaning import to_clean_types
+from ridelake.operators.cleaning import TRIP_IDENTITY, to_clean_types
 from ridelake.operators.contract import enforce_contract
 from ridelake.operators.corrections import delivered_versions, keyed, settle
 from ridelake.plans.compaction import replace_days
@@ -25,7 +25,7 @@ from ridelake.schemas import CLEAN_COLUMNS
 from ridelake.sources.steps import saved
 from ridelake.sources.tables import TripTables, ensure_tables, read_fact, record_run
 
-KEY = ["pickup_date", "trip_key"]
+KEY = [*TRIP_IDENTITY]
 
 
 @dataclass(frozen=True)

@@ -153,8 +153,8 @@ def insert_absent(
         dates = pickup_dates(rows)
     if not dates:
         return 0
-    keys = read_fact(spark, tables).where(F.col("pickup_date").isin(dates)).select("pickup_date", "trip_key")
-    new = cleaning.dedup_trips(rows, ("pickup_date", "trip_key")).join(keys, ["pickup_date", "trip_key"], "left_anti")
+    keys = read_fact(spark, tables).where(F.col("pickup_date").isin(dates)).select(*cleaning.TRIP_IDENTITY)
+    new = cleaning.dedup_trips(rows, cleaning.TRIP_IDENTITY).join(keys, [*cleaning.TRIP_IDENTITY], "left_anti")
     obs = Observation("inserted")
     out = new.select(*CLEAN_COLUMNS, timestamp_literal(ingested_at).alias("ingested_at"))
     append_fact_rows(out, tables, obs)
@@ -197,16 +197,20 @@ def load_trips(
     return LoadResult(batch, staged.rows_read, staged.rows_kept, inserted, when)
 
 
-def replay_staged_batches(spark: SparkSession, tables: TripTables, now: dt.datetime | None = None) -> int:
+def replay_staged_batches(
+    spark: SparkSession, tables: TripTables, now: dt.datetime | None = None, leave: str | None = None
+) -> int:
     """Merge every batch stranded in staging into the fact table, then purge those batches.
 
+    Batches whose id starts with ``leave`` stay in staging, for a load that will run them again itself.
+
     Keys are taken as stored. For a key staged by several batches, the earliest batch's row wins. A staged row with
     a null in a column the fact requires fails the run before anything is written. Returns the rows inserted.
     """
     ensure_tables(spark, tables)
     recover_partitions(spark, tables)
     when = _now(now)
-    batches = staged_batch_ids(spark, tables)
+    batches = [b for b in staged_batch_ids(spark, tables) if leave is None or not b.startswith(leave)]
     if not batches:
         return 0
     staged = read_staging(spark, tables).where(F.col("load_batch_id").isin(batches))

@@ -102,10 +102,9 @@ class DailyMetricsStream:
 
     def _count_new_trips(self, spark: SparkSession, cleaned: DataFrame, touched: list, epoch_id: int) -> None:
         seen = spark.table(self.name("seen")).where(F.col("pickup_date").isin(touched))
-        earlier = seen.where((F.col("stream") != self.stream) | (F.col("epoch") < F.lit(epoch_id))).select("pickup_date", "trip_key")
-        new = cleaning.dedup_trips(cleaned, ("pickup_date", "trip_key")).join(
-            earlier, ["pickup_date", "trip_key"], "left_anti"
-        )
+        trip = [*cleaning.TRIP_IDENTITY]
+        earlier = seen.where((F.col("stream") != self.stream) | (F.col("epoch") < F.lit(epoch_id))).select(*trip)
+        new = cleaning.dedup_trips(cleaned, cleaning.TRIP_IDENTITY).join(earlier, trip, "left_anti")
         partials = new.groupBy("pickup_date").agg(
             F.count(F.lit(1)).alias("trips"),
             F.sum("trip_duration_minutes").cast("decimal(38,2)").alias("s_duration"),
@@ -124,8 +123,7 @@ class DailyMetricsStream:
             f"SELECT {cols} FROM {view}"
         )
         spark.catalog.dropTempView(view)
-        already = seen.select("pickup_date", "trip_key")
-        keys = new.select("pickup_date", "trip_key").join(already, ["pickup_date", "trip_key"], "left_anti")
+        keys = new.select(*trip).join(seen.select(*trip), trip, "left_anti")
         keys = keys.withColumns({"epoch": F.lit(int(epoch_id)).cast("bigint"), "stream": F.lit(self.stream)})
         # Whole days per task: otherwise every task would write a file for every day.
         insert_into(keys.hint("rebalance", "pickup_date").sortWithinPartitions("pickup_date"), self.name("seen"))

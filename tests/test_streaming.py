@@ -13,9 +13,9 @@ from ridelake.plans import loading
 from ridelake.schemas import FACT_COLUMNS
 from ridelake.sources.dataset import TripFolder
 from ridelake.sources.raw import read_trip_columns, read_trip_folder
-from ridelake.sources.tables import TripTables, read_fact, read_staging
+from ridelake.sources.tables import TripTables, ensure_tables, read_fact, read_runs, read_staging
 from ridelake.streaming.daily import stream_daily_metrics
-from ridelake.streaming.incremental import stream_load_trips
+from ridelake.streaming.incremental import epoch_batch_id, stream_load_trips
 
 NOW = dt.datetime(2026, 2, 1, 3, 0, 0)
 
@@ -73,6 +73,35 @@ def test_stream_restart_after_stop_between_staging_and_merge(spark, sf001, sourc
     assert without_ingested(spark, tables) == batch_loaded(spark, sf001, source, scratch)
 
 
+def test_a_restart_merges_the_stopped_micro_batch_once(spark, source, scratch):
+    tables = TripTables(scratch + "/once", database=f"stream_once_{uuid.uuid4().hex[:8]}")
+
+    def stop(epoch_id, batch_id):
+        if epoch_id == 1:
+            raise RuntimeError("stop requested between staging and merge")
+
+    with pytest.raises(Exception, match="stop requested"):
+        stream_load_trips(spark, source, tables, scratch + "/ckpt5", 1, on_staged=stop)
+    load = stream_load_trips(spark, source, tables, scratch + "/ckpt5", 1)
+    # The re-run itself inserts the stopped micro-batch's trips, so nothing was replayed before it.
+    assert [epoch for epoch, _ in load.results] == [1, 2, 3] and load.results[0][1].rows_inserted > 0
+    runs = read_runs(spark, tables).collect()
+    assert [r.kind for r in runs] == ["stream"] * 4
+    assert sum(r.rows_inserted for r in runs) == read_fact(spark, tables).count()
+
+
+def test_a_stopped_micro_batch_outlives_its_checkpoint_and_files(spark, scratch):
+    tables = TripTables(scratch + "/left", database=f"stream_left_{uuid.uuid4().hex[:8]}")
+    checkpoint = scratch + "/gone"
+    # Made-up trips: one staged by a stream whose checkpoint and files are gone, one in a new file.
+    ensure_tables(spark, tables)
+    left = epoch_batch_id(checkpoint, 0, ["file:/gone.parquet"])
+    loading.stage_trips(spark, raw_frame(spark, [trip(minutes=5.0)]), tables, left, NOW)
+    raw_frame(spark, [trip(minutes=6.0)]).coalesce(1).write.parquet(scratch + "/new")
+    stream_load_trips(spark, scratch + "/new", tables, checkpoint)
+    assert read_fact(spark, tables).count() == 2 and read_staging(spark, tables).count() == 0
+
+
 def test_streaming_daily_metrics_count_each_trip_once(spark, sf001, source, scratch):
     job = stream_daily_metrics(spark, source, scratch + "/daily", scratch + "/ckpt3",
                                database=f"stream_daily_{uuid.uuid4().hex[:8]}", max_files_per_trigger=1)
